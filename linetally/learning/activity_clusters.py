@@ -10,6 +10,7 @@ from linetally.sinks.tables import replace_table
 from linetally.storage import paths
 from linetally.storage.scratch import checkpoint
 
+MEMBERS = "members"
 MEAN_PROFILES = "mean_profiles"
 
 _HOURS = range(24)
@@ -26,16 +27,17 @@ def activity_profiles(hits: DataFrame, min_hits: int = 10) -> DataFrame:
 
 
 def cluster_addresses(hits: DataFrame, output: str, clusters: int = 4, min_hits: int = 10) -> DataFrame:
-    """Cluster addresses by their hours of activity, and store each cluster's mean in ``mean_profiles``.
+    """Cluster addresses by their hours of activity, into the tables ``members`` and ``mean_profiles``.
 
-    Returns ``[ip, hits, cluster, distance]``, with the Euclidean distance from the cluster's mean.
+    Returns the members as ``[ip, hits, cluster, distance]``, with the Euclidean distance from the cluster's mean.
     """
     assigned = checkpoint(_assign(checkpoint(activity_profiles(hits, min_hits)), clusters))
     mean = F.array(*[F.avg(F.col("profile")[hour]) for hour in _HOURS]).alias("mean_profile")
     means = replace_table(assigned.groupBy("cluster").agg(mean), paths.join(output, MEAN_PROFILES))
     squares = F.zip_with("profile", "mean_profile", lambda share, usual: (share - usual) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return assigned.join(F.broadcast(means), "cluster").select("ip", "hits", "cluster", distance.alias("distance"))
+    members = assigned.join(F.broadcast(means), "cluster").select("ip", "hits", "cluster", distance.alias("distance"))
+    return replace_table(members, paths.join(output, MEMBERS))
 
 
 def _assign(profiles: DataFrame, clusters: int) -> DataFrame:

@@ -16,6 +16,7 @@ from linetally.storage.scratch import checkpoint
 
 MODEL = "model"
 QUALITY = "quality"
+SCORES = "scores"
 
 TEST_FOLD = 0
 _NIGHT_ENDS = 6
@@ -44,7 +45,7 @@ def traffic_features(hits: DataFrame) -> DataFrame:
 
 
 def train_robot_classifier(hits: DataFrame, labels: DataFrame, output: str) -> DataFrame:
-    """Learn from labelled addresses which are robots, store ``model`` and ``quality``, and score every address.
+    """Learn from labelled addresses which are robots, and store the ``model``, its ``quality`` and all ``scores``.
 
     ``labels`` are ``[ip, is_robot, fold]``; fold 0 is held out and only measures the model. Returns
     ``[ip, hits, label_use, robot_score]``.
@@ -58,7 +59,7 @@ def train_robot_classifier(hits: DataFrame, labels: DataFrame, output: str) -> D
     model = replace_table(_fit(examples.where(F.col("label_use") == "train")), paths.join(output, MODEL))
     scored = _score(examples, model)
     replace_table(_quality(scored.where(F.col("label_use") == "test")), paths.join(output, QUALITY))
-    return scored.select("ip", "hits", "label_use", "robot_score")
+    return replace_table(scored.select("ip", "hits", "label_use", "robot_score"), paths.join(output, SCORES))
 
 
 def score_addresses(hits: DataFrame, trained: str) -> DataFrame:

@@ -14,13 +14,14 @@ from linetally.storage.scratch import checkpoint, measure
 
 WORDS = "words"
 TOPICS = "topics"
+FILED = "filed"
 
 # Every task holds the list of topics, and every file one score per topic.
 MAX_TOPICS = 100_000
 
 
 def train_topic_classifier(lines: DataFrame, labels: DataFrame, output: str) -> DataFrame:
-    """Learn topics from labelled files, store the model in ``words`` and ``topics``, and file every text.
+    """Learn from labelled files; store the model in ``words`` and ``topics``, and every text's topic in ``filed``.
 
     ``labels`` are ``[source_file, topic]``. Returns ``[source_file, topic, score, trained]``.
     """
@@ -33,7 +34,8 @@ def train_topic_classifier(lines: DataFrame, labels: DataFrame, output: str) ->
     topics = sizes.agg(F.count("source_file").alias("files"), F.coalesce(F.sum("uses"), F.lit(0)).alias("uses"))
     replace_table(topics, paths.join(output, TOPICS))
     marks = training.df.select("source_file", F.lit(True).alias("trained"))
-    return _classify(counts, output).join(marks, "source_file", "left").fillna({"trained": False})
+    filed = _classify(counts, output).join(marks, "source_file", "left").fillna({"trained": False})
+    return replace_table(filed, paths.join(output, FILED))
 
 
 def classify_texts(lines: DataFrame, trained: str) -> DataFrame:

@@ -54,10 +54,10 @@ def hits_between(
     return _between(parse_hits(lines, lenient, on_malformed), "ts", first, last)
 
 
-def classify_lines(lines: DataFrame, on_malformed: OnMalformed = "drop") -> DataFrame:
+def classify_lines(lines: DataFrame) -> DataFrame:
     """Keep every line and add ``ip``, ``ts_raw``, ``ts`` and a ``status`` of ok, short or bad_time."""
     short = is_short_log_line(F.col("line"))
-    typed = _with_fields(lines, on_malformed).withColumn("ts", strict_time(F.col("ts_raw")))
+    typed = _with_fields(lines).withColumn("ts", strict_time(F.col("ts_raw")))
     status = F.when(F.col("ts").isNotNull(), "ok").when(short, "short").otherwise("bad_time")
     has_fields = F.col("status") != "short"
     return typed.withColumn("status", status).withColumns(
@@ -65,7 +65,7 @@ def classify_lines(lines: DataFrame, on_malformed: OnMalformed = "drop") -> Data
     )
 
 
-def _with_fields(lines: DataFrame, on_malformed: OnMalformed) -> DataFrame:
+def _with_fields(lines: DataFrame, on_malformed: OnMalformed = "drop") -> DataFrame:
     line = F.col("line")
     checked = guard_lines(lines, is_short_log_line(line), on_malformed, "log line with under three fields")
     return checked.withColumns({"ip": before_first(line), "ts_raw": field(line, _TIME_FIELD)})

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linetally.operators.logs import classify_lines, hits_between
+from linetally.operators.logs import classify_lines, hits_between, parse_access_log
 from linetally.operators.ordering import number_rows
 from linetally.operators.rows import OnMalformed
 from linetally.sinks.tables import replace_table, with_area
@@ -19,7 +19,10 @@ def load_access_log(log: DataFrame, output: str, on_malformed: OnMalformed = "dr
     Hits go to ``loaded/area=accepted/day=<date>`` and all other lines, unchanged, to ``loaded/area=quarantine``. Logs
     arrive roughly in time order, so they are written without a shuffle. Returns every line's outcome.
     """
-    typed = classify_lines(log, on_malformed).select(
+    if on_malformed != "drop":
+        # A pass of its own, so that a short line fails the job while the earlier load still stands.
+        parse_access_log(log, on_malformed).count()
+    typed = classify_lines(log).select(
         "source_file", "byte_offset", "status", "ip", "ts_raw", "ts", "line", F.col("ts").cast("date").alias("day")
     )
     stored = replace_table(with_area(typed, F.col("status") == "ok"), paths.join(output, LOADED), "area", "day")

@@ -4,6 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linetally.sinks.text import replacing
+from linetally.storage import paths
+
+
+def write_table(df: DataFrame, output: str) -> None:
+    """Store the rows as a Parquet table in a new folder."""
+    paths.require_absent(df.sparkSession, output)
+    df.write.parquet(output)
 
 
 def replace_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:

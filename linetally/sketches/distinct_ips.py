@@ -7,6 +7,7 @@ from linetally.sinks.tables import replace_table
 from linetally.storage import paths
 
 SUMMARIES = "summaries"
+ESTIMATES = "estimates"
 
 # 2^14 registers: at most 16 kB per summary, and a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -26,12 +27,13 @@ def estimate_ips(summaries: DataFrame, *by: str) -> DataFrame:
 
 
 def publish_ip_summaries(hits: DataFrame, output: str) -> DataFrame:
-    """Store a summary per file and day in ``summaries``, and estimate distinct addresses per file, day and overall."""
+    """Store ``summaries`` per file and day, and their ``estimates`` of distinct addresses per file, day and in all."""
     summaries = replace_table(summarize_ips(hits), paths.join(output, SUMMARIES))
     scopes = F.array(
         _scope("file", F.col("source_file")), _scope("day", F.col("day").cast("string")), _scope("all", F.lit("all"))
     )
-    return estimate_ips(summaries.select(F.inline(scopes), "hits", "sketch"), "scope", "scope_key")
+    estimates = estimate_ips(summaries.select(F.inline(scopes), "hits", "sketch"), "scope", "scope_key")
+    return replace_table(estimates, paths.join(output, ESTIMATES))
 
 
 def _scope(name: str, key: Column) -> Column:

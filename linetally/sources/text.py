@@ -13,6 +13,7 @@ from linetally.functions.fields import file_stem, is_hidden_file
 from linetally.operators.pairs import parse_pairs
 from linetally.operators.rows import OnMalformed
 from linetally.operators.saved_counts import parse_counts
+from linetally.storage.paths import list_names
 
 Paths = str | Sequence[str]
 
@@ -85,7 +86,9 @@ def read_counts(spark: SparkSession, paths: Paths, sep: str = ",", on_malformed:
 
 def read_per_source_counts(spark: SparkSession, folder: str, by: str = "source") -> DataFrame:
     """``[by, key, cnt]`` from a folder made by ``write_per_source``. A source named ``007`` stays ``007``."""
-    lines = spark.read.schema(f"line string, {by} string").text(folder)
+    schema = f"line string, {by} string"
+    has_sources = any(name.startswith(f"{by}=") for name in list_names(spark, folder))
+    lines = spark.read.schema(schema).text(folder) if has_sources else spark.createDataFrame([], schema)
     return parse_counts(lines).select(by, "key", "cnt")
 
 

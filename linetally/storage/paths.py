@@ -1,5 +1,7 @@
 """Small file operations on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -53,7 +55,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Create one small file so that it appears whole or not at all."""
     require_absent(spark, join(folder, name))
-    file_system, draft = resolve(spark, join(folder, f"_{name}.draft"))
+    file_system, draft = resolve(spark, join(folder, f"_draft-{uuid.uuid4().hex}"))
     stream = file_system.create(draft)
     try:
         stream.write(text.encode())
