@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -27,6 +28,7 @@ from linetally.sinks.tables import write_table
 from linetally.sinks.text import write_delimited
 from linetally.sketches import distinct_ips, heavy_ips, load_quantiles, reach
 from linetally.sketches.word_counts import publish_word_summary
+from linetally.sources.synthetic import generate_ip_log
 from linetally.streaming import counts, feed, sessions, windows
 from linetally.streaming.inversion import live_inversion
 
@@ -86,6 +88,7 @@ COMMANDS = {
     "parse-event-time-lenient": Command(log_quality.compare_clocks, inputs.located_lines),
     "log-quality-report": Command(log_quality.log_quality_report, inputs.located_lines),
     "access-totals-distinct-lines": Command(log_quality.distinct_line_totals, inputs.hits),
+    "generate-ip-log": Command(generate_ip_log, None, write=partial(write_delimited, sep=" ")),
     # Saved counts
     "merge-saved-counts": Command(saved_counts.merge_saved_counts, inputs.located_lines),
     "top-saved-counts": Command(saved_counts.top_saved_counts, inputs.lines),

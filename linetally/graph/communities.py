@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linetally.graph.links import NumberedGraph, both_ways, routes_along, undirected
+from linetally.graph.links import NumberedGraph, both_ways, undirected
+from linetally.graph.routes import routes_along
 from linetally.operators.counting import count_by_key
 from linetally.operators.skew import with_group_totals
 from linetally.storage.scratch import checkpoint
 
+_ITERATIONS_PER_CHECKPOINT = 5
+
 
 def communities(links: DataFrame, iterations: int = 10) -> DataFrame:
     """Group closely linked nodes: each repeatedly takes the commonest label among itself and its neighbours.
@@ -16,16 +19,22 @@ def communities(links: DataFrame, iterations: int = 10) -> DataFrame:
     """
     graph = NumberedGraph.of(links)
     sized = with_group_totals(propagate_labels(graph, iterations), ["community"], community_size=F.count("*"))
-    return graph.named(checkpoint(sized), "community", "node")
+    return graph.named(sized, "community", "node")
 
 
 def propagate_labels(graph: NumberedGraph, iterations: int) -> DataFrame:
     """``[node, community]`` as node numbers, checkpointed."""
+    node_count = graph.names.rows
+    # Votes and tie-break as one number, since Spark would sort every iteration's votes to compare a pair.
+    strength = F.col("cnt").cast("bigint" if node_count < 2**31 else "decimal(19,0)") * node_count - F.col("community")
     own_votes = graph.nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))
     labels = graph.nodes.withColumn("community", F.col("node"))
-    winner = F.min(F.struct(-F.col("cnt"), "community"))["community"].alias("community")
     with routes_along(both_ways(undirected(graph.links)).unionByName(own_votes)) as routes:
-        for _ in range(iterations):
-            votes = count_by_key(routes.send(labels, few=graph.names.fits_broadcast), "node", "community")
-            labels = checkpoint(votes.groupBy("node").agg(winner))
+        for remaining in reversed(range(iterations)):
+            ballots = routes.send(labels, graph.names.bytes).drop("sender")
+            # Without hubs one shuffle can serve both groupings; a hub's votes must be added up before they meet.
+            votes = count_by_key(ballots if routes.hubs.rows else ballots.repartition("node"), "node", "community")
+            labels = votes.groupBy("node").agg(F.max_by("community", strength).alias("community"))
+            if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
+                labels = checkpoint(labels)
     return labels

@@ -1,38 +1,38 @@
-"""Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by randomized contraction, after Borůvka and after Bögeholz, Brand and Todor (ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linetally.graph.links import NumberedGraph, both_ways, relabel, undirected
 from linetally.operators.skew import lookup_join, with_group_totals
-from linetally.storage.scratch import Measured, checkpoint, measure, stage
+from linetally.storage.scratch import Measured, measure, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Group the nodes that any chain of links joins, ignoring direction; a group is named after its smallest node.
 
-    In each pass the nodes that pick the same leader merge. Leaders are drawn by hash, so the graph shrinks by a
+    In each pass the nodes that follow the same leader merge. Leaders are drawn by hash, so the graph shrinks by a
     constant factor each time, and the number of passes is logarithmic even for one long chain.
     """
     graph = NumberedGraph.of(links)
-    edges, merges = checkpoint(graph.links), []
-    while True:
-        leaders = measure(_pick_leaders(edges, draw=len(merges)))
-        merges.append(leaders)
-        edges = stage(undirected(relabel(edges, leaders, "src", "dst").where(F.col("src") != F.col("dst"))))
-        if edges.isEmpty():
-            break
+    edges, merges = graph.links, []
+    while not merges or not edges.isEmpty():
+        merges.append(_pick_leaders(edges, draw=len(merges)))
+        edges = stage(undirected(relabel(edges, merges[-1], "src", "dst").where(F.col("src") != F.col("dst"))))
     groups = with_group_totals(_final_leaders(merges), ["leader"], component=F.min("node"), component_size=F.count("*"))
-    return graph.named(checkpoint(groups.drop("leader")), "component", "node")
+    return graph.named(groups.drop("leader"), "component", "node")
 
 
-def _pick_leaders(edges: DataFrame, draw: int) -> DataFrame:
-    """``[node, leader]``: of a node and its neighbours, the one with the lowest hash."""
-    src_lot, dst_lot = (F.xxhash64(F.lit(draw), end) for end in ("src", "dst"))
-    luckier = F.when(src_lot < dst_lot, F.col("src")).otherwise(F.col("dst"))
-    return both_ways(edges).groupBy(F.col("src").alias("node")).agg(
-        F.min_by(luckier, F.least(src_lot, dst_lot)).alias("leader")
-    )
+def _pick_leaders(edges: DataFrame, draw: int) -> Measured:
+    """``[node, leader]``. Each node picks its luckiest neighbour, and follows that one or its pick, the luckier."""
+
+    def lot(node: str) -> Column:
+        return F.xxhash64(F.lit(draw), node)
+
+    picks = measure(both_ways(edges).groupBy("src").agg(F.min_by("dst", lot("dst")).alias("pick")))
+    two_steps = lookup_join(picks.df, picks.renamed("pick", "next_pick"), ["pick"])
+    leader = F.when(lot("pick") < lot("next_pick"), F.col("pick")).otherwise(F.col("next_pick"))
+    return measure(two_steps.select(F.col("src").alias("node"), leader.alias("leader")))
 
 
 def _final_leaders(merges: list[Measured]) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linetally.graph.links import both_ways, routes_along, undirected
+from linetally.graph.links import both_ways, undirected
+from linetally.graph.routes import routes_along
 from linetally.operators.counting import count_by_key
 from linetally.storage.scratch import measure
 
@@ -21,7 +22,7 @@ def dense_core(links: DataFrame, min_degree: int = 6) -> DataFrame:
         while remaining.totals["leaving"]:
             farewells = remaining.df.where(weak).select("node", F.lit(-1).alias("core_degree"))
             updated = (
-                routes.send(farewells, few=remaining.fits_broadcast)
+                routes.send(farewells, remaining.bytes)
                 .unionByName(remaining.df.where(~weak), allowMissingColumns=True)
                 .groupBy("node")
                 .agg(F.sum("core_degree").alias("core_degree"), F.max("degree").alias("degree"))

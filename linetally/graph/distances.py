@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linetally.graph.links import NumberedGraph, reversed_links, routes_along
+from linetally.graph.links import reversed_links
+from linetally.graph.routes import routes_along
 from linetally.operators.counting import count_by_key
 from linetally.storage.scratch import checkpoint, measure
 
@@ -15,17 +16,16 @@ def hops_to_top_value(links: DataFrame) -> DataFrame:
 
     A breadth-first search runs backwards from that node, one job per level. Ties go to the smallest name.
     """
-    graph = NumberedGraph.of(links)
-    with routes_along(reversed_links(graph.links)) as routes:
+    with routes_along(reversed_links(links)) as routes:
         target = count_by_key(routes.edges, "src").orderBy(F.desc("cnt"), "src").limit(1)
-        no_step = F.lit(None).cast("bigint").alias("next_node")
+        no_step = F.lit(None).cast("string").alias("next_node")
         frontier = measure(target.select(F.col("src").alias("node"), F.lit(0).alias("hops"), no_step))
         reached, level = frontier.df, 0
         while frontier.rows:
-            offers = routes.send(frontier.df.select("node", "hops"), few=frontier.fits_broadcast)
+            offers = routes.send(frontier.df.select("node", "hops"), frontier.bytes)
             best = offers.groupBy("node").agg((F.min("hops") + 1).alias("hops"), F.min("sender").alias("next_node"))
-            frontier = measure(best.join(reached, "node", "left_anti"))
+            frontier = measure(best.join(reached.hint("merge"), "node", "left_anti"))
             reached, level = reached.unionByName(frontier.df), level + 1
-            if level % _LEVELS_PER_CHECKPOINT == 0:
-                reached = checkpoint(reached.hint("rebalance", "node"))
-    return graph.named(reached, "next_node", "node")
+            if level % _LEVELS_PER_CHECKPOINT == 1:
+                reached = checkpoint(reached.repartition("node"))
+    return reached

@@ -1,14 +1,12 @@
-"""The links of a relation, and the forms of them that iterative algorithms work on."""
+"""The links of a relation, and the forms of them that the algorithms work on."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linetally.operators.skew import SALT, hot_keys, lookup_join, replicated, salted
-from linetally.session import fixed_partitions
+from linetally.operators.ordering import number_rows
+from linetally.operators.skew import lookup_join
 from linetally.storage.scratch import Measured, checkpoint, measure
 
 
@@ -38,21 +36,17 @@ def ends_of(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("node"))
 
 
-def _edge(src: str, dst: str) -> Column:
-    return F.struct(F.col(src).alias("src"), F.col(dst).alias("dst"))
-
-
 def relabel(rows: DataFrame, labels: Measured, *columns: str) -> DataFrame:
-    """Replace the nodes in ``columns`` by their labels in a ``[node, label]`` table; without one, by null."""
+    """Replace the nodes in ``columns`` by their labels in a ``[node, label]`` table that covers them all."""
     for column in columns:
-        labelled = lookup_join(rows, labels.renamed(column, "_label"), [column], "left")
+        labelled = lookup_join(rows, labels.renamed(column, "_label"), [column])
         rows = labelled.withColumn(column, F.col("_label")).drop("_label")
     return rows
 
 
 @dataclass(frozen=True)
 class NumberedGraph:
-    """A graph whose nodes are numbers that sort as their names do. Numbers shuffle and compare much faster."""
+    """A graph whose nodes are numbered from 1 in name order. Numbers shuffle and compare much faster than names."""
 
     names: Measured
     links: DataFrame
@@ -60,9 +54,8 @@ class NumberedGraph:
     @classmethod
     def of(cls, links: DataFrame) -> "NumberedGraph":
         named_links = checkpoint(links)
-        in_order = ends_of(named_links).distinct().orderBy("node")
-        names = measure(in_order.select(F.monotonically_increasing_id().alias("node"), F.col("node").alias("name")))
-        return cls(names, relabel(named_links, names.select("name", "node"), "src", "dst"))
+        numbers = measure(number_rows(ends_of(named_links).toDF("name").distinct(), "node", "name"))
+        return cls(numbers.select("node", "name"), checkpoint(relabel(named_links, numbers, "src", "dst")))
 
     @property
     def nodes(self) -> DataFrame:
@@ -73,38 +66,5 @@ class NumberedGraph:
         return relabel(rows, self.names, *columns)
 
 
-@dataclass(frozen=True)
-class Routes:
-    """Edges that were shuffled once, so that each iteration moves only the nodes' messages."""
-
-    edges: DataFrame
-    hubs: Measured
-
-    def send(self, senders: DataFrame, few: bool = False) -> DataFrame:
-        """Copy each ``[node, ...]`` row along the node's edges, giving ``[node, sender, ...]`` for the receivers.
-
-        ``few`` says that the senders are known to fit a broadcast.
-        """
-        messages, keys = senders.withColumnRenamed("node", "src"), ["src"]
-        if self.hubs.rows and not few:
-            messages, keys = replicated(messages, self.hubs.df, keys), ["src", SALT]
-        delivered = self.edges.join(messages.hint("broadcast" if few else "shuffle_hash"), keys)
-        return delivered.drop(SALT).withColumnsRenamed({"src": "sender", "dst": "node"})
-
-
-@contextmanager
-def routes_along(edges: DataFrame) -> Iterator[Routes]:
-    """Cache ``edges`` by source for the length of a block, with the edges of each hub divided over several tasks.
-
-    The cache stands on a checkpoint, from which Spark rebuilds what a lost executor held.
-    """
-    edges, keys = checkpoint(edges), ["src"]
-    hubs = measure(hot_keys(edges, keys))
-    if hubs.rows:
-        edges, keys = salted(edges, hubs.df, keys), ["src", SALT]
-    cached = edges.repartition(fixed_partitions(edges.sparkSession), *keys).persist()
-    try:
-        cached.count()
-        yield Routes(cached, hubs)
-    finally:
-        cached.unpersist()
+def _edge(src: str, dst: str) -> Column:
+    return F.struct(F.col(src).alias("src"), F.col(dst).alias("dst"))

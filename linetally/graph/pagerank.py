@@ -3,35 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linetally.graph.links import NumberedGraph, routes_along
-from linetally.operators.counting import count_by_key
-from linetally.storage.scratch import Measured, checkpoint, measure
+from linetally.graph.links import NumberedGraph
+from linetally.graph.routes import routes_along
+from linetally.operators.skew import with_group_totals
+from linetally.storage.scratch import measure
 
 
 def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Score each node by the weight that reaches it through chains of links.
 
-    Nodes without outgoing links hand their score to all nodes evenly, so the scores always add up to 1.
+    A score is what the node received over its links, damped, plus an even part of all weight that did not arrive
+    that way. This includes the weight of nodes without outgoing links, so the scores always add up to 1.
     """
     graph = NumberedGraph.of(links)
     node_count = max(graph.names.rows, 1)
-    score, out_degree = F.col("score"), F.col("out_degree")
-    with routes_along(graph.links) as routes:
-        outgoing = count_by_key(routes.edges, "src").toDF("node", "out_degree")
-        nodes = checkpoint(graph.nodes.join(outgoing, "node", "left").withColumn("share", F.lit(0.0)))
-        scores = _settle(nodes.withColumn("score", F.lit(1 / node_count)))
+    received = graph.nodes.withColumn("received", F.lit(0.0))
+    score = F.lit(1 / node_count)
+    with routes_along(with_group_totals(graph.links, ["src"], out_degree=F.count("*"))) as routes:
         for _ in range(iterations):
-            senders = scores.df.where(out_degree.isNotNull()).select("node", (score / out_degree).alias("share"))
-            base = (1 - damping + damping * scores.totals["dangling"]) / node_count
-            scores = _settle(
-                routes.send(senders, few=scores.fits_broadcast)
-                .unionByName(nodes, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(F.max(out_degree).alias("out_degree"), (base + damping * F.sum("share")).alias("score"))
-            )
-    return graph.named(scores.df.select("node", "score"), "node")
-
-
-def _settle(scores: DataFrame) -> Measured:
-    dangling = F.coalesce(F.sum(F.when(F.col("out_degree").isNull(), F.col("score"))), F.lit(0.0))
-    return measure(scores.select("node", "out_degree", "score"), dangling=dangling)
+            shares = routes.send(received, graph.names.bytes, "left").groupBy("node")
+            state = measure(shares.agg(F.sum(score / F.col("out_degree")).alias("received")), sent=F.sum("received"))
+            even_part = (1 - damping * (state.totals["sent"] or 0)) / node_count
+            received, score = state.df, even_part + damping * F.coalesce("received", F.lit(0.0))
+    return graph.names.df.join(received, "node", "left").select(F.col("name").alias("node"), score.alias("score"))

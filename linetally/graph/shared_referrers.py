@@ -5,12 +5,12 @@ the ``n - 1`` heaviest of neither node. So each node's heaviest referrers are le
 up afterwards for the pairs found. A referrer that points at a third of the graph thus proposes no pair at all.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linetally.operators.counting import count_by_key
-from linetally.operators.skew import spread_join, with_group_totals
-from linetally.storage.scratch import checkpoint
+from linetally.operators.skew import lookup_join, spread_join, with_group_totals
+from linetally.storage.scratch import checkpoint, measure
 
 # A referrer's targets are matched in blocks of about this many, so that no task pairs up a long list alone.
 BLOCK_SIZE = 500
@@ -20,50 +20,80 @@ def co_referenced_values(links: DataFrame, min_shared: int = 3) -> DataFrame:
     """Find the pairs of values with at least ``min_shared`` referrers in common, and their Jaccard similarity."""
     if min_shared < 2:
         raise ValueError("min_shared must be at least 2; one shared referrer pairs up all that any key points at")
-    eligible = with_group_totals(checkpoint(links), ["dst"], referrers=F.count("*"))
-    eligible = checkpoint(eligible.where(F.col("referrers") >= min_shared))
+    described = with_group_totals(checkpoint(links), ["dst"], referrers=F.count("*"), all_bits=_referrer_bits())
+    eligible = checkpoint(described.where(F.col("referrers") >= min_shared))
     weighted = checkpoint(with_group_totals(eligible, ["src"], weight=F.count("*")))
-    targets = checkpoint(_with_heaviest_referrers(weighted, min_shared - 1))
-    light = spread_join(weighted.select("src", "dst"), targets, ["dst"]).where(~F.array_contains("heavy", F.col("src")))
-    candidates = checkpoint(_meetings(checkpoint(light.select("src", "dst"))))
+    targets = checkpoint(_heaviest_referrers(weighted, min_shared - 1))
+    lighter = F.struct("weight", "src") < F.struct(F.col("cut_weight").alias("weight"), F.col("cut_src").alias("src"))
+    light = lookup_join(weighted, measure(targets.drop("referrers", "heavy")), ["dst"]).where(lighter)
+    candidates = checkpoint(_meetings(checkpoint(light.select("src", "dst", "all_bits", "heavy_bits")), min_shared))
     for side in "ab":
-        described = targets.toDF(f"value_{side}", f"referrers_{side}", f"heavy_{side}")
-        candidates = spread_join(candidates, described, [f"value_{side}"])
+        named = targets.select("dst", "referrers", "heavy").toDF(f"value_{side}", f"referrers_{side}", f"heavy_{side}")
+        candidates = checkpoint(spread_join(candidates, named, [f"value_{side}"]))
     shared = F.col("shared")
     jaccard = shared / (F.col("referrers_a") + F.col("referrers_b") - shared)
     verified = _add_heavy_referrers(candidates, eligible).where(shared >= min_shared)
     return verified.select("value_a", "value_b", shared, jaccard.alias("jaccard"))
 
 
-def _with_heaviest_referrers(weighted: DataFrame, count: int) -> DataFrame:
-    """``[dst, referrers, heavy]``. Spark keeps only the top few per node in each task before it shuffles."""
-    heaviest_first = Window.partitionBy("dst").orderBy(F.desc("weight"), "src")
+def _referrer_bits() -> Column:
+    """A 64-bit Bloom filter of a group's referrers: one whose bit is clear is certainly not among them."""
+    return F.bit_or(F.expr("shiftleft(1L, pmod(hash(src), 64))"))
+
+
+def _heaviest_referrers(weighted: DataFrame, count: int) -> DataFrame:
+    """Each node's ``heavy`` referrers, and the lightest of them, at which the node's list is cut.
+
+    Spark keeps only the top few per node in each task before it shuffles for the window.
+    """
+    heaviest_first = Window.partitionBy("dst").orderBy(F.desc("weight"), F.desc("src"))
     heaviest = weighted.withColumn("place", F.row_number().over(heaviest_first)).where(F.col("place") <= count)
-    return heaviest.groupBy("dst", "referrers").agg(F.collect_list("src").alias("heavy"))
+    return heaviest.groupBy("dst", "referrers").agg(
+        F.collect_list("src").alias("heavy"),
+        _referrer_bits().alias("heavy_bits"),
+        F.min("weight").alias("cut_weight"),
+        F.max_by("src", "place").alias("cut_src"),
+    )
 
 
-def _meetings(light: DataFrame) -> DataFrame:
-    """``[value_a, value_b, cnt]``: how many referrers are light for both values."""
-    sized = with_group_totals(light, ["src"], size=F.count("*")).where(F.col("size") > 1)
+def _meetings(light: DataFrame, min_shared: int) -> DataFrame:
+    """``[value_a, value_b, cnt]``: the referrers light for both, where the heavy ones could make up the rest."""
     blocks = F.ceil(F.col("size") / BLOCK_SIZE)
-    placed = sized.select(
-        "src",
-        "dst",
-        F.pmod(F.xxhash64("dst"), blocks).alias("own"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
+    placed = (
+        with_group_totals(light, ["src"], size=F.count("*"))
+        .where(F.col("size") > 1)
+        .select(
+            "src",
+            F.struct("dst", "all_bits", "heavy_bits"),
+            F.pmod(F.xxhash64("dst"), blocks),
+            F.explode(F.sequence(F.lit(0), blocks - 1)),
+        )
+    )
+    left, right = placed.toDF("src", "a", "row", "column"), placed.toDF("src", "b", "column", "row")
+
+    def ruled_out(heavy_for: str, other: str) -> Column:
+        return F.bit_count(F.col(f"{heavy_for}.heavy_bits").bitwiseAND(F.bitwise_not(f"{other}.all_bits")))
+
+    # Every shared referrer not counted here is heavy for the value whose list is cut first, whichever that is.
+    at_most_more = min_shared - 1 - F.least(ruled_out("a", "b"), ruled_out("b", "a"))
+    met = (
+        left.join(right, ["src", "row", "column"])
+        .select(F.col("a.dst").alias("value_a"), F.col("b.dst").alias("value_b"), at_most_more.alias("more"))
+        .where(F.col("value_a") < F.col("value_b"))
     )
-    left, right = placed.toDF("src", "value_a", "row", "column"), placed.toDF("src", "value_b", "column", "row")
-    met = left.join(right, ["src", "row", "column"]).where(F.col("value_a") < F.col("value_b"))
-    return count_by_key(met, "value_a", "value_b")
+    return count_by_key(met, *met.columns).where(F.col("cnt") + F.col("more") >= min_shared).drop("more")
 
 
 def _add_heavy_referrers(candidates: DataFrame, links: DataFrame) -> DataFrame:
     """Complete each pair's count with the heavy referrers of either value that also point at the other."""
     other_value = F.when(F.array_contains("heavy_a", F.col("src")), F.col("value_b")).otherwise(F.col("value_a"))
-    return (
+    lookups = (
         candidates.withColumn("src", F.explode(F.array_union("heavy_a", "heavy_b")))
         .withColumn("dst", other_value)
-        .join(links.select("src", "dst", F.lit(True).alias("found")), ["src", "dst"], "left")
+        .drop("heavy_a", "heavy_b")
+    )
+    return (
+        spread_join(lookups, links.select("src", "dst", F.lit(True).alias("found")), ["src", "dst"], "left")
         .groupBy("value_a", "value_b", "referrers_a", "referrers_b", "cnt")
         .agg((F.col("cnt") + F.count("found")).alias("shared"))
     )

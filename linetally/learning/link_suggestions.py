@@ -20,6 +20,9 @@ from linetally.operators.ordering import number_rows
 from linetally.operators.skew import lookup_join
 from linetally.storage.scratch import Measured, checkpoint, measure
 
+_REASONS = ["community", "mutual", "popular"]
+_COMMUNITY, _MUTUAL, _POPULAR = range(len(_REASONS))
+
 # The group that all keys belong to besides their community. Node numbers are never negative.
 _EVERYONE = -1
 # Added to a group's number of keys, so that one link in a tiny community does not look like a habit.
@@ -29,8 +32,7 @@ _PLACES_PER_RUN = 10_000
 
 def suggest_links(links: DataFrame, per_key: int = 10, iterations: int = 5) -> DataFrame:
     """Suggest for each key the likeliest values it does not point at yet, as ``[key, place, value, score, reason]``."""
-    numbered = NumberedGraph.of(links)
-    graph = NumberedGraph(numbered.names, checkpoint(numbered.links))
+    graph = NumberedGraph.of(links)
     keys = count_by_key(graph.links, "src").withColumnRenamed("cnt", "out_degree")
     members = measure(
         keys.join(propagate_labels(graph, iterations).withColumnRenamed("node", "src"), "src").select(
@@ -39,13 +41,14 @@ def suggest_links(links: DataFrame, per_key: int = 10, iterations: int = 5) -> D
     )
     candidates = _group_favourites(graph.links, members, per_key).unionByName(_returns(graph.links, members))
     best_first = Window.partitionBy("key").orderBy(F.desc("score"), "value")
+    exists, reason = F.bool_or(F.col("score").isNull()), F.lit(_REASONS)[F.col("reason")]
     suggestions = (
         candidates.where(F.col("src") != F.col("dst"))
-        .groupBy("src", "dst")
-        .agg(F.max(F.struct("score", "reason")).alias("best"))
-        .join(graph.links, ["src", "dst"], "left_anti")
-        .select(F.col("src").alias("key"), F.col("dst").alias("value"), "best.*")
-        .select("key", F.row_number().over(best_first).alias("place"), "value", "score", "reason")
+        .unionByName(graph.links, allowMissingColumns=True)
+        .groupBy(F.col("src").alias("key"), F.col("dst").alias("value"))
+        .agg(F.max("score").alias("score"), F.max_by("reason", "score").alias("reason"), exists.alias("exists"))
+        .where(~F.col("exists"))
+        .select("key", F.row_number().over(best_first).alias("place"), "value", "score", reason.alias("reason"))
         .where(F.col("place") <= per_key)
     )
     return graph.named(checkpoint(suggestions), "value", "key")
@@ -69,7 +72,7 @@ def _group_favourites(links: DataFrame, members: Measured, per_key: int) -> Data
         .repartition("src", "first")
         .select("src", "size", F.explode(F.sequence(first, F.least(last, first + _PLACES_PER_RUN - 1))).alias("rank"))
     )
-    reason = F.when(F.col("group") == _EVERYONE, "popular").otherwise("community")
+    reason = F.when(F.col("group") == _EVERYONE, _POPULAR).otherwise(_COMMUNITY)
     return lookup_join(wanted, ranking, ["rank"]).select(
         "src", "dst", (F.col("cnt") / (F.col("size") + _SMOOTHING)).alias("score"), reason.alias("reason")
     )
@@ -82,5 +85,5 @@ def _returns(links: DataFrame, members: Measured) -> DataFrame:
     rate = returned.agg(F.try_divide(F.count("returned"), F.count("*"))).first()[0]
     keys = measure(members.df.where(F.col("group") == _EVERYONE).select("src"))
     return lookup_join(backwards, keys, ["src"], "left_semi").withColumns(
-        {"score": F.lit(rate).cast("double"), "reason": F.lit("mutual")}
+        {"score": F.lit(rate).cast("double"), "reason": F.lit(_MUTUAL)}
     )

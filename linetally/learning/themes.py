@@ -120,14 +120,10 @@ def _summed_products(files: DataFrame, model: np.ndarray) -> np.ndarray:
         for mixes, rows, terms, weights in map(solve, batches):
             sums[:, :term_count] += [np.bincount(terms, weights * mix[rows], term_count) for mix in mixes]
             sums[:, term_count:] += mixes @ mixes.T
-        cells = np.flatnonzero(sums)
-        yield pa.record_batch({"cell": cells, "total": sums.flat[cells]})
-
-    partial = files.mapInArrow(add_up, "cell bigint, total double")
-    summed = partial.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
-    products = np.zeros(shape)
-    products.flat[summed["cell"].to_numpy()] = summed["total"].to_numpy()
-    return products
+        yield pa.record_batch({"sums": [sums.tobytes()]})
+
+    per_task = files.mapInArrow(add_up, "sums binary").rdd.map(lambda row: np.frombuffer(row.sums).reshape(shape))
+    return np.zeros(shape) + per_task.treeAggregate(0, np.add, np.add, depth=3)
 
 
 def _word_weights(model: np.ndarray, terms: DataFrame) -> DataFrame:

@@ -16,9 +16,13 @@ def count_by_source_key(df: DataFrame, key: str) -> DataFrame:
 
 def merge_counts(counts: DataFrame, *keys: str | Column) -> DataFrame:
     """Add partial counts into one total per key. A total beyond 64 bits is an error; it never wraps."""
-    overflow = F.raise_error(F.concat(F.lit("total beyond 64 bits: "), F.col("cnt").cast("string")))
-    totals = counts.groupBy(*keys).agg(wide_sum("cnt").alias("cnt"))
-    return totals.withColumn("cnt", F.coalesce(F.col("cnt").try_cast("bigint"), overflow))
+    return counts.groupBy(*keys).agg(narrowed(wide_sum("cnt")).alias("cnt"))
+
+
+def narrowed(total: Column) -> Column:
+    """A wide total as a 64-bit count, or an error whatever the session's ANSI setting."""
+    overflow = F.raise_error(F.concat(F.lit("total beyond 64 bits: "), total.cast("string")))
+    return F.when(total.isNotNull(), F.coalesce(total.try_cast("bigint"), overflow))
 
 
 def wide_sum(column: str) -> Column:

@@ -1,4 +1,4 @@
-"""Row-level helpers shared by the parsers."""
+"""Row-level helpers shared by the operators."""
 
 from typing import Literal, get_args
 
@@ -17,6 +17,15 @@ def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
+def fingerprint(*keys: str) -> Column:
+    """A hash to list before string ``keys`` in a grouping or window that Spark carries out by sorting.
+
+    It changes no group. The sort is fast only where the first eight bytes of the first key differ, which is rare
+    among log lines or file names and nearly certain among their hashes.
+    """
+    return F.xxhash64(*keys).alias("_fingerprint")
+
+
 def guard_lines(lines: DataFrame, malformed: Column, on_malformed: OnMalformed, complaint: str) -> DataFrame:
     """Under ``"fail"``, make reading the ``line`` of a malformed row raise an error that quotes it."""
     if on_malformed not in get_args(OnMalformed):

@@ -1,18 +1,18 @@
 """Joins and per-group figures that stay spread out when a single key holds much of a table.
 
 Adaptive execution only splits a skewed join whose sides come straight from a shuffle, and never a window. These
-operators find the hot keys by counting and give their rows a salt. That changes where work runs, never a result.
-The salt is a hash of the whole row, so a retried task sends each row to the same place; it also means that exact
-copies stay together, so aggregate them first.
+operators find the hot keys and give their rows a salt. That changes where work runs, never a result. The salt is a
+hash of the whole row, so a retried task sends each row to the same place; it also means that exact copies stay
+together, so aggregate them first.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linetally.session import hot_key_rows
-from linetally.storage.scratch import Measured
+from linetally.storage.scratch import Measured, measure
 
 # Bounds what is broadcast. Any further key holds under 1/10,000 of the rows and takes the ordinary route.
 MAX_HOT_KEYS = 10_000
@@ -20,23 +20,32 @@ MAX_SPLITS = 10_000
 
 SALT = "_salt"
 
+# How many of its rows must be seen to know the size of a barely hot key within a few percent.
+_ROWS_TO_SEE = 1000
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
-    """The ``keys`` with too many rows for one task, each with its number of ``_splits`` and any ``aggregates``."""
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], copies: bool = False) -> DataFrame:
+    """The ``keys`` with too many rows for one task, each with its number of ``_splits``.
+
+    Choosing a route needs only rough sizes, so a repeatable fraction of the rows is counted, unless the rows may be
+    exact ``copies``, which such a fraction would see all or none of.
+    """
     limit = hot_key_rows(rows.sparkSession)
+    one_in = 1 if copies else max(1, limit // _ROWS_TO_SEE)
+    counted = rows if one_in == 1 else rows.where(F.pmod(F.hash(*rows.columns), F.lit(one_in)) == 0)
     return (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"), *[value.alias(name) for name, value in aggregates.items()])
+        counted.groupBy(*keys)
+        .agg((F.count("*") * one_in).alias("_rows"))
         .where(F.col("_rows") > limit)
         .orderBy(F.desc("_rows"), *keys)
         .limit(MAX_HOT_KEYS)
-        .select(*keys, *aggregates, F.least(F.ceil(F.col("_rows") / limit), F.lit(MAX_SPLITS)).alias("_splits"))
+        .select(*keys, F.least(F.ceil(F.col("_rows") / limit), F.lit(MAX_SPLITS)).alias("_splits"))
     )
 
 
 def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows of ordinary keys, and the rows of the hot ones."""
-    hot = F.broadcast(hot_keys(rows, keys).select(*keys))
+    hot = F.broadcast(hot_keys(rows, keys, copies=True).select(*keys))
     return join_on(rows, hot, keys, "left_anti"), join_on(rows, hot, keys, "left_semi")
 
 
@@ -69,18 +78,20 @@ def lookup_join(rows: DataFrame, lookup: Measured, keys: Sequence[str], how: str
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
-    """Add aggregates of each whole group to its rows.
+    """Add aggregates of each whole group to its rows. Unlike a window, this never brings a group into one task.
 
-    Ordinary groups use a window. Hot groups are aggregated ahead, so their rows never have to meet in one task.
+    ``rows`` is read more than once, so it should be cheap or checkpointed.
     """
-    hot = hot_keys(rows, keys, **{f"_hot_{name}": value for name, value in aggregates.items()})
-    group = Window.partitionBy(*keys, SALT)
-    totals = [F.coalesce(f"_hot_{name}", value.over(group)).alias(name) for name, value in aggregates.items()]
-    return salted(rows, hot, keys).select(*rows.columns, *totals)
+    totals = rows.groupBy(*keys).agg(*[value.alias(name) for name, value in aggregates.items()])
+    return lookup_join(rows, measure(totals), keys)
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on same-named columns, treating null as a key like any other, as grouping does."""
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+    def equal(key: str) -> Column:
+        first, second = F.col(key), F.col(renamed[key])
+        return first.eqNullSafe(second) if left.schema[key].nullable and right.schema[key].nullable else first == second
+
+    return left.join(right.withColumnsRenamed(renamed), [equal(key) for key in keys], how).drop(*renamed.values())

@@ -52,7 +52,7 @@ def _name_ranges(pending: DataFrame, groups: int) -> list[Row]:
 def _count_group(store: Store, log: DataFrame, files: DataFrame) -> None:
     """Files that an earlier run finished may lie within the range of names, so the list of files decides."""
     listed = measure(files.select("source_file"))
-    per_file = count_by_source_key(parse_hits(lookup_join(log, listed, ["source_file"], "left_semi")), "ip")
+    per_file = lookup_join(count_by_source_key(parse_hits(log), "ip"), listed, ["source_file"], "left_semi")
     partial = per_file.groupBy("ip").agg(F.sum("cnt").alias("cnt"), F.count("*").alias("files"))
     step = F.lit(store.version + 1).cast("bigint")
     store.commit(Change(PARTIALS, partial.withColumn("step", step)), Change(DONE_FILES, listed.df))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linetally.operators.counting import count_by_key
+from linetally.operators.counting import count_by_source_key, merge_counts, narrowed
 from linetally.operators.logs import parse_hits
 from linetally.operators.skew import lookup_join
 from linetally.plans.saved_counts import saved_totals
@@ -25,21 +25,21 @@ def upsert_ip_totals(log: DataFrame, output: str, saved: DataFrame | None = None
         store.commit(Change(TOTALS, saved_totals(saved).withColumnRenamed("key", "ip")))
     names = log.select("source_file").distinct()
     new_files = measure(names.join(store.read(APPLIED_FILES), "source_file", "left_anti"))
-    added = count_by_key(parse_hits(lookup_join(log, new_files, ["source_file"], "left_semi")), "ip")
-    merged = checkpoint(_merge(store.read(TOTALS), added))
+    per_file = lookup_join(count_by_source_key(parse_hits(log), "ip"), new_files, ["source_file"], "left_semi")
+    merged = checkpoint(_merge(store.read(TOTALS), merge_counts(per_file, "ip")))
     if new_files.rows:
         store.commit(Change(TOTALS, merged.where(F.col("action") != "unchanged")), Change(APPLIED_FILES, new_files.df))
     return merged
 
 
 def _merge(totals: DataFrame, added: DataFrame) -> DataFrame:
-    old_cnt, added_cnt = F.col("old_cnt"), F.coalesce("added_cnt", F.lit(0))
+    old_cnt, added_cnt = F.col("old_cnt"), F.zeroifnull("added_cnt")
     action = F.when(old_cnt.isNull(), "inserted").when(added_cnt == 0, "unchanged").otherwise("updated")
     both = totals.withColumnRenamed("cnt", "old_cnt").join(added.withColumnRenamed("cnt", "added_cnt"), "ip", "full")
     return both.select(
         "ip",
         old_cnt,
         added_cnt.alias("added_cnt"),
-        (F.coalesce(old_cnt, F.lit(0)) + added_cnt).alias("cnt"),
+        narrowed(F.zeroifnull(old_cnt).cast("decimal(20,0)") + added_cnt).alias("cnt"),
         action.alias("action"),
     )

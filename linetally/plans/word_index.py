@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.operators.lists import collect_in_order
+from linetally.operators.rows import fingerprint
 from linetally.operators.skew import split_hot, with_group_totals
 from linetally.operators.words import tokenize_normalized
 from linetally.sinks.tables import replace_table
@@ -41,4 +42,6 @@ def look_up(spark: SparkSession, output: str, word: str) -> DataFrame:
 
 def _postings(lines: DataFrame, *within: str) -> DataFrame:
     offsets = F.sort_array(F.collect_set("byte_offset")).alias("byte_offsets")
-    return tokenize_normalized(lines).groupBy("word", "source_file", *within).agg(F.count("*").alias("cnt"), offsets)
+    keys = ["word", "source_file", *within]
+    grouped = tokenize_normalized(lines).groupBy(fingerprint(*keys), *keys)
+    return grouped.agg(F.count("*").alias("cnt"), offsets).select(*keys, "cnt", "byte_offsets")

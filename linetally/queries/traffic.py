@@ -127,7 +127,8 @@ def ip_peak_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 IP_RETENTION_SQL = f"""
     WITH cohorts AS (
-        SELECT ip, min(day) AS cohort_day, count(*) OVER (PARTITION BY min(day)) AS size FROM {_DAILY_COUNTS} GROUP BY ip)
+        SELECT ip, min(day) AS cohort_day, count(*) OVER (PARTITION BY min(day)) AS size
+        FROM {_DAILY_COUNTS} GROUP BY ip)
     SELECT cohort_day, (day - cohort_day)::INT AS days_later, count(*) AS ips, sum(cnt)::BIGINT AS hits,
         count(*) / max(size) AS share
     FROM {_DAILY_COUNTS} JOIN cohorts USING (ip) GROUP BY ALL"""

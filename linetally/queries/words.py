@@ -132,7 +132,8 @@ WORD_COOCCURRENCE_SQL = f"""
         FROM (SELECT *, place + unnest([1, 2, 3, 4]) AS later FROM {_PLACED_WORDS}) a
         JOIN {_PLACED_WORDS} b USING (source_file, byte_offset)
         WHERE b.place = a.later AND a.word <> b.word GROUP BY ALL),
-    involved AS (SELECT word, sum(cnt) AS m FROM (SELECT unnest([word_a, word_b]) AS word, cnt FROM pairs) GROUP BY word)
+    involved AS (
+        SELECT word, sum(cnt) AS m FROM (SELECT unnest([word_a, word_b]) AS word, cnt FROM pairs) GROUP BY word)
     SELECT word_a, word_b, cnt, 2 * (SELECT sum(cnt) FROM pairs) * cnt / (a.m * b.m) AS lift
     FROM pairs JOIN involved a ON a.word = word_a JOIN involved b ON b.word = word_b
     WHERE cnt >= 5"""

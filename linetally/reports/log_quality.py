@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from linetally.functions.clock import strict_time
 from linetally.operators.counting import count_by_key
 from linetally.operators.logs import classify_lines, parse_access_log, parse_event_time, parse_hits
+from linetally.operators.rows import fingerprint
 
 # The years in which the legacy clock's calendar is the Gregorian one and a year has four digits.
 _COMPARABLE_YEARS = (1583, 9999)
@@ -44,7 +45,7 @@ def compare_clocks(log: DataFrame) -> DataFrame:
 
 def distinct_line_totals(hits: DataFrame) -> DataFrame:
     """Count each address's hits, the distinct lines among them, and those lines that several files hold."""
-    lines = hits.groupBy("line", "ip").agg(
+    lines = hits.groupBy(fingerprint("line"), "line", "ip").agg(
         F.count("*").alias("copies"), (F.min("source_file") != F.max("source_file")).alias("mirrored")
     )
     return lines.groupBy("ip").agg(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linetally.operators.counting import count_by_key, count_by_source_key
 from linetally.operators.ranking import count_histogram
+from linetally.operators.rows import fingerprint
 from linetally.operators.skew import lookup_join, with_group_totals
 from linetally.operators.words import nearby_words, tokenize_normalized, tokenize_space, tokenize_whitespace
 from linetally.storage.scratch import checkpoint, measure
@@ -39,7 +40,8 @@ def distinctive_words(lines: DataFrame, per_file: int = 5) -> DataFrame:
     counts = checkpoint(count_by_source_key(tokenize_normalized(lines), "word"))
     corpus_files = counts.agg(F.count_distinct("source_file")).scalar()
     # Spark trims each task's rows to the best few per file before it shuffles them for this window.
-    best_first = Window.partitionBy("source_file").orderBy(F.round("score", 6).desc(), "word")
+    in_file = Window.partitionBy(fingerprint("source_file"), "source_file")
+    best_first = in_file.orderBy(F.round("score", 6).desc(), "word")
     return (
         with_group_totals(counts, ["word"], files=F.count("*"))
         .withColumn("score", F.col("cnt") * F.log(corpus_files / F.col("files")))
@@ -50,7 +52,7 @@ def distinctive_words(lines: DataFrame, per_file: int = 5) -> DataFrame:
 
 def bigram_counts(lines: DataFrame) -> DataFrame:
     """Count neighbouring words, with the share of each among all that follow the same first word."""
-    counts = count_by_key(nearby_words(lines, reach=1), "word", "next_word")
+    counts = checkpoint(count_by_key(nearby_words(lines, reach=1), "word", "next_word"))
     followed = with_group_totals(counts, ["word"], followers=F.sum("cnt"))
     return followed.withColumn("share", F.col("cnt") / F.col("followers")).drop("followers")
 

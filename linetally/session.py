@@ -32,12 +32,7 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which a table is sent to every executor."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(16 * 2**20)))
-
-
-def fixed_partitions(spark: SparkSession) -> int:
-    """How to divide data that adaptive execution cannot resize later, such as stream state and cached edges."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
 
 
 @contextmanager

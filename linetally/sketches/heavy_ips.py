@@ -24,7 +24,8 @@ def heavy_ips(hits: DataFrame, share: float = 0.005, error: float = 0.001) -> Da
         F.call_function("approx_top_k_accumulate", F.col("ip"), F.lit(max(counters, most_reported))).alias("summary"),
         F.count("*").alias("hits"),
     )
-    merged = partial.agg(
+    # Grouped by a constant, because Spark cannot combine the summaries of a partition that has none.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("summary")).alias("summary"), F.sum("hits").alias("total_hits")
     )
     leaders = F.call_function("approx_top_k_estimate", F.col("summary"), F.lit(most_reported))

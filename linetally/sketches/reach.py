@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linetally.graph.links import routes_along
+from linetally.graph.routes import routes_along
 from linetally.storage.scratch import measure
 
 # 2^11 registers: at most 2 kB per node, and a standard error of 2.3%. Small sets take less room and are near exact.
@@ -28,7 +28,7 @@ def indirect_referrers(links: DataFrame, hops: int = 3) -> DataFrame:
         )
         for _ in range(hops - 1):
             reach = measure(
-                routes.send(reach.df.drop("in_degree"), few=reach.fits_broadcast)
+                routes.send(reach.df.drop("in_degree"), reach.bytes)
                 .unionByName(reach.df, allowMissingColumns=True)
                 .groupBy("node")
                 .agg(F.max(in_degree).alias("in_degree"), F.hll_union_agg("sketch").alias("sketch"))

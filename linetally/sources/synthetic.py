@@ -11,7 +11,7 @@ _ROWS_PER_SECOND = 1000
 
 
 def generate_ip_log(spark: SparkSession, n: int = 1_000_000, *, start: datetime) -> DataFrame:
-    """``[ip, stamp]``: ``n`` different pseudo-addresses, each with a ``yyyyMMddhhmmss`` stamp on a 12-hour clock.
+    """Generate ``n`` different pseudo-addresses, as ``[ip, stamp]`` with ``yyyyMMddhhmmss`` on a 12-hour clock.
 
     Every key occurs once, which is the worst case for partial aggregation and for ranking with ties.
     """

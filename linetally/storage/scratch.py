@@ -40,7 +40,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, keeping its partitions and their order."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    saved = df.checkpoint()
+    # Spark leaves a checkpoint behind when the application ends, so the one just written is marked for removal.
+    file_system, written = paths.resolve(df.sparkSession, saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    file_system.deleteOnExit(written)
+    return saved
 
 
 def stage(df: DataFrame) -> DataFrame:
@@ -67,6 +71,10 @@ class Measured:
         """Some of the columns; the size still holds as an upper bound."""
         return replace(self, df=self.df.select(*columns))
 
+    def distinct(self, *columns: str) -> "Measured":
+        """The distinct values of some columns; the size still holds as an upper bound."""
+        return replace(self, df=self.df.select(*columns).distinct())
+
     def renamed(self, *columns: str) -> "Measured":
         """The same table under other column names."""
         return replace(self, df=self.df.toDF(*columns))

@@ -1,14 +1,15 @@
 """Keyed Parquet tables that incremental and streaming jobs update together.
 
-An update writes only the changed rows, to new folders, and then one small manifest that lists the folders
-making up each table. Nothing counts until its manifest exists, so a stop at any point leaves the state before
-the update or after it, never a mix. A store has one writer at a time.
+An update writes only the changed rows, as a new layer in a new folder, and then one small manifest that lists the
+layers of each table. Nothing counts until its manifest exists, so a stop at any point leaves the state before the
+update or after it, never a mix. A store has one writer at a time.
 """
 
 import json
 import uuid
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,8 +17,9 @@ from pyspark.sql.types import StructType
 
 from linetally.storage import paths
 
-# A table is rewritten as one folder when it reaches this many, which bounds the cost of reading it.
-MAX_LAYERS = 16
+# So many layers of equal age span are folded into one. After n updates a table has O(log n) layers, and each row has
+# been rewritten O(log n) times.
+FOLD_AT = 8
 
 
 @dataclass(frozen=True)
@@ -46,6 +48,11 @@ class Change:
     removals: DataFrame | None = None
 
 
+class _Layer(NamedTuple):
+    folder: str
+    updates: int
+
+
 class Store:
     """The tables under one folder, as of the last update before it was opened or made through it."""
 
@@ -53,57 +60,59 @@ class Store:
         self.spark = spark
         self.folder = folder
         self._manifests = paths.join(folder, "manifests")
-        self._written: set[str] = set()
-        self._retired: dict[str, list[str]] = {}
+        self._written: set[_Layer] = set()
+        self._retired: dict[str, list[_Layer]] = {}
         names = [name for name in paths.list_names(spark, self._manifests) if name.endswith(".json")]
         latest = json.loads(paths.read_text(spark, paths.join(self._manifests, names[-1]))) if names else {}
         self.version: int = latest.get("version", -1)
-        self._layers: dict[str, list[str]] = latest.get("tables", {})
+        self._layers = {name: [_Layer(*layer) for layer in layers] for name, layers in latest.get("tables", {}).items()}
 
     def holds(self, table: Table) -> bool:
         """Whether any update has written ``table``."""
         return table.name in self._layers
 
     def read(self, table: Table) -> DataFrame:
-        """The current rows of ``table``; none before its first update."""
+        """The current rows of ``table``; none before its first update. Filters on its key reach the scans."""
         if not self.holds(table):
             return self.spark.createDataFrame([], table.schema).limit(0)
-        return _newest(table, self._read_layers(table)).select(*table.columns)
+        return _newest(table, self._scan(table, self._layers[table.name])).where(~F.col("_removed")).drop("_removed")
 
     def commit(self, *changes: Change) -> None:
         """Apply all ``changes`` as the next version."""
-        layers = dict(self._layers)
-        folded = []
-        for change in changes:
-            table, rows = change.table, _as_layer(change)
-            earlier = layers.get(table.name, [])
-            if len(earlier) >= MAX_LAYERS:
-                folded.append((table.name, earlier))
-                rows, earlier = _newest(table, [*self._read_layers(table), rows]), []
-            layers[table.name] = [*earlier, self._write_layer(table, rows)]
-        manifest = json.dumps({"version": self.version + 1, "tables": layers})
+        before = self._layers
+        after = before | {change.table.name: self._write(change) for change in changes}
+        manifest = json.dumps({"version": self.version + 1, "tables": after})
         paths.create_text(self.spark, self._manifests, f"{self.version + 1:012d}.json", manifest)
-        self.version, self._layers = self.version + 1, layers
-        for name, replaced in folded:
-            self._retire(name, replaced)
+        self.version, self._layers = self.version + 1, after
+        for name, layers in before.items():
+            if folded := [layer for layer in layers if layer not in after[name]]:
+                self._retire(name, folded)
 
-    def _read_layers(self, table: Table) -> list[DataFrame]:
+    def _scan(self, table: Table, layers: list[_Layer]) -> list[DataFrame]:
         reader = self.spark.read.schema(f"{table.schema}, _removed boolean")
-        return [reader.parquet(paths.join(self.folder, layer)) for layer in self._layers[table.name]]
-
-    def _write_layer(self, table: Table, rows: DataFrame) -> str:
-        layer = paths.join(table.name, f"{self.version + 1:012d}-{uuid.uuid4().hex}")
-        rows.sortWithinPartitions(*table.key).write.parquet(paths.join(self.folder, layer))
+        return [reader.parquet(paths.join(self.folder, layer.folder)) for layer in layers]
+
+    def _write(self, change: Change) -> list[_Layer]:
+        """Write a change, folded together with the youngest layers when they are due, and list the table's layers."""
+        table = change.table
+        kept, folded, updates, due = self._layers.get(table.name, []), [], 1, FOLD_AT - 1
+        while [layer.updates for layer in kept[-due:]] == [updates] * due:
+            kept, folded, updates = kept[:-due], kept[-due:] + folded, updates * FOLD_AT
+        rows = _newest(table, [*self._scan(table, folded), _as_layer(change)])
+        if not kept:
+            rows = rows.where(~F.col("_removed"))
+        layer = _Layer(paths.join(table.name, f"{self.version + 1:012d}-{uuid.uuid4().hex}"), updates)
+        rows.sortWithinPartitions(*table.key).write.parquet(paths.join(self.folder, layer.folder))
         self._written.add(layer)
-        return layer
+        return [*kept, layer]
 
-    def _retire(self, name: str, replaced: list[str]) -> None:
-        """Keep just-replaced folders for readers still on them; drop older ones if this run wrote them."""
+    def _retire(self, name: str, folded: list[_Layer]) -> None:
+        """Keep just-folded layers for readers still on them; drop those folded before, if this run wrote them."""
         for layer in self._written.intersection(self._retired.get(name, [])):
-            file_system, location = paths.resolve(self.spark, paths.join(self.folder, layer))
+            file_system, location = paths.resolve(self.spark, paths.join(self.folder, layer.folder))
             file_system.delete(location, True)
             self._written.remove(layer)
-        self._retired[name] = replaced
+        self._retired[name] = folded
 
 
 def _as_layer(change: Change) -> DataFrame:
@@ -115,13 +124,9 @@ def _as_layer(change: Change) -> DataFrame:
 
 
 def _newest(table: Table, layers: list[DataFrame]) -> DataFrame:
-    """The last word on each key. A key has at most two rows per layer, so its window stays small."""
+    """The last word on each key, be it a removal. A key has at most two rows per layer, so its window is small."""
     if len(layers) == 1 or table.append_only:
-        return reduce(DataFrame.unionByName, layers).where(~F.col("_removed"))
+        return reduce(DataFrame.unionByName, layers)
     rows = reduce(DataFrame.unionByName, [layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers)])
     latest_first = Window.partitionBy(*table.key).orderBy(F.desc("_layer"), "_removed")
-    return (
-        rows.withColumn("_age", F.row_number().over(latest_first))
-        .where((F.col("_age") == 1) & ~F.col("_removed"))
-        .drop("_layer", "_age")
-    )
+    return rows.withColumn("_age", F.row_number().over(latest_first)).where(F.col("_age") == 1).drop("_layer", "_age")

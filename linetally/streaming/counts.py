@@ -7,10 +7,10 @@ from linetally.operators.counting import count_by_key
 from linetally.operators.logs import hits_between
 from linetally.operators.ranking import top_count_levels
 from linetally.operators.saved_counts import parse_counts
-from linetally.operators.skew import spread_join
+from linetally.operators.skew import lookup_join, spread_join
 from linetally.operators.words import tokenize_whitespace
 from linetally.reports.traffic import daily_counts
-from linetally.storage.scratch import checkpoint
+from linetally.storage.scratch import Measured, checkpoint
 from linetally.storage.store import Change, Store, Table
 from linetally.streaming.feed import feed_hits
 from linetally.streaming.runner import into_store, run
@@ -27,7 +27,7 @@ def live_word_counts(lines: DataFrame, output: str, interval: str | None = None)
     """Keep the counts of the tokens between white space current."""
     store = Store(lines.sparkSession, output)
     counts = count_by_key(tokenize_whitespace(lines), "word")
-    run(store.spark, into_store(counts, store, lambda changed: [Change(WORD_COUNTS, changed)]), interval=interval)
+    run(into_store(counts, store, lambda changed: [Change(WORD_COUNTS, changed.df)]), store.spark, interval)
     return store.read(WORD_COUNTS)
 
 
@@ -41,10 +41,10 @@ def live_access_counts(log: DataFrame, output: str, begin: str, end: str, interv
     hits = hits_between(log, begin, end).withColumn("source_file", F.explode(F.array("source_file", F.lit(None))))
     is_total = F.col("source_file").isNull()
 
-    def changes(changed: DataFrame) -> list[Change]:
-        return [Change(PER_FILE, changed.where(~is_total)), Change(TOTALS, changed.where(is_total))]
+    def changes(changed: Measured) -> list[Change]:
+        return [Change(PER_FILE, changed.df.where(~is_total)), Change(TOTALS, changed.df.where(is_total))]
 
-    run(store.spark, into_store(count_by_key(hits, "source_file", "ip"), store, changes), interval=interval)
+    run(into_store(count_by_key(hits, "source_file", "ip"), store, changes), store.spark, interval)
     return spread_join(store.read(PER_FILE), store.read(TOTALS).withColumnRenamed("cnt", "ip_total"), ["ip"])
 
 
@@ -56,15 +56,17 @@ def live_top_ips(feed: DataFrame, output: str, levels: int = 10, interval: str |
     """
     store = Store(feed.sparkSession, output)
 
-    def changes(changed: DataFrame) -> list[Change]:
+    def changes(changed: Measured) -> list[Change]:
         # The calendar bounds this list, and as a plain filter it lets the scans skip all other days.
-        touched = F.col("day").isin([row.day for row in changed.select("day").distinct().collect()])
-        counts = store.read(DAILY_COUNTS).where(touched).unionByName(changed)
+        days = changed.df.select(F.unix_date("day")).distinct().collect()
+        touched = F.col("day").isin([F.date_from_unix_date(F.lit(day)) for (day,) in days])
+        counts = store.read(DAILY_COUNTS).where(touched).unionByName(changed.df)
         current = counts.groupBy("day", "ip").agg(F.max("cnt").alias("cnt"))
         top = top_count_levels(current, levels, by=["day"])
-        return [Change(DAILY_COUNTS, changed), Change(DAILY_TOP, top, removals=store.read(DAILY_TOP).where(touched))]
+        outdated = store.read(DAILY_TOP).where(touched)
+        return [Change(DAILY_COUNTS, changed.df), Change(DAILY_TOP, top, removals=outdated)]
 
-    run(store.spark, into_store(daily_counts(feed_hits(feed)), store, changes), interval=interval)
+    run(into_store(daily_counts(feed_hits(feed)), store, changes), store.spark, interval)
     return store.read(DAILY_TOP)
 
 
@@ -74,8 +76,9 @@ def live_new_ips(feed: DataFrame, saved: DataFrame, output: str, interval: str |
     known = checkpoint(parse_counts(saved, on_malformed="drop").select(F.col("key").alias("ip")).distinct())
     seen = feed_hits(feed).groupBy("ip").agg(F.min("ts").alias("first_ts"), F.count("*").alias("cnt"))
 
-    def changes(changed: DataFrame) -> list[Change]:
-        return [Change(NEW_IPS, changed.join(known, "ip", "left_anti"))]
+    def changes(changed: Measured) -> list[Change]:
+        returning = lookup_join(known, changed.select("ip"), ["ip"], "left_semi")
+        return [Change(NEW_IPS, changed.df.join(returning, "ip", "left_anti"))]
 
-    run(store.spark, into_store(seen, store, changes), interval=interval)
+    run(into_store(seen, store, changes), store.spark, interval)
     return store.read(NEW_IPS)

@@ -13,19 +13,22 @@ from linetally.streaming.runner import into_files, run
 
 INGESTED = "ingested"
 
-_LINE_IDENTITY = ["source_file", "byte_offset"]
 
+def first_seen(rows: DataFrame, identity: list[str]) -> DataFrame:
+    """The first row of a stream for each ``identity``, however long ago that came."""
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each line of the feed once. Equal text at another place in a file is another line."""
-
-    # A stream's dropDuplicates has no partial step, so a flood of one line would all be sent to a single task.
+    # A stream's dropDuplicates has no partial step, so a flood of one row would all be sent to a single task.
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             table = pa.Table.from_batches([batch])
             yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
 
-    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates(_LINE_IDENTITY)
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(identity)
+
+
+def first_deliveries(feed: DataFrame) -> DataFrame:
+    """Each line of the feed once. Equal text at another place in a file is another line."""
+    return first_seen(feed, ["source_file", "byte_offset"])
 
 
 def feed_hits(feed: DataFrame) -> DataFrame:
@@ -41,6 +44,6 @@ def ingest_feed(feed: DataFrame, output: str, interval: str | None = None) -> Da
     """
     typed = classify_lines(first_deliveries(feed)).withColumn("day", F.col("ts").cast("date")).drop("ts_raw")
     rows, path = with_area(typed, F.col("status") == "ok"), paths.join(output, INGESTED)
-    run(feed.sparkSession, into_files(rows, path, "area", "day"), interval=interval)
+    run(into_files(rows, path, "area", "day"), feed.sparkSession, interval)
     stored = feed.sparkSession.read.schema(rows.schema).parquet(path).where(F.col("area") == "accepted")
     return stored.select("source_file", "byte_offset", "ip", "ts", "day", "collected_at")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linetally.operators.lists import group_concat
 from linetally.operators.skew import lookup_join
-from linetally.storage.scratch import checkpoint, measure
+from linetally.storage.scratch import Measured, checkpoint
 from linetally.storage.store import Change, Store, Table
 from linetally.streaming.runner import into_store, run
 
@@ -21,11 +21,11 @@ def live_inversion(pairs: DataFrame, output: str, interval: str | None = None) -
     keys = F.col("keys")
     key_cnt = F.when(keys == "", 0).otherwise(F.octet_length(keys) - F.octet_length(F.replace(keys, F.lit(","))) + 1)
 
-    def changes(arrived: DataFrame) -> list[Change]:
-        touched = lookup_join(store.read(LISTS), measure(arrived.select("value").distinct()), ["value"], "left_semi")
+    def changes(arrived: Measured) -> list[Change]:
+        touched = lookup_join(store.read(LISTS), arrived.distinct("value"), ["value"], "left_semi")
         earlier = checkpoint(touched.select(F.explode(F.split(keys, ",")).alias("key"), "value"))
-        lists = group_concat(arrived.unionByName(earlier), "value", "key").withColumnRenamed("items", "keys")
+        lists = group_concat(arrived.df.unionByName(earlier), "value", "key").withColumnRenamed("items", "keys")
         return [Change(LISTS, lists.withColumn("key_cnt", key_cnt.cast("bigint")))]
 
-    run(store.spark, into_store(pairs.select("key", "value"), store, changes), interval=interval)
+    run(into_store(pairs.select("key", "value"), store, changes), store.spark, interval)
     return store.read(LISTS)

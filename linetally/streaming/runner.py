@@ -5,9 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from linetally.session import fixed_partitions, overridden
+from linetally.session import overridden
 from linetally.storage import paths
-from linetally.storage.scratch import checkpoint
+from linetally.storage.scratch import Measured, measure
 from linetally.storage.store import Change, Store
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -16,10 +16,9 @@ _STATE_DEFAULTS = {
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
-_POLL_SECONDS = 1
 
 
-def into_store(rows: DataFrame, store: Store, changes: Callable[[DataFrame], Sequence[Change]]) -> DataStreamWriter:
+def into_store(rows: DataFrame, store: Store, changes: Callable[[Measured], Sequence[Change]]) -> DataStreamWriter:
     """A writer that commits ``changes(batch)`` for each batch of new or updated ``rows``.
 
     Batch n becomes version n of the store, which is how a batch that Spark replays after a stop is recognized.
@@ -29,7 +28,7 @@ def into_store(rows: DataFrame, store: Store, changes: Callable[[DataFrame], Seq
         if store.version not in (batch_id - 1, batch_id):
             raise RuntimeError(f"batch {batch_id} does not follow version {store.version} of {store.folder}")
         # Even a replayed batch must be computed, as that is what moves the stream's own state forward.
-        computed = checkpoint(batch)
+        computed = measure(batch)
         if store.version < batch_id:
             store.commit(*changes(computed))
 
@@ -43,17 +42,16 @@ def into_files(rows: DataFrame, path: str, *partition_by: str) -> DataStreamWrit
     return writer.option("path", path).option("checkpointLocation", f"{path}_checkpoint")
 
 
-def run(spark: SparkSession, *writers: DataStreamWriter, interval: str | None = None) -> None:
-    """Run streams side by side until all have ended. If one fails, the others are stopped."""
+def run(writer: DataStreamWriter, spark: SparkSession, interval: str | None) -> None:
+    """Run a stream until it has caught up or, with an ``interval``, until it is stopped.
+
+    The defaults here apply only where the session sets nothing itself.
+    """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    settings = {name: spark.conf.get(name, None) or value for name, value in _STATE_DEFAULTS.items()}
-    queries = []
+    defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    with overridden(spark, {name: spark.conf.get(name, None) or value for name, value in defaults.items()}):
+        query = writer.trigger(**trigger).start()
     try:
-        with overridden(spark, {**settings, "spark.sql.shuffle.partitions": fixed_partitions(spark)}):
-            for writer in writers:
-                queries.append(writer.trigger(**trigger).start())
-        while queries:
-            queries = [query for query in queries if not query.awaitTermination(_POLL_SECONDS)]
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()

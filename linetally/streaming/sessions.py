@@ -1,31 +1,54 @@
 """Visits that are kept current from a feed."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from linetally.functions.clock import duration, time_literal
 from linetally.operators.sessions import SESSION_GAP, activity_spans, merge_spans
 from linetally.operators.skew import lookup_join
-from linetally.storage.scratch import checkpoint, measure
+from linetally.storage.scratch import Measured, checkpoint
 from linetally.storage.store import Change, Store, Table
 from linetally.streaming.feed import feed_hits
 from linetally.streaming.runner import into_store, run
 
+# Both times are in the key, so that a filter on them reaches the scans. A visit that grows is removed and added anew.
 SESSIONS = Table(
-    "sessions", "ip string, first_ts timestamp_ntz, last_ts timestamp_ntz, hits bigint", key=("ip", "first_ts")
+    "sessions",
+    "ip string, first_ts timestamp_ntz, last_ts timestamp_ntz, hits bigint",
+    key=("first_ts", "last_ts", "ip"),
 )
 
+_MAX_FILTERED_DAYS = 50
+
 
 def live_sessions(feed: DataFrame, output: str, gap: int = SESSION_GAP, interval: str | None = None) -> DataFrame:
     """Keep each address's visits current, open ones too. A late hit may extend a visit or join two.
 
-    New hits are merged with the stored visits of their addresses; earlier hits are never read again.
+    New hits are merged with the stored visits of the same addresses and days; earlier hits are never read again.
     """
     store = Store(feed.sparkSession, output)
 
-    def changes(hits: DataFrame) -> list[Change]:
-        active = measure(hits.select("ip").distinct())
-        earlier = checkpoint(lookup_join(store.read(SESSIONS), active, ["ip"], "left_semi"))
-        merged = merge_spans(activity_spans(hits, gap).unionByName(earlier), gap)
+    def changes(hits: Measured) -> list[Change]:
+        nearby = store.read(SESSIONS).where(_within_reach(hits.df, gap))
+        earlier = checkpoint(lookup_join(nearby, hits.distinct("ip"), ["ip"], "left_semi"))
+        merged = merge_spans(activity_spans(hits.df, gap).unionByName(earlier), gap)
         return [Change(SESSIONS, merged, removals=earlier)]
 
-    run(store.spark, into_store(feed_hits(feed).select("ip", "ts"), store, changes), interval=interval)
+    run(into_store(feed_hits(feed).select("ip", "ts"), store, changes), store.spark, interval)
     return store.read(SESSIONS)
+
+
+def _within_reach(hits: DataFrame, gap: int) -> Column:
+    """A filter that every visit within ``gap`` of a hit passes. It goes by day, so one wrong clock cannot widen it."""
+    per_day = hits.groupBy(F.col("ts").cast("date")).agg(F.min("ts"), F.max("ts")).take(_MAX_FILTERED_DAYS + 1)
+    if len(per_day) > _MAX_FILTERED_DAYS:
+        return F.lit(True)
+    reach = duration(gap)
+    near = [
+        (F.col("last_ts") >= time_literal(first) - reach) & (F.col("first_ts") <= time_literal(last) + reach)
+        for _, first, last in per_day
+    ]
+    return reduce(or_, near, F.lit(False))

@@ -4,18 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linetally.functions.clock import MINUTE, duration, slot_number, slot_start
-from linetally.operators.counting import count_by_key
 from linetally.operators.logs import parse_hits
-from linetally.operators.skew import lookup_join
-from linetally.storage.scratch import checkpoint, measure
+from linetally.storage.scratch import Measured
 from linetally.storage.store import Change, Store, Table
-from linetally.streaming.feed import feed_hits
+from linetally.streaming.feed import first_seen
 from linetally.streaming.runner import into_store, run
 
 WINDOWS = Table(
     "windows", "window_start timestamp_ntz, hits bigint, ips bigint, late_hits bigint", key=("window_start",)
 )
-WINDOW_IPS = Table("window_ips", "window_start timestamp_ntz, ip string", key=("window_start", "ip"), append_only=True)
 LATE_HITS = Table(
     "late_hits",
     "source_file string, byte_offset bigint, ip string, ts timestamp_ntz, collected_at timestamp_ntz",
@@ -24,6 +21,8 @@ LATE_HITS = Table(
 )
 ALERTS = Table("alerts", "ip string, window_start timestamp_ntz, cnt bigint", key=("window_start", "ip"))
 
+_WINDOWS_PER_STATE_ROW = 15
+
 
 def live_window_counts(
     feed: DataFrame, output: str, width: int = 5 * MINUTE, grace: int = 10 * MINUTE, interval: str | None = None
@@ -34,30 +33,30 @@ def live_window_counts(
     ``late_hits``. That depends on the row alone, and not on when the stream happens to see it.
     """
     store = Store(feed.sparkSession, output)
+    counter, counters = F.col("counter"), ("hits", "ips", "late_hits")
     late = F.col("collected_at") - F.col("ts") > duration(grace)
-    window_start = slot_start(slot_number(F.col("ts"), width), width).alias("window_start")
-
-    def changes(hits: DataFrame) -> list[Change]:
-        added = measure(
-            hits.groupBy("window_start").agg(F.count_if(~late).alias("hits"), F.count_if(late).alias("late_hits"))
-        )
-
-        def stored(table: Table) -> DataFrame:
-            return lookup_join(store.read(table), added.select("window_start"), ["window_start"], "left_semi")
+    # One event per counter that a hit raises. An "ips" event lacks the hit's own columns, so the one step that drops
+    # repeated deliveries also drops an address's further visits to a window.
+    own_columns = ("source_file", "byte_offset", "ts", "collected_at")
+    events = (
+        parse_hits(feed)
+        .withColumn("window_start", slot_start(slot_number(F.col("ts"), width), width))
+        .withColumn("counter", F.explode(F.when(late, F.lit(["late_hits"])).otherwise(F.lit(["hits", "ips"]))))
+        .withColumns({name: F.when(counter != "ips", F.col(name)) for name in own_columns})
+        .drop("line")
+    )
 
-        visitors = hits.where(~late).select(*WINDOW_IPS.key).distinct()
-        newcomers = checkpoint(visitors.join(stored(WINDOW_IPS), list(WINDOW_IPS.key), "left_anti"))
-        windows = (
-            stored(WINDOWS)
-            .unionByName(added.df.withColumn("ips", F.lit(0)))
-            .unionByName(newcomers.select("window_start", F.lit(1).alias("ips")), allowMissingColumns=True)
-            .groupBy("window_start")
-            .agg(*[F.sum(name).alias(name) for name in ("hits", "ips", "late_hits")])
-        )
-        return [Change(WINDOWS, windows), Change(WINDOW_IPS, newcomers), Change(LATE_HITS, hits.where(late))]
+    def changes(new: Measured) -> list[Change]:
+        added = new.df.groupBy("window_start").agg(*[F.count_if(counter == name).alias(name) for name in counters])
+        windows = added.alias("added").join(store.read(WINDOWS).alias("stored"), "window_start", "left")
+        sums = [(F.col(f"added.{name}") + F.zeroifnull(f"stored.{name}")).alias(name) for name in counters]
+        return [
+            Change(WINDOWS, windows.select("window_start", *sums)),
+            Change(LATE_HITS, new.df.where(counter == "late_hits")),
+        ]
 
-    arriving = feed_hits(feed).select(*LATE_HITS.columns, window_start)
-    run(store.spark, into_store(arriving, store, changes), interval=interval)
+    new_events = first_seen(events, ["window_start", "ip", "source_file", "byte_offset"])
+    run(into_store(new_events, store, changes), store.spark, interval)
     return store.read(WINDOWS)
 
 
@@ -69,7 +68,19 @@ def live_rate_alerts(
     An alert is stored by the batch that completes it, and later hits raise its count.
     """
     store = Store(log.sparkSession, output)
-    counts = count_by_key(parse_hits(log), "ip", F.window("ts", f"{minutes} minutes", "1 minute"))
-    alerts = counts.where(F.col("cnt") >= min_hits).withColumn("window_start", F.col("window.start"))
-    run(store.spark, into_store(alerts, store, lambda raised: [Change(ALERTS, raised)]), interval=interval)
+    # Neighbouring windows share a row of state, so that a hit touches one or two rows instead of one per window.
+    size, minute = _WINDOWS_PER_STATE_ROW, F.col("minute")
+    first_window = F.col("block") * size
+    counts = [F.count_if((minute - first_window).between(n, n + minutes - 1)) for n in range(size)]
+    alerts = (
+        parse_hits(log)
+        .withColumn("minute", slot_number(F.col("ts"), MINUTE))
+        .withColumn("block", F.explode(F.sequence(F.floor((minute - minutes + 1) / size), F.floor(minute / size))))
+        .groupBy("ip", "block")
+        .agg(F.array(*counts).alias("counts"))
+        .select("ip", "block", F.posexplode("counts").alias("offset", "cnt"))
+        .where(F.col("cnt") >= min_hits)
+        .select("ip", slot_start(first_window + F.col("offset"), MINUTE).alias("window_start"), "cnt")
+    )
+    run(into_store(alerts, store, lambda raised: [Change(ALERTS, raised.df)]), store.spark, interval)
     return store.read(ALERTS)

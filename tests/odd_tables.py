@@ -13,18 +13,25 @@ from tests.helpers import arrow_table, line_rows
 # Lines lie this far apart, so that a file of a few lines spans several of the slices that long files are cut into.
 _LINE_BYTES = 1_500_000
 
-_FILES = ["hot.log"] * 4 + ["a.log", "a.csv", "007.log", "web_1.log", "x y+é%41.log", "no-dot", "two.dots.log", "k=v:1."]
+_FILES = ["hot.log"] * 4 + ["a.log", "a.csv", "007.log", "web_1.log", "x y+é%41.log", "no-dot", "a.b.log", "k=v:1."]
 _IPS = ["10.0.0.1"] * 8 + ["", " 10.0.0.1", "10.0.0.01", "256.0.0.1", "0.0.0.0", "10.0.0.1.", "2001:db8::1", "hôte_1"]
 _ODD_TIMES = [
+    # On and beside the bounds of the standard range, on either clock.
     *["2016-09-27 12:10:26", "2016-09-27 12:10:27", "2016-9-27 16:10:27", "2016-09-27 16:10:28", "2016-9-27 8:5:3"],
-    *["2016-09-27 12:05:00", "2016-09-27 00:10:27", "2016-09-26 24:30:00", "2016-08-58 13:00:00", "2016-9-27 012:30:0"],
-    *["2016-09-31 01:00:00", "2015-02-29 01:00:00", "2016-02-29 01:00:00", "2016-09-27 13:00:60", "0000-00-00 00:00:00"],
+    *["2016-09-27 12:05:00", "2016-09-27 00:10:27", "2016-9-27 012:30:0"],
+    # Numbers out of range.
+    *["2016-09-26 24:30:00", "2016-08-58 13:00:00", "2016-09-31 01:00:00", "2015-02-29 01:00:00"],
+    *["2016-09-27 13:00:60", "0000-00-00 00:00:00", "9999-99-01 00:00:00"],
+    # Other shapes.
     *["2016-09-27 13:00:00.250", " 2016-09-27 13:00:00", "2016-09-27  13:00:00", "2016-09-27 13:00:00 ", "2016-09-27"],
-    *["2016-09-27T13:00:00", "2016-09-27 13:00:00 +0800", "2016-09-27 13:00:00000", "２０１６-09-27 13:00:00", "oops", ""],
-    *["1969-12-31 23:59:59", "1970-01-01 00:00:01", "1500-03-01 00:00:00", "9999-99-01 00:00:00", "16-09-27 13:00:00"],
-    *["2016-03-13 02:30:00", "2016-03-13 03:00:00", "2016-11-06 01:30:00", "2016-09-23 05:00:00", "2016-10-01 00:00:00"],
+    *["2016-09-27T13:00:00", "2016-09-27 13:00:00 +0800", "2016-09-27 13:00:00000", "２０１６-09-27 13:00:00"],
+    *["16-09-27 13:00:00", "oops", ""],
+    # Valid, but far from the others, at a change of calendar or of daylight saving, or just outside the week.
+    *["1969-12-31 23:59:59", "1970-01-01 00:00:01", "1500-03-01 00:00:00", "1582-10-10 00:00:00"],
+    *["2016-02-29 01:00:00", "2016-03-13 02:30:00", "2016-03-13 03:00:00", "2016-11-06 01:30:00"],
+    *["2016-09-23 05:00:00", "2016-10-01 00:00:00"],
 ]
-_ODD_LOG_LINES = [None, "", " ", "a,b", "a,b,", "a,b,,,", "a,b,,x", ",,", "ip,resource,time", "a\tb\t2016-09-27 13:00:00"]
+_ODD_LOG_LINES = [None, "", " ", "a,b", "a,b,", "a,b,,,", "a,b,,x", ",,", "ip,page,time", "a\tb\t2016-09-27 13:00:00"]
 _ODD_COUNTS = ["", "+2", "-7", "007", "-0", " 3", "3 ", "3.0", "+", "٣", "4,extra", "2147483647", "2147483648"]
 _ODD_COUNTS += ["-2147483648", "-2147483649", "9223372036854775808", "-9223372036854775809", "0" * 30 + "5"]
 _WORDS = ["ba"] * 6 + ["Ba", "lo", "mi", "it's", "x_1", "café", "İt", "\N{KELVIN SIGN}9", "林石", "😀", "ｚ", "lo,mi", ""]

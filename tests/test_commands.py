@@ -28,7 +28,8 @@ LOGS = {
     "_hidden": ["10.0.0.1,u,2016-09-27 13:00:00"],
 }
 SAVED = {"a.out-m-00000": ["a,3", "c, 3", "b,+2"], "a.out-m-00001": ["a,4,extra", "f,3000000000"], "007.out": ["b,-1"]}
-RANGE = ["--begin", "2016-9-27 12:10:27", "--end", "2016-9-27 16:10:27"]
+BEGIN, END = "2016-9-27 12:10:27", "2016-9-27 16:10:27"
+RANGE = ["--begin", BEGIN, "--end", END]
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -69,9 +70,18 @@ def test_single_output_is_ordered_marked_and_never_overwritten(run, out, command
     assert written_lines(out) == expected
 
 
-def test_failed_job_is_not_marked_complete(run, out):
-    assert run("word-count-whitespace", {**TEXT, "damaged.gz": b"not gzip"}) == 1
-    assert not (out / "_SUCCESS").exists()
+@pytest.mark.parametrize("command", ["word-count-whitespace", "word-frequency-ranked"])
+def test_failed_count_leaves_nothing_behind(run, out, command):
+    assert run(command, {**TEXT, "damaged.gz": b"not gzip"}) == 1
+    assert not out.exists()
+
+
+def test_index_answers_lookups_and_is_replaced_by_a_rerun(spark, run, out):
+    assert run("inverted-word-index", TEXT) == 0
+    found = look_up(spark, str(out), "red")
+    assert sorted_rows(found) == [("red", "a.txt", 3, [0, 13], 2), ("red", "b.txt", 1, [0], 2)]
+    assert run("inverted-word-index", {"a.txt": ["green"]}) == 0
+    assert sorted_rows(look_up(spark, str(out), "red")) == [("red", "b.txt", 1, [0], 1)]
 
 
 def test_pages_are_written_in_order(run, out, as_if_huge):
@@ -149,7 +159,7 @@ def test_landing_folder_is_counted(run, out, stored):
 
 
 def test_each_range_gets_its_output_and_bad_ones_are_reported(run, out, stored, tmp_path):
-    ranges = [(1, *RANGE[1::2]), (2, "2016-09-28 13:00:00", "2016-09-28 13:00:00"), (3, *RANGE[:0:-2]), (4, "now", None)]
+    ranges = [(1, BEGIN, END), (2, "2016-09-28 13:00:00", "2016-09-28 13:00:00"), (3, END, BEGIN), (4, "now", None)]
     pq.write_table(arrow_table(ranges, SCHEMAS["time_ranges"]), tmp_path / "ranges.parquet")
     assert run("access-counts-per-range", LOGS, "--ranges", str(tmp_path / "ranges.parquet")) == 0
     assert written_per_source(out / "per_range") == {"1": ["10.0.0.1,3", "10.0.0.2,2"], "2": ["10.0.0.9,1"]}

@@ -63,18 +63,23 @@ def test_heavy_addresses(spark, folder):
     assert_heavy_addresses(rows(estimates.approx_heavy_ips(spark, folder)), exact)
 
 
-def test_heavy_address_that_comes_first_survives_a_flood_of_others(spark):
+def test_heavy_address_that_comes_first_survives_a_flood_of_others(spark, many_partitions):
     ips = ["early"] * 2000 + ["light"] * 1599 + [f"once{n}" for n in range(394_401)] + ["late"] * 2000
     hits = frame(spark, [(ip,) for ip in ips], "ip string").coalesce(3)
     assert_heavy_addresses(rows(heavy_ips.heavy_ips(hits)), Counter(ips))
 
 
+def test_no_hits_give_no_heavy_address(spark):
+    assert rows(heavy_ips.heavy_ips(frame(spark, [], "ip string"))) == []
+
+
 def test_load_quantiles(spark, folder):
     loads = defaultdict(list)
-    for day, load in tuples(run_sql(folder, f"SELECT ts::DATE, count(*) FROM {HITS} GROUP BY 1, hour(ts), ip ORDER BY 2")):
+    sql = f"SELECT ts::DATE, count(*) FROM {HITS} GROUP BY 1, hour(ts), ip ORDER BY 1, 2"
+    for day, load in tuples(run_sql(folder, sql)):
         loads[day].append(load)
     found = sorted_rows(estimates.approx_ip_load_quantiles(spark, folder))
-    assert [row[:3] for row in found] == [(day, p, len(loads[day])) for day in sorted(loads) for p in (500, 900, 990, 999)]
+    assert [row[:3] for row in found] == [(day, p, len(loads[day])) for day in loads for p in (500, 900, 990, 999)]
     for day, permille, n, estimate in found:
         places = [place for place, load in enumerate(loads[day], 1) if load == estimate]
         assert min(abs(place - n * permille / 1000) for place in places) <= 0.0005 * n + 1
@@ -108,7 +113,8 @@ def test_indirect_referrers(spark, folder):
 
     found = rows(estimates.approx_indirect_referrers(spark, folder))
     assert sorted(node for node, _, _ in found) == sorted({node for link in links for node in link})
-    assert all(len(referrers[node]) == degree <= estimate and (degree or not estimate) for node, degree, estimate in found)
+    assert all(len(referrers[node]) == degree <= estimate for node, degree, estimate in found)
+    assert all(estimate == 0 for _, degree, estimate in found if degree == 0)
     estimated = {node: estimate for node, degree, estimate in found if degree}
     exact = {node: reach(node) for node in estimated}
     assert share_within(estimated, exact, 0.1, 1) >= 0.95

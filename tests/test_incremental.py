@@ -32,16 +32,15 @@ def test_store_applies_upserts_and_removals(spark, tmp_path):
 
 
 def test_store_folds_its_layers_and_removes_only_its_own(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_LAYERS", 2)
+    monkeypatch.setattr(store_module, "FOLD_AT", 2)
     Store(spark, str(tmp_path)).commit(Change(STOCK, frame(spark, [("old", 0), ("k0", 0)], STOCK.schema)))
-    (from_earlier_run,) = (tmp_path / "stock").iterdir()
     store = Store(spark, str(tmp_path))
     for n in range(1, 7):
         gone = frame(spark, [(f"k{n - 1}", 0)], STOCK.schema)
         store.commit(Change(STOCK, frame(spark, [(f"k{n}", n), ("last", n)], STOCK.schema), removals=gone))
-    assert stored(spark, tmp_path, STOCK) == [("k6", 6), ("last", 6), ("old", 0)]
-    assert from_earlier_run.exists()
-    assert len(list((tmp_path / "stock").iterdir())) == 4
+        assert stored(spark, tmp_path, STOCK) == [(f"k{n}", n), ("last", n), ("old", 0)]
+    # Version 0 is another run's, 4 was only just folded, and 3, 5 and 6 make up the table.
+    assert sorted(int(layer.name.partition("-")[0]) for layer in (tmp_path / "stock").iterdir()) == [0, 3, 4, 5, 6]
 
 
 def test_second_writer_is_refused(spark, tmp_path):

@@ -79,7 +79,9 @@ def test_labels_of_one_class_give_everyone_the_same_score(spark, odd_dir, tmp_pa
 
 def test_forecast_beats_each_address_mean(spark, data_dir):
     hourly = defaultdict(lambda: np.zeros(168))
-    sql = f"SELECT ip, datediff('hour', '2016-09-24', ts) AS h, count(*) FROM {HITS} WHERE h BETWEEN 0 AND 167 GROUP BY ALL"
+    sql = f"""
+        SELECT ip, datediff('hour', '2016-09-24', ts) AS h, count(*)
+        FROM {HITS} WHERE h BETWEEN 0 AND 167 GROUP BY ALL"""
     for ip, hour, count in tuples(run_sql(f"{data_dir}/sf0.1", sql)):
         hourly[ip][hour] = count
     busy = sorted(ip for ip in hourly if hourly[ip][:144].sum() >= 100)

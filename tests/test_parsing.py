@@ -14,7 +14,7 @@ from tests.helpers import frame, rows, sorted_rows
 
 def evaluate(spark, expression, texts):
     """The value of a column function for each text."""
-    return dict(rows(frame(spark, [(text,) for text in texts], "text string").select("text", expression(F.col("text")))))
+    return dict(rows(lines(spark, *texts).select("line", expression(F.col("line")))))
 
 
 def lines(spark, *texts):

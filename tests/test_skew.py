@@ -95,7 +95,7 @@ def word_count_plan(spark, folder):
     [
         (top_ips_plan, "line"),
         (word_count_plan, "line"),
-        (words.bigram_counts, "line"),
+        (words.word_frequency_spectrum, "line"),
         (traffic.top_ips_per_source, "source_file,line"),
         (traffic.top_ips_daily_movement, "line"),
         (traffic.hourly_traffic, "line"),

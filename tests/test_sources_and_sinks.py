@@ -37,9 +37,9 @@ def located_lines(files):
 
 
 def is_hit(line):
-    time = (line.split(",") + ["", ""])[2]
+    written = re.match(r"[^,]*,[^,]*,(\d{4})-(\d\d?)-(\d\d?) (\d\d?):(\d\d?):(\d\d?)(?:,|$)", line)
     try:
-        return bool(re.fullmatch(r"\d{4}(-\d\d?){2} \d\d?(:\d\d?){2}", time) and datetime(*map(int, re.split("[- :]", time))))
+        return bool(written and datetime(*map(int, written.groups())))
     except ValueError:
         return False
 

@@ -1,7 +1,6 @@
 """Streams give the batch answer however their input is cut up, and wherever they are stopped."""
 
 import random
-from collections import Counter
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
