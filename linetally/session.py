@@ -13,16 +13,37 @@ _DEFAULTS = {
     "spark.app.name": "linetally",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Frees the checkpoints of earlier iterations and batches while a long job is still running.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording where each column expression was written costs several calls into the JVM apiece.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job of many small steps overflows the default of 100 and would compile the same code again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session that clears out checkpoints once nothing reads them. The jobs run in any other session too."""
+    """Start a session suited to these jobs. They give the same results in any other session."""
     conf = SparkConf().setAll(list({**_DEFAULTS, **(settings or {})}.items()))
     if master:
         conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    if is_local(spark):
+        # On one machine files are cheap to open, so even a small input is worth dividing among the cores.
+        cores = spark.sparkContext.defaultParallelism
+        local = {"spark.sql.shuffle.partitions": cores, "spark.sql.files.openCostInBytes": 2**18}
+        for name, value in unless_set(spark, local).items():
+            spark.conf.set(name, value)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def unless_set(spark: SparkSession, defaults: Mapping[str, object]) -> dict[str, object]:
+    """Those of the ``defaults`` for which the session has no setting of its own."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
 def hot_key_rows(spark: SparkSession) -> int:

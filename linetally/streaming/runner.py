@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from linetally.session import overridden
+from linetally.session import overridden, unless_set
 from linetally.storage import paths
 from linetally.storage.scratch import Measured, measure
 from linetally.storage.store import Change, Store
@@ -43,13 +43,10 @@ def into_files(rows: DataFrame, path: str, *partition_by: str) -> DataStreamWrit
 
 
 def run(writer: DataStreamWriter, spark: SparkSession, interval: str | None) -> None:
-    """Run a stream until it has caught up or, with an ``interval``, until it is stopped.
-
-    The defaults here apply only where the session sets nothing itself.
-    """
+    """Run a stream until it has caught up or, with an ``interval``, until it is stopped."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-    with overridden(spark, {name: spark.conf.get(name, None) or value for name, value in defaults.items()}):
+    with overridden(spark, unless_set(spark, defaults)):
         query = writer.trigger(**trigger).start()
     try:
         query.awaitTermination()
