@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # Space, tab, line feed, carriage return and form feed. A vertical tab does not separate, which rules out \s.
 _WHITE_SPACE = r"[ \t\n\r\f]"
 
+# The only characters beyond ASCII whose lower case holds an ASCII letter. The space stands for a combining dot.
+_LOWERED_INTO_ASCII = {"\N{KELVIN SIGN}": "k", "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}": "i "}
+
 
 def space_tokens(line: Column) -> Column:
     """The pieces between single spaces. Empty pieces stay unless they end the line; an empty line is one."""
@@ -20,9 +23,12 @@ def whitespace_tokens(line: Column) -> Column:
 
 def normalized_line(line: Column) -> Column:
     """The line in lower case, with a space for each character other than a-z, 0-9 and underscore."""
-    return F.regexp_replace(F.lower(line), r"\W", " ")
+    for capital, lowered in _LOWERED_INTO_ASCII.items():
+        line = F.replace(line, F.lit(capital), F.lit(lowered))
+    # Lowered last, when only ASCII is left: Spark lowers any other text by the rules of the JVM's locale.
+    return F.lower(F.regexp_replace(line, r"[^\w ]", " "))
 
 
 def normalized_words(line: Column) -> Column:
     """The runs of a-z, 0-9 and underscore in the lower-cased line."""
-    return F.regexp_extract_all(F.lower(line), F.lit(r"\w+"), 0)
+    return F.array_remove(F.split(normalized_line(line), " "), "")

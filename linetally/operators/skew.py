@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from linetally.session import hot_key_rows
 from linetally.storage.scratch import Measured, measure
 
-# Bounds what is broadcast. Any further key holds under 1/10,000 of the rows and takes the ordinary route.
-MAX_HOT_KEYS = 10_000
+# Bounds what is broadcast. Any further key holds under 1/100,000 of the rows and takes the ordinary route.
+MAX_HOT_KEYS = 100_000
 MAX_SPLITS = 10_000
 
 SALT = "_salt"

@@ -18,7 +18,7 @@ def tokenize_whitespace(df: DataFrame, col: str = "line") -> DataFrame:
 
 
 def tokenize_normalized(df: DataFrame, col: str = "line") -> DataFrame:
-    """The same rows as ``tokenize_whitespace(normalize_text(df))``, in one pass over the text."""
+    """Replace ``col`` with one ``word`` row for each run of a-z, 0-9 and underscore in its lower case."""
     return df.withColumn("word", F.explode(normalized_words(F.col(col)))).drop(col)
 
 

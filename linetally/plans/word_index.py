@@ -41,7 +41,10 @@ def look_up(spark: SparkSession, output: str, word: str) -> DataFrame:
 
 
 def _postings(lines: DataFrame, *within: str) -> DataFrame:
-    offsets = F.sort_array(F.collect_set("byte_offset")).alias("byte_offsets")
-    keys = ["word", "source_file", *within]
-    grouped = tokenize_normalized(lines).groupBy(fingerprint(*keys), *keys)
-    return grouped.agg(F.count("*").alias("cnt"), offsets).select(*keys, "cnt", "byte_offsets")
+    keys, offsets = ["word", "source_file", *within], F.collect_list("byte_offset")
+    return (
+        tokenize_normalized(lines)
+        .groupBy(fingerprint(*keys), *keys)
+        .agg(F.count("*").alias("cnt"), F.array_distinct(F.sort_array(offsets)).alias("byte_offsets"))
+        .select(*keys, "cnt", "byte_offsets")
+    )

@@ -1,5 +1,6 @@
 """What counts as a token, a time, a hit, a saved count and a pair. The malformed lines are made up for the tests."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -92,6 +93,19 @@ def test_normalizing_then_splitting_gives_the_normalized_words(spark):
     assert rows(words.normalize_text(normalized)) == rows(normalized)
 
 
+@pytest.mark.parametrize("language", ["en", "tr", "lt"])
+def test_every_character_is_normalized_as_unicode_says_in_any_locale(spark, language):
+    everything = "".join(chr(point) for point in range(0x20000) if not 0xD800 <= point <= 0xDFFF)
+    locale = spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag(language))
+    try:
+        (normalized,) = words.normalize_text(lines(spark, everything)).first()
+    finally:
+        locale.setDefault(usual)
+    assert normalized.split(" ") == re.split("[^a-z0-9_]", everything.lower())
+
+
 @pytest.mark.parametrize("short", ["a,b", "a,b,", "", None])
 def test_short_log_line_is_dropped_or_fails_the_job(spark, short):
     log = lines(spark, "10.0.0.1,u,2016-09-27 13:00:00", short)
