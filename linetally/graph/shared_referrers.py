@@ -8,6 +8,7 @@ up afterwards for the pairs found. A referrer that points at a third of the grap
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linetally.functions.hashing import bit_set
 from linetally.operators.counting import count_by_key
 from linetally.operators.skew import lookup_join, spread_join, with_group_totals
 from linetally.storage.scratch import checkpoint, measure
@@ -38,7 +39,7 @@ def co_referenced_values(links: DataFrame, min_shared: int = 3) -> DataFrame:
 
 def _referrer_bits() -> Column:
     """A 64-bit Bloom filter of a group's referrers: one whose bit is clear is certainly not among them."""
-    return F.bit_or(F.expr("shiftleft(1L, pmod(hash(src), 64))"))
+    return bit_set(F.hash("src"))
 
 
 def _heaviest_referrers(weighted: DataFrame, count: int) -> DataFrame:

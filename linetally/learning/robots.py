@@ -8,8 +8,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linetally.functions.clock import HOUR, MINUTE, slot_number
+from linetally.functions.clock import HOUR, slot_number
 from linetally.functions.fields import field
+from linetally.functions.hashing import bit_set
 from linetally.sinks.tables import replace_table
 from linetally.storage import paths
 from linetally.storage.scratch import checkpoint
@@ -20,18 +21,25 @@ SCORES = "scores"
 
 TEST_FOLD = 0
 _NIGHT_ENDS = 6
+_RESOURCE_FIELD, _STATUS_FIELD = 1, 3
 
 
 def traffic_features(hits: DataFrame) -> DataFrame:
-    """``[ip, hits, features]``. Robots repeat themselves, send in bursts or without pause, and run into errors."""
+    """``[ip, hits, features]``. Robots repeat themselves, send in bursts or without pause, and run into errors.
+
+    Each active hour of an address is reduced to a few numbers, with its minutes and resources as bit sets.
+    """
     ts, line, count = F.col("ts"), F.col("line"), F.col("hits")
-    totals = hits.groupBy("ip").agg(
+    hours = hits.groupBy("ip", slot_number(ts, HOUR).alias("hour")).agg(
         F.count("*").alias("hits"),
-        F.count_distinct(F.xxhash64(field(line, 1))).alias("resources"),
-        F.count_distinct(slot_number(ts, MINUTE)).alias("minutes"),
-        F.count_distinct(slot_number(ts, HOUR)).alias("hours"),
-        F.count_if(F.hour(ts) < _NIGHT_ENDS).alias("at_night"),
-        F.count_if(field(line, 3).rlike(r"^[45]\d\d\z")).alias("errors"),
+        F.bit_count(bit_set(F.minute(ts))).alias("minutes"),
+        F.bit_count(bit_set(F.hash(field(line, _RESOURCE_FIELD)))).alias("resources"),
+        F.count_if(field(line, _STATUS_FIELD).rlike(r"^[45]\d\d\z")).alias("errors"),
+    )
+    totals = hours.groupBy("ip").agg(
+        *[F.sum(name).alias(name) for name in ("hits", "minutes", "resources", "errors")],
+        F.count("*").alias("hours"),
+        F.sum(F.when(F.pmod("hour", F.lit(24)) < _NIGHT_ENDS, count).otherwise(0)).alias("at_night"),
     )
     features = F.array(
         F.log(count),

@@ -64,7 +64,7 @@ def replicated(lookup: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFr
 def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``lookup`` of any size with few rows per key.
 
-    ``how`` is inner or one of the left joins. ``rows`` is read twice, so it should be cheap or checkpointed.
+    ``how`` is inner or one of the left joins. ``rows`` is read twice, so it must be repeatable and cheap.
     """
     hot = hot_keys(rows, keys)
     return join_on(salted(rows, hot, keys), replicated(lookup, hot, keys), [*keys, SALT], how).drop(SALT)
@@ -80,7 +80,7 @@ def lookup_join(rows: DataFrame, lookup: Measured, keys: Sequence[str], how: str
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add aggregates of each whole group to its rows. Unlike a window, this never brings a group into one task.
 
-    ``rows`` is read more than once, so it should be cheap or checkpointed.
+    ``rows`` is read more than once, so it must be repeatable and cheap.
     """
     totals = rows.groupBy(*keys).agg(*[value.alias(name) for name, value in aggregates.items()])
     return lookup_join(rows, measure(totals), keys)

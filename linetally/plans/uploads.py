@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linetally.operators.counting import count_by_key, merge_counts
 from linetally.operators.logs import parse_hits
-from linetally.operators.skew import lookup_join, spread_join
+from linetally.operators.skew import lookup_join
 from linetally.storage.scratch import checkpoint, measure
 from linetally.storage.store import Change, Store, Table
 
@@ -26,7 +26,7 @@ def refresh_uploaded_files(uploads: DataFrame, output: str, originals: DataFrame
     if originals is not None and not store.holds(VERSIONS):
         _load_originals(store, originals)
     _apply_uploads(store, uploads)
-    return spread_join(store.read(PER_FILE), store.read(TOTALS).withColumnRenamed("cnt", "ip_total"), ["ip"])
+    return lookup_join(store.read(PER_FILE), measure(store.read(TOTALS)).renamed("ip", "ip_total"), ["ip"])
 
 
 def _load_originals(store: Store, originals: DataFrame) -> None:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linetally.functions.hashing import fingerprint
 from linetally.operators.lists import collect_in_order
-from linetally.operators.rows import fingerprint
 from linetally.operators.skew import split_hot, with_group_totals
 from linetally.operators.words import tokenize_normalized
 from linetally.sinks.tables import replace_table

@@ -1,6 +1,8 @@
 """Every job as a function of ``(spark, sf_dir)``, run with its standard settings on a folder of Parquet tables.
 
 A query does all that its job does. Whatever the job publishes goes to a fresh folder under ``spark.checkpoint.dir``,
-and the query returns the result as a DataFrame. Where SQL can state that result, a constant named after the query
-with the suffix ``_SQL`` does so in DuckDB's dialect, and the tests hold the two against each other.
+and the query returns the result as a DataFrame. To run a job on other files, use its command in ``linetally.cli``.
+
+Where SQL can state a result, a constant named after the query with the suffix ``_SQL`` does so in DuckDB's dialect,
+and the tests hold the two against each other.
 """

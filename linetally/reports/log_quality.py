@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linetally.functions.clock import strict_time
+from linetally.functions.hashing import fingerprint
 from linetally.operators.counting import count_by_key
 from linetally.operators.logs import classify_lines, parse_access_log, parse_event_time, parse_hits
-from linetally.operators.rows import fingerprint
 
 # The years in which the legacy clock's calendar is the Gregorian one and a year has four digits.
 _COMPARABLE_YEARS = (1583, 9999)

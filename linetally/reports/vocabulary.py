@@ -5,9 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linetally.functions.hashing import fingerprint
 from linetally.operators.counting import count_by_key, count_by_source_key
 from linetally.operators.ranking import count_histogram
-from linetally.operators.rows import fingerprint
 from linetally.operators.skew import lookup_join, with_group_totals
 from linetally.operators.words import nearby_words, tokenize_normalized, tokenize_space, tokenize_whitespace
 from linetally.storage.scratch import checkpoint, measure

@@ -31,9 +31,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if is_local(spark):
         # On one machine files are cheap to open, so even a small input is worth dividing among the cores.
         cores = spark.sparkContext.defaultParallelism
-        local = {"spark.sql.shuffle.partitions": cores, "spark.sql.files.openCostInBytes": 2**18}
-        for name, value in unless_set(spark, local).items():
-            spark.conf.set(name, value)
+        set_defaults(spark, {"spark.sql.shuffle.partitions": cores, "spark.sql.files.openCostInBytes": 2**18})
     return spark
 
 
@@ -56,6 +54,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
 
 
+def set_defaults(spark: SparkSession, defaults: Mapping[str, object]) -> None:
+    for name, value in unless_set(spark, defaults).items():
+        spark.conf.set(name, str(value))
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply session settings for the length of a block."""

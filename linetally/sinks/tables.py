@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linetally.sinks.text import replacing
+from linetally.sinks.text import REPLACING
 from linetally.storage import paths
 
 
@@ -15,7 +15,7 @@ def write_table(df: DataFrame, output: str) -> None:
 
 def replace_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a table in place of the earlier one, and return it as stored."""
-    replacing(df.write).partitionBy(*partition_by).parquet(path)
+    df.write.partitionBy(*partition_by).save(path, "parquet", **REPLACING)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 

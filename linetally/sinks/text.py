@@ -1,44 +1,51 @@
 """Delimited text without a header or quoting. Read in name order, the part files keep the order of the rows."""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linetally.session import overridden
 from linetally.storage import paths
 
-SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+# Has Spark replace a whole output, also the partitions that get no rows this time.
+REPLACING = {"mode": "overwrite", "partitionOverwriteMode": "static", _SUCCESS_MARKER: False}
+_CREATING = {"mode": "errorifexists", _SUCCESS_MARKER: True}
+
+# With many small sources the cost lies in creating files, so even a few kilobytes are worth a task of their own.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t") -> None:
     """Write one line per row into a new folder, which gets a ``_SUCCESS`` file once it is complete."""
     paths.require_absent(df.sparkSession, path)
-    _line_writer(df, sep).option(SUCCESS_MARKER, True).text(path)
+    _as_lines(df, sep).write.save(path, "text", **_CREATING)
 
 
 def write_per_source(df: DataFrame, path: str, by: str = "source", sep: str = ",") -> None:
     """Write a new folder with one output ``<by>=<value>`` per source that has rows, sorted by the other columns."""
     paths.require_absent(df.sparkSession, path)
-    _per_source_writer(df, by, sep).option(SUCCESS_MARKER, True).text(path)
+    _save_per_source(df, path, by, sep, _CREATING)
 
 
 def replace_output(
     df: DataFrame, path: str, sep: str = ",", by: str | None = None, success_marker: bool = False
 ) -> None:
     """Write like the two above, but in place of all that an earlier run, finished or not, left at ``path``."""
-    writer = _per_source_writer(df, by, sep) if by else _line_writer(df, sep)
-    replacing(writer, success_marker).text(path)
-
-
-def replacing(writer: DataFrameWriter, success_marker: bool = False) -> DataFrameWriter:
-    """Have Spark replace the whole output, also the partitions that get no rows this time."""
-    return writer.mode("overwrite").option("partitionOverwriteMode", "static").option(SUCCESS_MARKER, success_marker)
+    options = {**REPLACING, _SUCCESS_MARKER: success_marker}
+    if by:
+        _save_per_source(df, path, by, sep, options)
+    else:
+        _as_lines(df, sep).write.save(path, "text", **options)
 
 
-def _line_writer(df: DataFrame, sep: str, *keep: str) -> DataFrameWriter:
+def _as_lines(df: DataFrame, sep: str, *keep: str) -> DataFrame:
     fields = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in df.columns if name not in keep]
-    return df.select(*keep, F.concat_ws(sep, *fields).alias("line")).write
+    return df.select(*keep, F.concat_ws(sep, *fields).alias("line"))
 
 
-def _per_source_writer(df: DataFrame, by: str, sep: str) -> DataFrameWriter:
-    """A range sort lets many tasks share a large source, while small sources still get one file each."""
+def _save_per_source(df: DataFrame, path: str, by: str, sep: str, options: dict) -> None:
+    """A range sort lets many tasks share a large source, while nearly all small ones still get a single file."""
     ordered = df.orderBy(by, *[name for name in df.columns if name != by])
-    return _line_writer(ordered, sep, by).partitionBy(by)
+    with overridden(df.sparkSession, _SMALL_TASKS):
+        _as_lines(ordered, sep, by).write.save(path, "text", partitionBy=by, **options)

@@ -13,7 +13,8 @@ from linetally.functions.fields import file_stem, is_hidden_file
 from linetally.operators.pairs import parse_pairs
 from linetally.operators.rows import OnMalformed
 from linetally.operators.saved_counts import parse_counts
-from linetally.storage.paths import list_names
+from linetally.session import set_defaults
+from linetally.storage.paths import join, last_match
 
 Paths = str | Sequence[str]
 
@@ -87,7 +88,7 @@ def read_counts(spark: SparkSession, paths: Paths, sep: str = ",", on_malformed:
 def read_per_source_counts(spark: SparkSession, folder: str, by: str = "source") -> DataFrame:
     """``[by, key, cnt]`` from a folder made by ``write_per_source``. A source named ``007`` stays ``007``."""
     schema = f"line string, {by} string"
-    has_sources = any(name.startswith(f"{by}=") for name in list_names(spark, folder))
+    has_sources = last_match(spark, join(folder, f"{by}=*")) is not None
     lines = spark.read.schema(schema).text(folder) if has_sources else spark.createDataFrame([], schema)
     return parse_counts(lines).select(by, "key", "cnt")
 
@@ -126,6 +127,9 @@ def _sum_earlier(lines: DataFrame, sizes: list[str], within: list[str], order: l
 
     The running sum covers one input split, however large the file; the earlier splits contribute their totals.
     """
+    # Both scans must cut the files alike. Left unset, this follows the number of executors, which can change between.
+    spark = lines.sparkSession
+    set_defaults(spark, {"spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism})
     earlier_splits = Window.partitionBy(*within).orderBy(*_SPLIT)
     in_split = Window.partitionBy(*_SPLIT).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     bases = (

@@ -34,12 +34,11 @@ def require_apart(spark: SparkSession, source: str, output: str) -> None:
         raise ValueError(f"input {source} and output {output} overlap")
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside ``folder``; none if it does not exist."""
-    file_system, location = resolve(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last path, in name order, that matches a glob pattern."""
+    file_system, location = resolve(spark, pattern)
+    matches = file_system.globStatus(location)
+    return matches[-1].getPath().toString() if matches else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -17,8 +17,8 @@ from pyspark.sql.types import StructType
 
 from linetally.storage import paths
 
-# So many layers of equal age span are folded into one. After n updates a table has O(log n) layers, and each row has
-# been rewritten O(log n) times.
+# So many layers of equally many updates are folded into one. After n updates a table has O(log n) layers, and each
+# row has been rewritten O(log n) times.
 FOLD_AT = 8
 
 
@@ -62,8 +62,8 @@ class Store:
         self._manifests = paths.join(folder, "manifests")
         self._written: set[_Layer] = set()
         self._retired: dict[str, list[_Layer]] = {}
-        names = [name for name in paths.list_names(spark, self._manifests) if name.endswith(".json")]
-        latest = json.loads(paths.read_text(spark, paths.join(self._manifests, names[-1]))) if names else {}
+        manifest = paths.last_match(spark, paths.join(self._manifests, "*.json"))
+        latest = json.loads(paths.read_text(spark, manifest)) if manifest else {}
         self.version: int = latest.get("version", -1)
         self._layers = {name: [_Layer(*layer) for layer in layers] for name, layers in latest.get("tables", {}).items()}
 

@@ -7,10 +7,10 @@ from linetally.operators.counting import count_by_key
 from linetally.operators.logs import hits_between
 from linetally.operators.ranking import top_count_levels
 from linetally.operators.saved_counts import parse_counts
-from linetally.operators.skew import lookup_join, spread_join
+from linetally.operators.skew import lookup_join
 from linetally.operators.words import tokenize_whitespace
 from linetally.reports.traffic import daily_counts
-from linetally.storage.scratch import Measured, checkpoint
+from linetally.storage.scratch import Measured, checkpoint, measure
 from linetally.storage.store import Change, Store, Table
 from linetally.streaming.feed import feed_hits
 from linetally.streaming.runner import into_store, run
@@ -45,7 +45,7 @@ def live_access_counts(log: DataFrame, output: str, begin: str, end: str, interv
         return [Change(PER_FILE, changed.df.where(~is_total)), Change(TOTALS, changed.df.where(is_total))]
 
     run(into_store(count_by_key(hits, "source_file", "ip"), store, changes), store.spark, interval)
-    return spread_join(store.read(PER_FILE), store.read(TOTALS).withColumnRenamed("cnt", "ip_total"), ["ip"])
+    return lookup_join(store.read(PER_FILE), measure(store.read(TOTALS)).renamed("ip", "ip_total"), ["ip"])
 
 
 def live_top_ips(feed: DataFrame, output: str, levels: int = 10, interval: str | None = None) -> DataFrame:

@@ -11,9 +11,15 @@ AS_IF_HUGE = {HOT_KEY_ROWS: 5, BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinT
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving, which shows up any time handling that depends on the session.
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/New_York"}
-    session = build_session("local[*]", {**settings, "spark.driver.memory": "4g"})
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        # A zone with daylight saving, which shows up any time handling that depends on the session.
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.driver.memory": "4g",
+        # The jobs here are too short for the optimizing compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
