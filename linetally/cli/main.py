@@ -17,6 +17,17 @@ from linetally.cli.inputs import TAKE_SEPARATOR, Input, Reader
 from linetally.session import build_session
 from linetally.storage import paths
 
+_OPTION_HELP = {
+    "begin": "the first time to count, as yyyy-MM-dd HH:mm:ss",
+    "end": "the last time to count",
+    "start": "the first hour, such as 2016-09-24T00:00",
+    "lenient": "read lines and bounds on the legacy clock",
+    "levels": "how many of the highest distinct counts to keep",
+    "on_malformed": "whether a malformed line is skipped or stops the job",
+    "interval": "keep running, with a batch this often, such as '1 minute'; without it, stop once caught up",
+    "trained": "the output folder of an earlier training run",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 0 for success, 1 for a failed job and 2 for a wrong command line."""
@@ -33,7 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="linetally", description="Count words, hits and links in text, on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():
-        description = inspect.getdoc(command.job).replace("``", "")
+        description = inspect.getdoc(command.job).replace("``", "`")
         presets = "".join(f" [{option}={value}]" for option, value in command.preset.items())
         summary = description.splitlines()[0] + presets
         _add_arguments(commands.add_parser(name, help=summary, description=description + presets), command)
@@ -68,8 +79,9 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Command) -> None:
         elif name in readers:
             parser.add_argument(name, nargs="+", metavar="INPUT", help=readers[name].__doc__)
         elif name not in {"spark", "output", *command.preset}:
-            default = {"required": True} if required else {"default": parameter.default, "help": "default: %(default)s"}
-            parser.add_argument(flag, **default, **_value_format(parameter.annotation))
+            default = None if required else parameter.default
+            text = _OPTION_HELP.get(name, "") + (f" (default: {default})" if default else "")
+            parser.add_argument(flag, required=required, default=default, help=text, **_format(parameter.annotation))
     parser.add_argument("output", metavar="OUTPUT", help="the folder to write to")
     if readers:
         parser.add_argument("--tables", action="store_true", help="the inputs are Parquet tables instead of text")
@@ -77,15 +89,15 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Command) -> None:
         parser.add_argument("--sep", default=",", help="what stands between key and value; default: a comma")
 
 
-def _value_format(annotation: Any) -> dict[str, Any]:
+def _format(annotation: Any) -> dict[str, Any]:
     """How argparse should read an option of the given type."""
     origin, members = get_origin(annotation), get_args(annotation)
     if origin is Literal:
         return {"choices": members}
     if origin is Sequence:
-        return {"nargs": "+", **_value_format(members[0])}
+        return {"nargs": "+", **_format(members[0])}
     if origin is UnionType:
-        return _value_format(members[0])
+        return _format(members[0])
     if annotation is bool:
         return {"action": "store_true"}
     return {"type": datetime.fromisoformat if annotation is datetime else annotation}

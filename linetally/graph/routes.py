@@ -8,11 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from linetally.operators.skew import SALT, hot_keys, replicated, salted
-from linetally.session import overridden
+from linetally.session import hot_key_rows, overridden
 from linetally.storage.scratch import Measured, measure
 
-_SMALLEST_PARTITION_BYTES = 2**20
-_LARGEST_PARTITION_BYTES = 2**27
+_PARTITION_BYTES = 2**27
 
 
 @dataclass(frozen=True)
@@ -36,7 +35,7 @@ class Routes:
 
     def hashed_if_small(self, rows: DataFrame, size: int) -> DataFrame:
         """Spare a join its sorts if each task's part of these ``size`` bytes fits in memory."""
-        return rows.hint("shuffle_hash" if size <= self.partitions * _LARGEST_PARTITION_BYTES else "merge")
+        return rows.hint("shuffle_hash" if size <= self.partitions * _PARTITION_BYTES else "merge")
 
 
 @contextmanager
@@ -48,10 +47,11 @@ def routes_along(edges: DataFrame) -> Iterator[Routes]:
     The cache stands on a checkpoint too, from which Spark rebuilds what a lost executor held.
     """
     spark, saved = edges.sparkSession, measure(edges)
-    hubs = measure(hot_keys(saved.df, ["src"]))
+    worth_having = min(spark.sparkContext.defaultParallelism, 4 * saved.rows // hot_key_rows(spark) + 1)
+    partitions = max(worth_having, math.ceil(saved.bytes / _PARTITION_BYTES))
+    # Salting costs a shuffle per iteration, so it is kept for nodes that would fill half a partition by themselves.
+    hubs = measure(hot_keys(saved.df, ["src"], limit=max(hot_key_rows(spark), saved.rows // partitions // 2)))
     placed, keys = (salted(saved.df, hubs.df, ["src"]), ["src", SALT]) if hubs.rows else (saved.df, ["src"])
-    worth_having = min(spark.sparkContext.defaultParallelism, saved.bytes // _SMALLEST_PARTITION_BYTES + 1)
-    partitions = max(worth_having, math.ceil(saved.bytes / _LARGEST_PARTITION_BYTES))
     with overridden(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": partitions}):
         cached = placed.repartition(*keys).persist()
         try:

@@ -55,12 +55,13 @@ def discover_themes(
 def _telling_words(counts: DataFrame, max_terms: int) -> DataFrame:
     """``[word, term, idf]``: the model's vocabulary, numbered from 0."""
     file_count = counts.select("source_file").distinct().count()
+    most_files = max(1, int(_MAX_FILE_SHARE * file_count))
     widest_first = [F.desc("files"), "word"]
     return (
         counts.where(F.col("word").isNotNull())
         .groupBy("word")
         .agg(F.count("*").alias("files"))
-        .where(F.col("files").between(_MIN_FILES, _MAX_FILE_SHARE * file_count))
+        .where(F.col("files").between(min(_MIN_FILES, most_files), most_files))
         .orderBy(*widest_first)
         .limit(max_terms)
         .select(

@@ -24,13 +24,13 @@ SALT = "_salt"
 _ROWS_TO_SEE = 1000
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], copies: bool = False) -> DataFrame:
-    """The ``keys`` with too many rows for one task, each with its number of ``_splits``.
+def hot_keys(rows: DataFrame, keys: Sequence[str], copies: bool = False, limit: int | None = None) -> DataFrame:
+    """The ``keys`` with more rows than the ``limit`` for one task, each with its number of ``_splits``.
 
     Choosing a route needs only rough sizes, so a repeatable fraction of the rows is counted, unless the rows may be
     exact ``copies``, which such a fraction would see all or none of.
     """
-    limit = hot_key_rows(rows.sparkSession)
+    limit = limit or hot_key_rows(rows.sparkSession)
     one_in = 1 if copies else max(1, limit // _ROWS_TO_SEE)
     counted = rows if one_in == 1 else rows.where(F.pmod(F.hash(*rows.columns), F.lit(one_in)) == 0)
     return (

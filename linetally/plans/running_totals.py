@@ -17,8 +17,10 @@ APPLIED_FILES = Table("applied_files", "source_file string", key=("source_file",
 def upsert_ip_totals(log: DataFrame, output: str, saved: DataFrame | None = None) -> DataFrame:
     """Add the hits of log files not applied before to the stored totals, which begin as the saved counts.
 
-    Files are known by name. Their names are committed together with the totals, so neither a rerun nor a stop can
-    count one twice. Returns ``[ip, old_cnt, added_cnt, cnt, action]`` for every address.
+    Files are known by name; for files that change, see ``refresh_uploaded_files``. The names are committed together
+    with the totals, so neither a rerun nor a stop can count a file twice.
+
+    Returns ``[ip, old_cnt, added_cnt, cnt, action]`` for every address.
     """
     store = Store(log.sparkSession, output)
     if saved is not None and not store.holds(TOTALS):

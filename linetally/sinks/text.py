@@ -32,6 +32,7 @@ def replace_output(
     df: DataFrame, path: str, sep: str = ",", by: str | None = None, success_marker: bool = False
 ) -> None:
     """Write like the two above, but in place of all that an earlier run, finished or not, left at ``path``."""
+    paths.require_replaceable(df.sparkSession, path)
     options = {**REPLACING, _SUCCESS_MARKER: success_marker}
     if by:
         _save_per_source(df, path, by, sep, options)

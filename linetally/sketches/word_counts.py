@@ -42,7 +42,10 @@ def estimate_words(words: DataFrame, summary: DataFrame) -> DataFrame:
 
 
 def publish_word_summary(lines: DataFrame, output: str) -> DataFrame:
-    """Store a fixed-size summary of a corpus's word counts in ``summary``, and give its answer for every word."""
+    """Store a fixed-size summary of a corpus's word counts in ``summary``, and give its answer for every word.
+
+    Equal words are added up first, so that each is hashed once rather than at every occurrence.
+    """
     counts = checkpoint(count_by_key(tokenize_normalized(lines), "word"))
     return estimate_words(counts.select("word"), replace_table(summarize_words(counts), paths.join(output, SUMMARY)))
 

@@ -21,11 +21,13 @@ def unpack_lines(files: DataFrame) -> DataFrame:
         file_stem(name).alias("source"),
         F.make_valid_utf8(_unpacked_content().cast("string")).alias("text"),
     )
+    # What follows the last line ending is a line only if it is not empty.
     return (
         texts.withColumn("pieces", F.split(with_lf_endings, "\n"))
-        .select("*", F.posexplode_outer("pieces").alias("index", "line"))
+        .withColumn("piece_cnt", F.size("pieces"))
+        .select("source_file", "source", "piece_cnt", F.posexplode_outer("pieces").alias("index", "line"))
         .withColumn("line_no", (F.col("index") + 1).cast("bigint"))
-        .where((F.col("line_no") < F.size("pieces")) | (F.col("line") != ""))
+        .where((F.col("line_no") < F.col("piece_cnt")) | (F.col("line") != ""))
         .select("source_file", "source", "line_no", "line")
     )
 

@@ -39,20 +39,22 @@ def read_located_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     Offsets count the bytes of the unpacked text after any byte-order mark. Finding the places takes a second scan
     and a shuffle, so jobs that do not report them use ``read_lines_with_source``.
     """
-    record, texts = F.col("record"), F.col("texts")
-    ends_in_cr_lf = (F.col("_position") == F.size(texts) - 1) & record.endswith("\r")
+    # Spark's reader does not say which ending it removed, so it splits at LF alone and CR is handled here.
+    record = F.col("record")
+    ending_bytes = F.when(F.col("_position") == F.col("before_cr_lf"), 2).otherwise(1)
     lines = (
         _scan(spark, paths, lineSep="\n")
         .withColumns({"_record_id": F.monotonically_increasing_id(), "record": _raw_text(F.col("value"))})
         .withColumn("texts", F.split(F.regexp_replace(record, r"\r\z", ""), "\r"))
-        .select("*", F.posexplode(texts).alias("_position", "text"))
+        .withColumn("before_cr_lf", F.when(record.endswith("\r"), F.size("texts") - 1))
+        .select("*", F.posexplode_outer("texts").alias("_position", "text"))
         .select(
             *_SPLIT,
             "_record_id",
             "_position",
             "source_file",
             F.lit(1).alias("line_no"),
-            (F.length("text") + 1 + ends_in_cr_lf.cast("int")).alias("byte_offset"),
+            (F.length("text") + ending_bytes).alias("byte_offset"),
             F.make_valid_utf8(F.encode("text", _RAW_BYTES).cast("string")).alias("line"),
         )
     )
@@ -137,6 +139,6 @@ def _sum_earlier(lines: DataFrame, sizes: list[str], within: list[str], order: l
         .agg(*[F.sum(size).alias(size) for size in sizes])
         .select(*_SPLIT, *[(F.sum(size).over(earlier_splits) - F.col(size)).alias(f"_base_{size}") for size in sizes])
     )
-    return lines.join(bases, _SPLIT).withColumns(
+    return lines.join(bases, _SPLIT, "left").withColumns(
         {size: F.col(f"_base_{size}") + F.sum(size).over(in_split) - F.col(size) for size in sizes}
     )

@@ -4,6 +4,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_JOB_OUTPUT = "{part-*,*=*,_SUCCESS,_temporary,.*.crc}"
+
 
 def join(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
@@ -27,6 +29,16 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"output already exists: {path}")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to have Spark replace anything but a folder that holds only what a Spark job writes."""
+    file_system, location = resolve(spark, path)
+    if not file_system.exists(location):
+        return
+    job_output = file_system.globStatus(resolve(spark, join(path, _JOB_OUTPUT))[1])
+    if len(job_output) < len(file_system.listStatus(location)):
+        raise FileExistsError(f"will not replace {path}: it holds something other than a job's output")
+
+
 def require_apart(spark: SparkSession, source: str, output: str) -> None:
     """Refuse an output that would replace its own input, or be read as input by the next run."""
     first, second = (resolve(spark, path)[1].toString().rstrip("/") + "/" for path in (source, output))

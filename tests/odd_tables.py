@@ -141,6 +141,7 @@ def _text_lines(draw: random.Random) -> list[tuple]:
 def _pair_lines(draw: random.Random) -> list[tuple]:
     dense = [f"r{draw.randrange(25)},r{draw.randrange(25)}" for _ in range(130)]
     hubs = [f"r{n},hub" for n in range(40)] + [f"fan{n % 4},r{draw.randrange(45)}" for n in range(120)]
+    hubs += [f"fan0,r{n}" for n in range(60)]
     chain = [f"c{n + 1},c{n}" for n in range(9)] + ["c0,r3", "hub,r0"]
     apart = ["p,q", "q,p", "x,y", "y,z", "z,x"]
     return _spread(draw, dense + hubs + chain + apart + ["r1,hub"] * 100 + _ODD_PAIRS)

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from linetally.graph.routes import routes_along
 from linetally.operators import lists, ordering, ranking, skew
 from linetally.plans import access_counts, word_counts
 from linetally.queries import log_lines, traffic, words
@@ -67,6 +68,15 @@ class TestHotKeys:
         expected = [("hot", number, len(page), ",".join(page)) for number, page in enumerate(pages, 1)]
         assert sorted_rows(lists.group_pages(data, "key", "item", 70)) == [("cold", 1, 1, "x"), *expected]
 
+    def test_a_hub_sends_along_all_its_edges_from_several_tasks(self, spark):
+        links = [(src, dst) for src, dst in SKEWED if src]
+        edges = frame(spark, links, "src string, dst string")
+        with routes_along(edges) as routes:
+            delivered = routes.send(edges.select(F.col("src").alias("node")).distinct(), size=0)
+            assert sorted_rows(delivered) == sorted(links)
+            assert largest_partition_share(delivered) < 0.3
+        assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
     def test_rows_are_numbered_without_gaps_across_partitions(self, spark):
         numbered = ordering.number_rows(frame(spark, SKEWED, KEYED).drop("key"), "place", F.desc("item"))
         items = sorted((item for _, item in SKEWED), reverse=True)
@@ -82,6 +92,14 @@ def test_a_lookup_is_broadcast_only_up_to_its_measured_size(spark):
             assert strategy in final_plan(skew.lookup_join(left, lookup, ["key"]))
 
 
+def test_an_iteration_without_hubs_shuffles_only_its_messages(spark, as_if_huge):
+    ring = frame(spark, [(n, (n + 1) % 100) for n in range(100)], "src bigint, dst bigint")
+    with routes_along(ring) as routes:
+        state = measure(ring.groupBy(F.col("dst").alias("node")).agg(F.count("*").alias("weight")))
+        plan = final_plan(routes.send(state.df, state.bytes).groupBy("node").sum("weight"))
+    assert plan.count("ENSURE_REQUIREMENTS") == 1
+
+
 def top_ips_plan(spark, folder):
     return access_counts.top_ips(read_table(spark, folder, "access_log"), *access_counts.STANDARD_RANGE)
 

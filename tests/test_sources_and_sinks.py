@@ -11,6 +11,7 @@ from linetally.queries.access_counts import access_counts_from_files
 from linetally.queries.log_lines import read_lines_with_source
 from linetally.session import overridden
 from linetally.sinks.sequence_files import write_sequence_file
+from linetally.sinks.tables import replace_table
 from linetally.sinks.text import replace_output, write_delimited, write_per_source
 from linetally.sources import text
 from linetally.sources.raw_files import unpack_lines
@@ -130,6 +131,15 @@ def test_replacing_leaves_nothing_stale_and_no_marker(spark, tmp_path):
     assert rows(text.read_per_source_counts(spark, str(output))) == []
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_only_earlier_output_is_ever_replaced(spark, tmp_path, target):
+    write_files(tmp_path, {"part-0": ["a,1"], "notes.txt": ["keep me"]})
+    for replace in (replace_output, replace_table):
+        with pytest.raises(FileExistsError, match="will not replace"):
+            replace(frame(spark, [("b", 2)], COUNTS), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me\n"
+
+
 @pytest.mark.parametrize("records", [[("", 2**31 - 1), ("a", 1), ("a", 1), ("é😀", -(2**31))], []])
 def test_sequence_files_give_back_what_was_written(spark, tmp_path, records):
     output = tmp_path / "out"

@@ -1,6 +1,8 @@
 """Streams give the batch answer however their input is cut up, and wherever they are stopped."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -161,6 +163,20 @@ def test_alert_is_stored_when_reached_and_updated_afterwards(spark, tmp_path):
     assert alerts_after("3.log", 4) == [(59, 7), (0, 7)]
 
 
+def test_running_stream_can_be_read_and_stopped_from_outside(spark, tmp_path):
+    folder, output = write_files(tmp_path / "in", {"a.txt": ["red blue red"]}), str(tmp_path / "out")
+    with ThreadPoolExecutor() as background:
+        running = background.submit(counts.live_word_counts, stream_lines(spark, folder), output, "1 second")
+        while Store(spark, output).version < 0 and not running.done():
+            time.sleep(0.2)
+        (query,) = spark.streams.active
+        try:
+            meanwhile = sorted_rows(Store(spark, output).read(counts.WORD_COUNTS))
+        finally:
+            query.stop()
+    assert meanwhile == sorted_rows(running.result()) == [("blue", 1), ("red", 2)]
+
+
 def test_store_without_its_checkpoint_is_refused(spark, tmp_path):
     landing = Landing(spark, tmp_path, "text_lines")
     store = Store(spark, landing.output)
