@@ -11,8 +11,9 @@ DAY = 24 * HOUR
 
 _EPOCH = datetime(1970, 1, 1)
 
-# The shapes of "yyyy-MM-dd HH:mm:ss" that each clock accepts.
-_STRICT_SHAPE = r"^(?!0000)\d{4}-\d\d?-\d\d? \d\d?:\d\d?:\d\d?\z"
+# The forms of "yyyy-MM-dd HH:mm:ss" that each clock accepts. The strict one also checks each number's range, since a
+# cast that fails costs a JVM exception; only days that their month lacks are left for the cast to refuse.
+_STRICT_SHAPE = r"^(?!0000)\d{4}-(?:0?[1-9]|1[0-2])-(?:[12]\d|0?[1-9]|3[01]) (?:1\d|2[0-3]|0?\d):[0-5]?\d:[0-5]?\d\z"
 _LENIENT_SHAPE = r"^[ \t]*(\d{1,4})-(\d{1,4})-(\d{1,4}) +(\d{1,4}):(\d{1,4}):(\d{1,4})(?!\d)"
 
 

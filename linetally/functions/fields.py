@@ -29,6 +29,11 @@ def is_integer(text: Column) -> Column:
     return text.rlike(r"^[+-]?\d+\z")
 
 
+def to_count(text: Column) -> Column:
+    """The integer that the text spells out, or null if it is none or does not fit 64 bits."""
+    return F.when(text.rlike(r"^[+-]?0*\d{1,19}\z"), text.try_cast("bigint"))
+
+
 def file_stem(name: Column) -> Column:
     """A file name without its last dot and what follows."""
     return F.regexp_replace(name, r"\.[^.]*\z", "")

@@ -41,17 +41,27 @@ def suggest_links(links: DataFrame, per_key: int = 10, iterations: int = 5) -> D
     )
     candidates = _group_favourites(graph.links, members, per_key).unionByName(_returns(graph.links, members))
     best_first = Window.partitionBy("key").orderBy(F.desc("score"), "value")
-    exists, reason = F.bool_or(F.col("score").isNull()), F.lit(_REASONS)[F.col("reason")]
     suggestions = (
+        _new_links(candidates, graph.links)
+        .select("key", F.row_number().over(best_first).alias("place"), "value", "score", "reason")
+        .where(F.col("place") <= per_key)
+    )
+    return graph.named(checkpoint(suggestions), "value", "key").withColumn("reason", F.lit(_REASONS)[F.col("reason")])
+
+
+def _new_links(candidates: DataFrame, links: DataFrame) -> DataFrame:
+    """Each candidate once, at its best score. Existing links join the grouping without a score and rule it out."""
+    return (
         candidates.where(F.col("src") != F.col("dst"))
-        .unionByName(graph.links, allowMissingColumns=True)
+        .unionByName(links, allowMissingColumns=True)
         .groupBy(F.col("src").alias("key"), F.col("dst").alias("value"))
-        .agg(F.max("score").alias("score"), F.max_by("reason", "score").alias("reason"), exists.alias("exists"))
-        .where(~F.col("exists"))
-        .select("key", F.row_number().over(best_first).alias("place"), "value", "score", reason.alias("reason"))
-        .where(F.col("place") <= per_key)
+        .agg(
+            F.max("score").alias("score"),
+            F.max_by("reason", "score").alias("reason"),
+            F.bool_and(F.col("score").isNotNull()).alias("is_new"),
+        )
+        .where("is_new")
     )
-    return graph.named(checkpoint(suggestions), "value", "key")
 
 
 def _group_favourites(links: DataFrame, members: Measured, per_key: int) -> DataFrame:

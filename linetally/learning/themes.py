@@ -41,7 +41,7 @@ def discover_themes(
     telling word.
     """
     counts = checkpoint(count_words_per_file(lines))
-    terms = measure(_telling_words(counts, max_terms))
+    terms = measure(_telling_words(counts, lines.select("source_file").distinct().count(), max_terms))
     files = checkpoint(_unit_vectors(counts, terms.df))
     model = _fit(files, np.random.default_rng(seed).random((themes, terms.rows)), iterations)
 
@@ -52,9 +52,8 @@ def discover_themes(
     return mixes.join(F.broadcast(labels), "theme", "left").select("source_file", "theme", "share", "theme_words")
 
 
-def _telling_words(counts: DataFrame, max_terms: int) -> DataFrame:
+def _telling_words(counts: DataFrame, file_count: int, max_terms: int) -> DataFrame:
     """``[word, term, idf]``: the model's vocabulary, numbered from 0."""
-    file_count = counts.select("source_file").distinct().count()
     most_files = max(1, int(_MAX_FILE_SHARE * file_count))
     widest_first = [F.desc("files"), "word"]
     return (

@@ -26,7 +26,7 @@ def train_topic_classifier(lines: DataFrame, labels: DataFrame, output: str) ->
     ``labels`` are ``[source_file, topic]``. Returns ``[source_file, topic, score, trained]``.
     """
     counts = checkpoint(count_words_per_file(lines))
-    files = counts.select("source_file").distinct()
+    files = lines.select("source_file").distinct()
     training = measure(labels.where(F.col("topic").isNotNull()).join(files, "source_file", "left_semi"))
     taught = lookup_join(counts.where(F.col("word").isNotNull()), training, ["source_file"])
     words = replace_table(taught.groupBy("word", "topic").agg(F.sum("cnt").alias("uses")), paths.join(output, WORDS))

@@ -45,10 +45,12 @@ def collect_in_order(position: str, piece: Column) -> Column:
 
 
 def _sliced_pages(items: DataFrame, key: str, size: int) -> DataFrame:
-    starts = F.sequence(F.lit(1), F.size("_all"), F.lit(size))
-    pages = F.transform(starts, lambda start: F.slice("_all", start, size))
-    lists = items.groupBy(key).agg(_sorted_items().alias("_all"))
-    return lists.select(key, F.posexplode(pages).alias("_index", "_page"))
+    return (
+        items.groupBy(key)
+        .agg(_sorted_items().alias("_all"))
+        .select("*", F.posexplode(F.sequence(F.lit(1), F.size("_all"), F.lit(size))).alias("_index", "_start"))
+        .select(key, "_index", F.slice("_all", "_start", size).alias("_page"))
+    )
 
 
 def _numbered_pages(hot_items: DataFrame, key: str, size: int) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linetally.functions.fields import before_first, field, is_integer
+from linetally.functions.fields import before_first, field, is_integer, to_count
 from linetally.operators.rows import OnMalformed, guard_lines, with_computed
 
 
@@ -30,5 +30,4 @@ def _with_count(lines: DataFrame, sep: str) -> DataFrame:
 
 
 def _count(sep: str) -> Column:
-    text = field(F.col("line"), 1, sep)
-    return F.when(is_integer(text), text.try_cast("bigint"))
+    return to_count(field(F.col("line"), 1, sep))

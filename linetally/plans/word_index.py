@@ -32,7 +32,8 @@ def inverted_word_index(lines: DataFrame) -> DataFrame:
 
 def publish_word_index(lines: DataFrame, output: str) -> DataFrame:
     """Index a corpus into the table ``index``, sorted by word so that a lookup skips nearly all of it."""
-    return replace_table(inverted_word_index(lines).orderBy("word", "source_file"), paths.join(output, INDEX))
+    by_word = inverted_word_index(lines).repartitionByRange("word", "source_file").sortWithinPartitions("word")
+    return replace_table(by_word, paths.join(output, INDEX))
 
 
 def look_up(spark: SparkSession, output: str, word: str) -> DataFrame:

@@ -43,6 +43,16 @@ def access_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     return access_counts.publish_access_totals(_log(spark, sf_dir), scratch_path(spark, "counts"), *STANDARD_RANGE)
 
 
+ACCESS_TOTALS_FROM_SOURCES_SQL = ACCESS_TOTALS_SQL
+
+
+def access_totals_from_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """``access_totals`` as two separate jobs, of which the second knows only the files that the first published."""
+    output = scratch_path(spark, "counts")
+    access_counts.publish_counts_per_source(_log(spark, sf_dir), output, *STANDARD_RANGE)
+    return access_counts.publish_totals_of_sources(spark, output)
+
+
 ACCESS_TOTALS_COMPAT_SQL = f"SELECT ip, count(*) AS cnt FROM {LENIENT_HITS_IN_RANGE} GROUP BY ip"
 
 

@@ -1,4 +1,4 @@
-"""Delimited text without a header or quoting. Read in name order, the part files keep the order of the rows."""
+"""Delimited text without a header or quoting. Taken by number, the part files keep the order of the rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

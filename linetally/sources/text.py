@@ -132,7 +132,8 @@ def _sum_earlier(lines: DataFrame, sizes: list[str], within: list[str], order: l
     # Both scans must cut the files alike. Left unset, this follows the number of executors, which can change between.
     spark = lines.sparkSession
     set_defaults(spark, {"spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism})
-    earlier_splits = Window.partitionBy(*within).orderBy(*_SPLIT)
+    # By length first, so that part 100000 comes after part 99999.
+    earlier_splits = Window.partitionBy(*within).orderBy(F.length("_path"), *_SPLIT)
     in_split = Window.partitionBy(*_SPLIT).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     bases = (
         lines.groupBy(*_SPLIT)

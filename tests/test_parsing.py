@@ -76,6 +76,20 @@ def test_clocks(spark, lenient):
     assert evaluate(spark, lambda text: clock.read_time(text, lenient), TIMES) == expected
 
 
+def test_strict_clock_accepts_exactly_the_times_of_the_calendar(spark):
+    def calendar(numbers):
+        try:
+            return datetime(*numbers)
+        except ValueError:
+            return None
+
+    days = [(year, month, day, 0, 0, 0) for year in (2015, 2016) for month in range(14) for day in range(33)]
+    times = [(2016, 1, 1, *time) for n in range(62) for time in [(n, 0, 0), (0, n, 0), (0, 0, n)]]
+    forms = ["{}-{}-{} {}:{}:{}", "{}-{:02}-{:02} {:02}:{:02}:{:02}"]
+    expected = {form.format(*numbers): calendar(numbers) for form in forms for numbers in days + times}
+    assert evaluate(spark, clock.strict_time, expected) == expected
+
+
 def test_slots_start_at_or_before_their_times(spark):
     def start(text):
         return clock.slot_start(clock.slot_number(clock.strict_time(text), 300), 300)
