@@ -1,31 +1,78 @@
 """Shortest ways to one node."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linetally.graph.links import reversed_links
 from linetally.graph.routes import routes_along
 from linetally.operators.counting import count_by_key
-from linetally.storage.scratch import checkpoint, measure
+from linetally.operators.skew import lookup_join
+from linetally.storage.scratch import Measured, checkpoint, measure, stage
 
-_LEVELS_PER_CHECKPOINT = 8
+_STEPS_PER_REWRITE = 6
 
 
 def hops_to_top_value(links: DataFrame) -> DataFrame:
     """Find every node that leads to the one with most incoming links, with its distance and the next step there.
 
-    A breadth-first search runs backwards from that node, one job per level. Ties go to the smallest name.
+    The search runs backwards from that node and takes one pass per fork on the way. Between forks it jumps, so a
+    chain of any length costs only a logarithmic number of passes. Ties go to the smallest name.
+    """
+    links = checkpoint(links)
+    target = measure(count_by_key(links, "dst").orderBy(F.desc("cnt"), "dst").limit(1).select("dst")).renamed("src")
+    steps = lookup_join(links, target, ["src"], "left_anti").select(
+        F.col("src").alias("node"), F.col("dst").alias("next_node"), F.col("dst").alias("end"), F.lit(1).alias("length")
+    )
+    jumps = _extend(steps, _chains(steps)).select(
+        F.col("end").alias("src"), F.col("node").alias("dst"), "next_node", "length"
+    )
+    start = target.df.select(F.col("src").alias("node"), F.lit(0).cast("bigint").alias("hops"))
+    return _search(jumps, start).withColumn("hops", F.col("hops").cast("int"))
+
+
+def _chains(steps: DataFrame) -> Measured:
+    """``[node, end, length]``: how far each node with only one link gets before it has a choice or a dead end.
+
+    Every pass doubles the reach. Nodes that lead into a closed loop never arrive, so it ends when no more do.
     """
-    with routes_along(reversed_links(links)) as routes:
-        target = count_by_key(routes.edges, "src").orderBy(F.desc("cnt"), "src").limit(1)
-        no_step = F.lit(None).cast("string").alias("next_node")
-        frontier = measure(target.select(F.col("src").alias("node"), F.lit(0).alias("hops"), no_step))
-        reached, level = frontier.df, 0
-        while frontier.rows:
-            offers = routes.send(frontier.df.select("node", "hops"), frontier.bytes)
-            best = offers.groupBy("node").agg((F.min("hops") + 1).alias("hops"), F.min("sender").alias("next_node"))
-            frontier = measure(best.join(reached.hint("merge"), "node", "left_anti"))
-            reached, level = reached.unionByName(frontier.df), level + 1
-            if level % _LEVELS_PER_CHECKPOINT == 1:
-                reached = checkpoint(reached.repartition("node"))
-    return reached
+    single = steps.groupBy("node").agg(F.min("end").alias("end"), F.count("*").alias("length"))
+    chains, under_way = measure(single.where(F.col("length") == 1)), None
+    for step in count(1):
+        longer = _extend(chains.df, chains)
+        # A checkpoint inherits the planner's size estimate, which each self-join squares; a table starts afresh.
+        moved = measure(longer if step % _STEPS_PER_REWRITE else stage(longer), under_way=F.count_if("extended"))
+        chains = moved.select("node", "end", "length")
+        if moved.totals["under_way"] in (0, under_way):
+            return chains
+        under_way = moved.totals["under_way"]
+
+
+def _extend(ways: DataFrame, chains: Measured) -> DataFrame:
+    """Carry each way that ends on a chain on to that chain's end."""
+    joined = lookup_join(ways, chains.renamed("end", "chain_end", "chain_length"), ["end"], "left")
+    return joined.withColumns(
+        {
+            "end": F.coalesce("chain_end", "end"),
+            "length": F.col("length") + F.zeroifnull("chain_length"),
+            "extended": F.col("chain_end").isNotNull(),
+        }
+    ).drop("chain_end", "chain_length")
+
+
+def _search(jumps: DataFrame, start: DataFrame) -> DataFrame:
+    """``[node, hops, next_node]``. Only nodes that just found a better way make offers in the next pass."""
+    best = F.min(F.struct("hops", "next_node"))
+    shortest = [best["hops"].alias("hops"), best["next_node"].alias("next_node")]
+    no_better = F.expr("known.node = offer.node AND (known.hops, known.next_node) <= (offer.hops, offer.next_node)")
+    with routes_along(jumps) as routes:
+        improved = measure(start.withColumn("next_node", F.lit(None).cast("string")).repartition("node"))
+        found, step = improved.df, 0
+        while improved.rows:
+            arriving = routes.send(improved.df.drop("next_node"), improved.bytes)
+            offers = arriving.withColumn("hops", F.col("hops") + F.col("length")).groupBy("node").agg(*shortest)
+            improved = measure(offers.alias("offer").join(found.hint("merge").alias("known"), no_better, "left_anti"))
+            found, step = found.unionByName(improved.df), step + 1
+            if step % _STEPS_PER_REWRITE == 0:
+                found = checkpoint(found.repartition("node"))
+    return found.groupBy("node").agg(*shortest)

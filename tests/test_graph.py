@@ -8,6 +8,7 @@ import pytest
 
 from linetally.graph import shared_referrers
 from linetally.graph.components import connected_components
+from linetally.graph.distances import hops_to_top_value
 from linetally.queries import graph
 from linetally.queries.inputs import LINKS
 from linetally.session import overridden
@@ -35,7 +36,7 @@ def neighbours(links):
 def distances_from(start, targets):
     distances, queue = {start: 0}, [start]
     for node in queue:
-        for other in targets[node] - distances.keys():
+        for other in targets[node].difference(distances):
             distances[other] = distances[node] + 1
             queue.append(other)
     return distances
@@ -110,6 +111,14 @@ def test_components_of_a_very_long_chain(spark):
     assert rows(found.groupBy("component", "component_size").count()) == [("n00000", 3001, 3001)]
 
 
+def test_very_long_chain_is_jumped_and_still_loses_to_a_shorter_way_with_more_forks(spark):
+    chain = [(f"n{n + 1:05d}", f"n{n:05d}") for n in range(3000)] + [("n00000", "top"), ("top", "n02000")]
+    forks = [(f"f{n + 1}", way) for n in range(4) for way in (f"f{n}", f"dead end {n}")]
+    loop = [("into loop", "x"), ("x", "y"), ("y", "z"), ("z", "x")]
+    links = chain + forks + loop + [("f0", "top"), ("leaf", "top"), ("far", "n02999"), ("far", "f4"), ("behind", "far")]
+    assert_same_rows(rows(hops_to_top_value(frame(spark, links, EDGES))), plain_hops(links))
+
+
 @pytest.mark.parametrize("min_shared", [2, 4])
 def test_shared_referrers_are_exact_when_lists_are_matched_in_blocks(spark, monkeypatch, min_shared):
     monkeypatch.setattr(shared_referrers, "BLOCK_SIZE", 4)
