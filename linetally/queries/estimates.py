@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linetally.queries.inputs import read_hits, read_links
 from linetally.sketches import distinct_ips, heavy_ips, load_quantiles, reach, word_counts
-from linetally.sources.tables import read_table
+from linetally.sources.tables import read_corpus
 from linetally.storage.scratch import scratch_path
 
 
@@ -25,7 +25,7 @@ def approx_ip_load_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_word_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every word's count, from a stored summary of fixed size."""
-    return word_counts.publish_word_summary(read_table(spark, sf_dir, "text_lines"), scratch_path(spark, "words"))
+    return word_counts.publish_word_summary(read_corpus(spark, sf_dir), scratch_path(spark, "words"))
 
 
 def approx_indirect_referrers(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linetally.learning import activity_clusters, forecast, link_suggestions, robots, themes, topic_classifier
 from linetally.queries.inputs import read_hits, read_links
 from linetally.queries.traffic import WEEK_START
-from linetally.sources.tables import read_table
+from linetally.sources.tables import read_corpus, read_table
 from linetally.storage.scratch import scratch_path
 
 
@@ -27,13 +27,13 @@ def ip_traffic_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def text_topic_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every text file's likeliest topic, learned from ``text_labels``."""
-    lines, labels = read_table(spark, sf_dir, "text_lines"), read_table(spark, sf_dir, "text_labels")
+    lines, labels = read_corpus(spark, sf_dir), read_table(spark, sf_dir, "text_labels")
     return topic_classifier.train_topic_classifier(lines, labels, scratch_path(spark, "topics"))
 
 
 def text_topic_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Six themes found without labels: their leading words, and each file's share of each."""
-    return themes.discover_themes(read_table(spark, sf_dir, "text_lines"), scratch_path(spark, "themes"))
+    return themes.discover_themes(read_corpus(spark, sf_dir), scratch_path(spark, "themes"))
 
 
 def pair_link_suggestions(spark: SparkSession, sf_dir: str) -> DataFrame:

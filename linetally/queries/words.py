@@ -7,14 +7,10 @@ from linetally.plans import word_counts, word_index
 from linetally.queries.inputs import LOWER_LINE, SPACE_TOKENS, WHITESPACE_TOKENS, WORD_LIST, WORDS
 from linetally.reports import vocabulary
 from linetally.sinks.text import write_delimited
-from linetally.sources.tables import read_table
+from linetally.sources.tables import read_corpus, read_table
 from linetally.storage.scratch import checkpoint, scratch_path
 
 
-def _text(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "text_lines")
-
-
 def _published(counts: DataFrame) -> DataFrame:
     computed = checkpoint(counts)
     write_delimited(computed, scratch_path(counts.sparkSession, "word_counts"))
@@ -26,7 +22,7 @@ WORD_COUNT_SPACE_SQL = f"SELECT word, count(*) AS cnt FROM {SPACE_TOKENS} GROUP
 
 def word_count_space(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the counts of the tokens between single spaces."""
-    return _published(word_counts.word_count_space(_text(spark, sf_dir)))
+    return _published(word_counts.word_count_space(read_corpus(spark, sf_dir)))
 
 
 WORD_COUNT_WHITESPACE_SQL = f"SELECT word, count(*) AS cnt FROM {WHITESPACE_TOKENS} GROUP BY word"
@@ -34,7 +30,7 @@ WORD_COUNT_WHITESPACE_SQL = f"SELECT word, count(*) AS cnt FROM {WHITESPACE_TOKE
 
 def word_count_whitespace(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the counts of the tokens between runs of white space."""
-    return _published(word_counts.word_count_whitespace(_text(spark, sf_dir)))
+    return _published(word_counts.word_count_whitespace(read_corpus(spark, sf_dir)))
 
 
 WORD_FREQUENCY_RANKED_SQL = f"""
@@ -44,7 +40,7 @@ WORD_FREQUENCY_RANKED_SQL = f"""
 
 def word_frequency_ranked(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the normalized vocabulary, most frequent word first."""
-    return word_counts.publish_word_ranking(_text(spark, sf_dir), scratch_path(spark, "ranking"))
+    return word_counts.publish_word_ranking(read_corpus(spark, sf_dir), scratch_path(spark, "ranking"))
 
 
 TOKENIZE_SPACE_SQL = f"SELECT * FROM {SPACE_TOKENS}"
@@ -52,7 +48,7 @@ TOKENIZE_SPACE_SQL = f"SELECT * FROM {SPACE_TOKENS}"
 
 def tokenize_space(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every token between single spaces, with the place of its line."""
-    return words.tokenize_space(_text(spark, sf_dir))
+    return words.tokenize_space(read_table(spark, sf_dir, "text_lines"))
 
 
 TOKENIZE_WHITESPACE_SQL = f"SELECT * FROM {WHITESPACE_TOKENS}"
@@ -60,7 +56,7 @@ TOKENIZE_WHITESPACE_SQL = f"SELECT * FROM {WHITESPACE_TOKENS}"
 
 def tokenize_whitespace(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every token between white space, with the place of its line."""
-    return words.tokenize_whitespace(_text(spark, sf_dir))
+    return words.tokenize_whitespace(read_table(spark, sf_dir, "text_lines"))
 
 
 NORMALIZE_TEXT_SQL = f"""
@@ -69,7 +65,7 @@ NORMALIZE_TEXT_SQL = f"""
 
 def normalize_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The corpus in the form that the ranked count reads it in."""
-    return words.normalize_text(_text(spark, sf_dir))
+    return words.normalize_text(read_table(spark, sf_dir, "text_lines"))
 
 
 TOKENIZER_COMPARISON_SQL = f"""
@@ -82,7 +78,7 @@ TOKENIZER_COMPARISON_SQL = f"""
 
 def tokenizer_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each word's counts under the three word rules."""
-    return vocabulary.tokenizer_comparison(_text(spark, sf_dir))
+    return vocabulary.tokenizer_comparison(read_corpus(spark, sf_dir))
 
 
 INVERTED_WORD_INDEX_SQL = f"""
@@ -93,7 +89,7 @@ INVERTED_WORD_INDEX_SQL = f"""
 
 def inverted_word_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish an index from each word to its files and lines."""
-    return word_index.publish_word_index(_text(spark, sf_dir), scratch_path(spark, "word_index"))
+    return word_index.publish_word_index(read_corpus(spark, sf_dir), scratch_path(spark, "word_index"))
 
 
 DISTINCTIVE_WORDS_PER_SOURCE_SQL = f"""
@@ -108,7 +104,7 @@ DISTINCTIVE_WORDS_PER_SOURCE_SQL = f"""
 
 def distinctive_words_per_source(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five words that best set each file apart."""
-    return vocabulary.distinctive_words(_text(spark, sf_dir))
+    return vocabulary.distinctive_words(read_corpus(spark, sf_dir))
 
 
 _PLACED_WORDS = f"""(
@@ -123,7 +119,7 @@ BIGRAM_COUNTS_SQL = f"""
 
 def bigram_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pairs of neighbouring words, and how likely the second is to follow the first."""
-    return vocabulary.bigram_counts(_text(spark, sf_dir))
+    return vocabulary.bigram_counts(read_corpus(spark, sf_dir))
 
 
 WORD_COOCCURRENCE_SQL = f"""
@@ -141,7 +137,7 @@ WORD_COOCCURRENCE_SQL = f"""
 
 def word_cooccurrence(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words that meet at least five times within four places, and their lift."""
-    return vocabulary.word_cooccurrence(_text(spark, sf_dir))
+    return vocabulary.word_cooccurrence(read_corpus(spark, sf_dir))
 
 
 WORD_FREQUENCY_SPECTRUM_SQL = f"""
@@ -152,4 +148,4 @@ WORD_FREQUENCY_SPECTRUM_SQL = f"""
 
 def word_frequency_spectrum(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words have each count, and how much text they cover."""
-    return vocabulary.word_frequency_spectrum(_text(spark, sf_dir))
+    return vocabulary.word_frequency_spectrum(read_corpus(spark, sf_dir))
