@@ -16,6 +16,7 @@ from linetally.cli.commands import COMMANDS, Command
 from linetally.cli.inputs import TAKE_SEPARATOR, Input, Reader
 from linetally.session import build_session
 from linetally.storage import paths
+from linetally.storage.scratch import cleaned_up
 
 _OPTION_HELP = {
     "begin": "the first time to count, as yyyy-MM-dd HH:mm:ss",
@@ -33,7 +34,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 0 for success, 1 for a failed job and 2 for a wrong command line."""
     arguments = vars(build_parser().parse_args(argv))
     try:
-        run(SparkSession.getActiveSession() or build_session(), COMMANDS[arguments["command"]], arguments)
+        spark = SparkSession.getActiveSession() or build_session()
+        with cleaned_up(spark):
+            run(spark, COMMANDS[arguments["command"]], arguments)
     except (OSError, ValueError, RuntimeError, PySparkException, Py4JError) as error:
         print(f"linetally {arguments['command']}: {error}", file=sys.stderr)
         return 1

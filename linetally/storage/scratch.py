@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -14,6 +16,32 @@ from linetally.storage import paths
 
 _FIELD_BYTES = 16
 
+# For each open ``cleaned_up`` block, innermost last, the folders made in it.
+_blocks: list[list[str]] = []
+
+
+@contextmanager
+def cleaned_up(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results made in a block as soon as it ends, whether or not it fails.
+
+    Tables that rest on them cannot be read afterwards. Outside such a block they last until the application ends.
+    """
+    _blocks.append([])
+    try:
+        yield
+    finally:
+        for folder in _blocks.pop():
+            file_system, location = paths.resolve(spark, folder)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
+def _remove_later(spark: SparkSession, made: str) -> None:
+    file_system, location = paths.resolve(spark, made)
+    file_system.deleteOnExit(location)
+    if _blocks:
+        _blocks[-1].append(made)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -23,17 +51,19 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="linetally-")
+        file_system, location = paths.resolve(spark, folder)
+        file_system.deleteOnExit(location)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """An unused path inside a folder made for it, which is removed when the application ends."""
+    """An unused path inside a folder made for it, which is removed with the other intermediate results."""
     folder = paths.join(shared_folder(spark), f"linetally-{uuid.uuid4().hex}")
     file_system, location = paths.resolve(spark, folder)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    _remove_later(spark, folder)
     return paths.join(folder, name)
 
 
@@ -42,8 +72,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
     shared_folder(df.sparkSession)
     saved = df.checkpoint()
     # Spark leaves a checkpoint behind when the application ends, so the one just written is marked for removal.
-    file_system, written = paths.resolve(df.sparkSession, saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
-    file_system.deleteOnExit(written)
+    _remove_later(df.sparkSession, saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
     return saved
 
 
