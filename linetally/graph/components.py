@@ -9,18 +9,23 @@ from linetally.storage.scratch import Measured, measure, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Group the nodes that any chain of links joins, ignoring direction; a group is named after its smallest node.
+    """Group the nodes that any chain of links joins, ignoring direction; a group is named after its smallest node."""
+    graph = NumberedGraph.of(links)
+    return graph.named(numbered_components(graph.links), "component", "node")
+
+
+def numbered_components(edges: DataFrame) -> DataFrame:
+    """``[node, component, component_size]`` for stored ``[src, dst]`` edges between numbers.
 
     In each pass the nodes that follow the same leader merge. Leaders are drawn by hash, so the graph shrinks by a
     constant factor each time, and the number of passes is logarithmic even for one long chain.
     """
-    graph = NumberedGraph.of(links)
-    edges, merges = graph.links, []
+    merges = []
     while not merges or not edges.isEmpty():
         merges.append(_pick_leaders(edges, draw=len(merges)))
         edges = stage(undirected(relabel(edges, merges[-1], "src", "dst").where(F.col("src") != F.col("dst"))))
     groups = with_group_totals(_final_leaders(merges), ["leader"], component=F.min("node"), component_size=F.count("*"))
-    return graph.named(groups.drop("leader"), "component", "node")
+    return groups.drop("leader")
 
 
 def _pick_leaders(edges: DataFrame, draw: int) -> Measured:
