@@ -1,12 +1,20 @@
 """Each operator on the whole tables of a data folder, with its production settings, reported as figures and digests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linetally.llm.decontamination import mark_contamination
+from linetally.llm.extraction.main_text import extract_main_text
+from linetally.llm.jaccard.join import similarity_classes
+from linetally.llm.language_model.kneser_ney import NgramModel
+from linetally.llm.licenses.scan import scan_licenses
 from linetally.llm.packing import pack_examples
+from linetally.llm.pii.redaction import find_personal_data
 from linetally.llm.quality import assess_quality
+from linetally.llm.substrings.dedup import remove_repeats
+from linetally.llm.support.columns import words_of
 from linetally.llm.support.tokens import ID, tokenizer_file
-from linetally.llm.tables import read_documents
+from linetally.llm.tables import read_benchmark, read_documents, read_pages
 from linetally.llm.token_files.dataset import read_token_files, write_token_files
 from linetally.storage.scratch import scratch_path
 
@@ -31,6 +39,85 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word passages of the benchmark, and of how many items."""
+    return mark_contamination(read_documents(spark, sf_dir), read_benchmark(spark, sf_dir)).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        _count(F.col("item_ids")).alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licenses in each document. The base figures are those of the licenses that it merely names."""
+    named = F.filter("matches", lambda match: match["by_name"])
+    return scan_licenses(read_documents(spark, sf_dir)).select(
+        "doc_id",
+        "n_words",
+        _count(named).alias("n_base"),
+        F.array_min(named["start"]).alias("first_word"),
+        F.array_max(named["start"]).alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(named["label"])), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each web page."""
+    extracted = extract_main_text(read_pages(spark, sf_dir))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The class of each document, under a similarity of 0.75 or more on five-word shingles."""
+    return similarity_classes(read_documents(spark, sf_dir)).select("doc_id", "n_shingles", "component_id")
+
+
+def repeat_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document repeats twenty or more earlier words, with a checksum of the words that stay."""
+    kept = F.sha2(F.array_join(words_of(F.col("kept_text")), " "), 256).alias("kept_sha256")
+    return remove_repeats(read_documents(spark, sf_dir)).select("doc_id", "n_words", "n_removed", kept)
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document holds personal data. The counts and the checksum cover the spans that are certain."""
+    certain = F.filter("spans", lambda span: span["certain"])
+
+    def count_of(kind: str) -> Column:
+        return _count(F.filter(certain, lambda span: span["kind"] == kind)).alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return find_personal_data(read_documents(spark, sf_dir)).select(
+        "doc_id",
+        *map(count_of, ("email", "ip", "card", "phone")),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document with a trigram model of six sevenths of them. A document without an id is trained on."""
+    docs = read_documents(spark, sf_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    model = NgramModel.train(docs.where(~held_out), scratch_path(spark, "model"))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
     return piece_digests(pack_documents(read_documents(spark, sf_dir))).drop("ids")
@@ -47,3 +134,7 @@ def piece_digests(pieces: DataFrame) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "loss_tokens", "ids"
     )
+
+
+def _count(array: Column) -> Column:
+    return F.size(array).cast("bigint")
