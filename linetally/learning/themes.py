@@ -1,147 +1,122 @@
 """The themes of an unlabelled corpus, by non-negative factorization of its TF-IDF matrix.
 
-Files ~ mixes x themes is fitted by alternating least squares (Berry et al., 2007). Given the themes, each task solves
-for the mixes of its own files, and Spark adds up the sums from which the next themes follow. The files are shuffled
-once; after that only the model moves, and ``max_terms`` fixes its size.
+Files ~ mixes x themes is fitted by alternating least squares (Berry et al., 2007). Both factors are tables, with a
+row for every file or every word and a column for each theme. Each is solved from the other by a join with the matrix
+and a partial aggregate. Only the themes x themes products of a factor leave the executors.
 """
 
-from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linetally.operators.skew import lookup_join, with_group_totals
 from linetally.operators.words import count_words_per_file
 from linetally.sinks.tables import replace_table
 from linetally.storage import paths
-from linetally.storage.scratch import checkpoint, measure
+from linetally.storage.scratch import Measured, checkpoint, measure
 
 THEME_WORDS = "theme_words"
 MIXES = "mixes"
 
-# A word in more than this share of the files says nothing about any theme.
-_MAX_FILE_SHARE = 0.25
-_MIN_FILES = 3
-_SETTLED = 0.01
+# The fit has settled once an iteration changes what it explains by less than this share.
+_SETTLED = 5e-4
+
+
+@dataclass(frozen=True)
+class _Factor:
+    """A ``key`` column and one column for each of the ``themes``, with the totals that ``of`` takes."""
+
+    table: Measured
+    key: str
+    themes: list[str]
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, values: dict[str, Column], fit: Column) -> "_Factor":
+        """``fit`` is a row's part in the product of the matrix with its approximation."""
+        sums = {name: F.sum(name) for name in (*values, "fit")}
+        products = {f"{a}_{b}": F.sum(F.col(a) * F.col(b)) for a, b in product(values, values)}
+        table = rows.select(key, *[value.alias(name) for name, value in values.items()], fit.alias("fit"))
+        return cls(measure(table, **sums, **products).select(key, *values), key, list(values))
+
+    def total(self, name: str) -> float:
+        return self.table.totals[name] or 0.0
+
+    @property
+    def gram(self) -> np.ndarray:
+        return np.array([[self.total(f"{a}_{b}") for b in self.themes] for a in self.themes])
 
 
 def discover_themes(
-    lines: DataFrame,
-    output: str,
-    themes: int = 6,
-    top_words: int = 10,
-    max_terms: int = 2**18,
-    iterations: int = 30,
-    seed: int = 0,
+    lines: DataFrame, output: str, themes: int = 6, top_words: int = 10, iterations: int = 30, seed: int = 0
 ) -> DataFrame:
     """Find a corpus's themes, and store their word weights in ``theme_words`` and each file's mix in ``mixes``.
 
-    Returns ``[source_file, theme, share, theme_words]``. A file's shares add up to 1, and are equal if it has no
-    telling word.
+    Every word of the corpus has a weight in every theme. Returns ``[source_file, theme, share, theme_words]``. A
+    file's shares add up to 1, and are equal if it has no word.
     """
+    if min(themes, iterations) < 1:
+        raise ValueError(f"themes and iterations must be at least 1, not {themes} and {iterations}")
     counts = checkpoint(count_words_per_file(lines))
-    terms = measure(_telling_words(counts, lines.select("source_file").distinct().count(), max_terms))
-    files = checkpoint(_unit_vectors(counts, terms.df))
-    model = _fit(files, np.random.default_rng(seed).random((themes, terms.rows)), iterations)
-
-    weights = replace_table(_word_weights(model, terms.df), paths.join(output, THEME_WORDS))
-    mixes = replace_table(_mixes(files, model), paths.join(output, MIXES))
-    heaviest_first = F.sort_array(F.collect_list(F.struct(-F.col("weight"), "word")))["word"]
-    labels = weights.groupBy("theme").agg(F.slice(heaviest_first, 1, top_words).alias("theme_words"))
+    names = counts.select("source_file").distinct()
+    files, words = _fit(_unit_rows(counts, names.count()), themes, iterations, seed)
+
+    weights = replace_table(_word_weights(words), paths.join(output, THEME_WORDS))
+    mixes = replace_table(_mixes(names, files, words), paths.join(output, MIXES))
+    # Spark trims each task's rows to the best few per theme before it shuffles them for this window.
+    place = F.row_number().over(Window.partitionBy("theme").orderBy(F.desc("weight"), "word"))
+    heaviest = weights.where(F.col("weight") > 0).withColumn("place", place).where(F.col("place") <= top_words)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    labels = heaviest.groupBy("theme").agg(in_order.alias("theme_words"))
     return mixes.join(F.broadcast(labels), "theme", "left").select("source_file", "theme", "share", "theme_words")
 
 
-def _telling_words(counts: DataFrame, file_count: int, max_terms: int) -> DataFrame:
-    """``[word, term, idf]``: the model's vocabulary, numbered from 0."""
-    most_files = max(1, int(_MAX_FILE_SHARE * file_count))
-    widest_first = [F.desc("files"), "word"]
-    return (
-        counts.where(F.col("word").isNotNull())
-        .groupBy("word")
-        .agg(F.count("*").alias("files"))
-        .where(F.col("files").between(min(_MIN_FILES, most_files), most_files))
-        .orderBy(*widest_first)
-        .limit(max_terms)
-        .select(
-            "word",
-            (F.row_number().over(Window.orderBy(*widest_first)) - 1).alias("term"),
-            F.log(file_count / F.col("files")).alias("idf"),
-        )
-    )
-
-
-def _unit_vectors(counts: DataFrame, terms: DataFrame) -> DataFrame:
-    """``[source_file, entries, norm]``: a sparse row of at most ``max_terms`` entries per file."""
-    weight = (F.log1p("cnt") * F.col("idf")).alias("weight")
-    entry = F.when(F.col("term").isNotNull(), F.struct("term", weight))
-    return (
-        counts.join(F.broadcast(terms), "word", "left")
-        .groupBy("source_file")
-        .agg(F.collect_list(entry).alias("entries"), F.coalesce(F.sqrt(F.sum(weight**2)), F.lit(1.0)).alias("norm"))
-    )
-
-
-def _mix_solver(model: np.ndarray) -> Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]:
-    """A function from a batch of files to their mixes, and to the row, term and weight of each of their entries."""
-    projection = np.linalg.pinv(model @ model.T) @ model
-
-    def solve(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        rows = np.repeat(np.arange(batch.num_rows), batch["entries"].value_lengths())
-        terms, weights = (values.to_numpy() for values in batch["entries"].flatten().flatten())
-        weights = weights / batch["norm"].to_numpy()[rows]
-        mixes = np.array([np.bincount(rows, weights * theme[terms], batch.num_rows) for theme in projection], float)
-        return mixes.clip(min=0), rows, terms, weights
-
-    return solve
-
-
-def _fit(files: DataFrame, model: np.ndarray, iterations: int) -> np.ndarray:
-    """Improve the themes, each a distribution over the terms, until they hardly move."""
-    term_count = model.shape[1]
-    for _ in range(iterations):
-        with_terms, with_mixes = np.hsplit(_summed_products(files, model), [term_count])
-        improved = (np.linalg.pinv(with_mixes) @ with_terms).clip(min=0)
-        improved /= improved.sum(axis=1, keepdims=True).clip(min=np.finfo(float).tiny)
-        model, movement = improved, np.abs(improved - model).sum(axis=1).max()
-        if movement < _SETTLED:
-            break
-    return model
-
+def _unit_rows(counts: DataFrame, file_count: int) -> DataFrame:
+    """``[source_file, word, weight]``, each file at length 1.
 
-def _summed_products(files: DataFrame, model: np.ndarray) -> np.ndarray:
-    """The mixes times the files, and beside that the mixes times themselves, summed over all files."""
-    solve = _mix_solver(model)
-    theme_count, term_count = model.shape
-    shape = (theme_count, term_count + theme_count)
+    A word found nearly everywhere or nearly nowhere says little about a theme, so it weighs less, but never nothing.
+    """
+    spread = with_group_totals(counts.where(F.col("word").isNotNull()), ["word"], files=F.count("*"))
+    weight = F.log1p("cnt") * F.log((file_count + 1) / F.col("files")) * F.log1p("files")
+    cells = spread.select("source_file", "word", weight.alias("weight"))
+    normed = with_group_totals(cells, ["source_file"], norm=F.sqrt(F.sum(F.col("weight") ** 2)))
+    return checkpoint(normed.select("source_file", "word", (F.col("weight") / F.col("norm")).alias("weight")))
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape)
-        for mixes, rows, terms, weights in map(solve, batches):
-            sums[:, :term_count] += [np.bincount(terms, weights * mix[rows], term_count) for mix in mixes]
-            sums[:, term_count:] += mixes @ mixes.T
-        yield pa.record_batch({"sums": [sums.tobytes()]})
 
-    per_task = files.mapInArrow(add_up, "sums binary").rdd.map(lambda row: np.frombuffer(row.sums).reshape(shape))
-    return np.zeros(shape) + per_task.treeAggregate(0, np.add, np.add, depth=3)
+def _fit(cells: DataFrame, themes: int, iterations: int, seed: int) -> tuple[_Factor, _Factor]:
+    """The factors of the files and of the words. The start is a hash, so a retried task draws the same values."""
+    start = {f"theme{theme}": F.xxhash64("word", F.lit(theme), F.lit(seed)) / 2.0**64 + 0.5 for theme in range(themes)}
+    words, explained = _Factor.of(cells.select("word").distinct(), "word", start, F.lit(0.0)), 0.0
+    for _ in range(iterations):
+        files = _solve(cells, words, "source_file")
+        words = _solve(cells, files, "word")
+        before, explained = explained, 2 * words.total("fit") - (files.gram * words.gram).sum()
+        if abs(explained - before) <= _SETTLED * abs(explained):
+            break
+    return files, words
 
 
-def _word_weights(model: np.ndarray, terms: DataFrame) -> DataFrame:
-    theme, term = np.nonzero(model)
-    cells = pa.table({"theme": theme, "term": term, "weight": model[theme, term]})
-    weights = terms.sparkSession.createDataFrame(cells, "theme int, term int, weight double")
-    return weights.join(terms, "term").select("theme", "word", "weight")
+def _solve(cells: DataFrame, given: _Factor, key: str) -> _Factor:
+    """The least-squares factor for ``key``, with negative values raised to zero."""
+    joined = lookup_join(cells, given.table, [given.key])
+    sums = joined.groupBy(key).agg(*[F.sum(F.col("weight") * F.col(theme)).alias(theme) for theme in given.themes])
+    values = {
+        theme: F.greatest(sum(F.col(other) * factor for other, factor in zip(given.themes, row)), F.lit(0.0))
+        for theme, row in zip(given.themes, np.linalg.pinv(given.gram, rcond=1e-10).tolist())
+    }
+    return _Factor.of(sums, key, values, sum(F.col(theme) * value for theme, value in values.items()))
 
 
-def _mixes(files: DataFrame, model: np.ndarray) -> DataFrame:
-    solve = _mix_solver(model)
+def _word_weights(words: _Factor) -> DataFrame:
+    """Each theme as a distribution over the words."""
+    weights = F.array(*[F.col(theme) / (words.total(theme) or 1.0) for theme in words.themes])
+    return words.table.df.select("word", F.posexplode(weights).alias("theme", "weight")).select("theme", "word", "weight")
 
-    def share_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            mixes = solve(batch)[0]
-            mixes[:, mixes.sum(axis=0) == 0] = 1
-            shares = pa.array((mixes / mixes.sum(axis=0)).T.tolist(), pa.list_(pa.float64()))
-            yield pa.record_batch({"source_file": batch["source_file"], "shares": shares})
 
-    shared = files.mapInArrow(share_out, "source_file string, shares array<double>")
-    return shared.select("source_file", F.posexplode("shares").alias("theme", "share"))
+def _mixes(names: DataFrame, files: _Factor, words: _Factor) -> DataFrame:
+    masses = [F.col(theme) * words.total(theme) for theme in files.themes]
+    shares = F.array(*[F.coalesce(F.try_divide(mass, sum(masses)), F.lit(1 / len(masses))) for mass in masses])
+    every_file = names.join(files.table.df, "source_file", "left")
+    return every_file.select("source_file", F.posexplode(shares).alias("theme", "share"))

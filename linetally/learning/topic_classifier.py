@@ -3,7 +3,7 @@
 The model is two tables and is applied by a join, so it holds the whole vocabulary however large that grows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linetally.operators.skew import lookup_join
@@ -16,9 +16,6 @@ WORDS = "words"
 TOPICS = "topics"
 FILED = "filed"
 
-# Every task holds the list of topics, and every file one score per topic.
-MAX_TOPICS = 100_000
-
 
 def train_topic_classifier(lines: DataFrame, labels: DataFrame, output: str) -> DataFrame:
     """Learn from labelled files; store the model in ``words`` and ``topics``, and every text's topic in ``filed``.
@@ -46,9 +43,7 @@ def classify_texts(lines: DataFrame, trained: str) -> DataFrame:
 def _classify(counts: DataFrame, trained: str) -> DataFrame:
     spark = counts.sparkSession
     words, topics = (spark.read.parquet(paths.join(trained, name)) for name in (WORDS, TOPICS))
-    topic_count, training_files = topics.agg(F.count("*"), F.sum("files")).first()
-    if topic_count > MAX_TOPICS:
-        raise ValueError(f"{topic_count} topics are more than the {MAX_TOPICS} supported")
+    sizes = measure(topics, files=F.sum("files"))
 
     # The rows without a topic mark the known words, and count their occurrences in each file.
     weights = measure(
@@ -58,29 +53,31 @@ def _classify(counts: DataFrame, trained: str) -> DataFrame:
         vocabulary=F.count_if(F.col("topic").isNull()),
     )
     topic, evidence = F.col("topic"), F.col("evidence")
-    per_file = (
+    found = checkpoint(
         lookup_join(counts, weights, ["word"], "left")
         .groupBy("source_file", topic)
         .agg(F.sum(F.col("cnt") * F.col("weight")).alias("evidence"))
-        .groupBy("source_file")
-        .agg(
-            F.max(F.when(topic.isNull(), evidence)).alias("known"),
-            F.map_from_entries(F.collect_list(F.when(topic.isNotNull(), F.struct(topic, evidence)))).alias("evidence"),
-        )
     )
+    files = found.where(topic.isNull()).select("source_file", evidence.alias("known"))
+    by_prior = files.withColumn("topics", _front_runners(topics)).select("source_file", F.explode("topics").alias("topic"))
+    candidates = found.where(topic.isNotNull()).unionByName(by_prior, allowMissingColumns=True)
     # Each known word adds ln(uses + 1) - ln(topic's uses + vocabulary); the first term is zero where it was unseen.
     normalizer = F.col("known") * F.log(F.col("uses") + weights.totals["vocabulary"])
-    score = (
-        F.log(F.col("files") / training_files)
-        + F.coalesce(F.try_element_at(evidence, topic), F.lit(0.0))
-        - F.coalesce(normalizer, F.lit(0.0))
-    )
-    every_topic = topics.agg(F.collect_list(F.struct("topic", "files", "uses"))).scalar()
+    score = F.log(F.col("files") / sizes.totals["files"]) + F.zeroifnull(evidence) - F.zeroifnull(normalizer)
     best = F.min(F.struct(-F.round("score", 6), "topic", "score"))
     return (
-        per_file.withColumn("topics", every_topic)
-        .select("source_file", "known", "evidence", F.inline("topics"))
+        lookup_join(candidates.join(files, "source_file"), sizes, ["topic"])
         .withColumn("score", score)
         .groupBy("source_file")
         .agg(best["topic"].alias("topic"), best["score"].alias("score"))
     )
+
+
+def _front_runners(topics: DataFrame) -> Column:
+    """The topics that can win a file with which they share no word.
+
+    Among topics with equally many training files, that is the one with the fewest uses or, for a file without any
+    known word, the first by name. n training files make under sqrt(2n) such groups, however many topics there are.
+    """
+    leaders = F.array(F.min(F.struct("uses", "topic"))["topic"], F.min("topic"))
+    return topics.groupBy("files").agg(leaders.alias("topics")).agg(F.flatten(F.collect_list("topics"))).scalar()

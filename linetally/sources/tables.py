@@ -19,8 +19,6 @@ SCHEMAS = {
     "text_labels": "source_file string, topic string",
 }
 
-_SMALL_BYTES_PER_CORE = 2**20
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table with its declared schema."""
@@ -28,13 +26,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """``text_lines`` for counting words, dealt out over all cores if it is too small for Spark to divide that far.
-
-    A line turns into many rows, so moving the lines of a small table costs less than leaving cores idle.
-    """
-    lines, cores = read_table(spark, folder, "text_lines"), spark.sparkContext.defaultParallelism
-    is_small = paths.size(spark, paths.join(folder, "text_lines.parquet")) < cores * _SMALL_BYTES_PER_CORE
-    return lines.repartition(cores) if is_small else lines
+    """The lines whose words are counted."""
+    return read_table(spark, folder, "text_lines")
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

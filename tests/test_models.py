@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linetally.learning import activity_clusters, forecast, link_suggestions, robots, topic_classifier
+from linetally.learning import activity_clusters, forecast, link_suggestions, robots, themes, topic_classifier
 from linetally.queries import models
 from linetally.queries.inputs import HITS, LINKS, WORDS, read_hits
 from linetally.sources.tables import SCHEMAS, read_table
@@ -151,6 +151,13 @@ def test_themes_recover_the_labelled_topics_without_seeing_them(spark, data_dir)
     assert sum(max(tally.values()) for tally in topics.values()) >= 0.8 * len(labels)
 
 
+def test_every_word_enters_the_themes(spark, tmp_path):
+    texts = {"1": ["the sail boat"], "2": ["the sail mast"], "3": ["the hay barn"], "4": ["the hay cart"]}
+    themes.discover_themes(lines_frame(spark, texts), str(tmp_path), themes=2)
+    weighed = spark.read.parquet(str(tmp_path / themes.THEME_WORDS)).where("weight > 0").select("word")
+    assert {word for (word,) in rows(weighed)} == {"the", "sail", "boat", "mast", "hay", "barn", "cart"}
+
+
 def test_files_without_telling_words_get_an_even_mix(spark, odd_dir):
     shares = models.text_topic_model(spark, odd_dir).where("source_file = 'wordless'").select("share")
     assert rows(shares) == [(pytest.approx(1 / 6),)] * 6
