@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linetally.sources.sequence_files import COUNT_CLASS, KEY_CLASS
 from linetally.storage import paths
 
-_OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
+_OUTPUT_FORMAT = "org.apache.hadoop.mapred.SequenceFileOutputFormat"
 
 
 def fits_record(count: Column) -> Column:
@@ -20,4 +20,4 @@ def write_sequence_file(counts: DataFrame, path: str) -> None:
     key, count = (F.col(name) for name in counts.columns)
     unfit = F.raise_error(F.concat_ws(": ", F.lit("count does not fit 32 bits"), key))
     records = counts.select(key, F.when(fits_record(count), count).otherwise(unfit)).rdd.map(tuple)
-    records.saveAsNewAPIHadoopFile(path, _OUTPUT_FORMAT, KEY_CLASS, COUNT_CLASS)
+    records.saveAsHadoopFile(path, _OUTPUT_FORMAT, KEY_CLASS, COUNT_CLASS)

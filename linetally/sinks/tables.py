@@ -17,6 +17,7 @@ def replace_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a table in place of the earlier one, and return it as stored."""
     paths.require_replaceable(df.sparkSession, path)
     df.write.partitionBy(*partition_by).save(path, "parquet", **REPLACING)
+    paths.mark_written(df.sparkSession, path, success_marker=False)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 

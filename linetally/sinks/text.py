@@ -6,11 +6,9 @@ from pyspark.sql import functions as F
 from linetally.session import overridden
 from linetally.storage import paths
 
-_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-
 # Has Spark replace a whole output, also the partitions that get no rows this time.
-REPLACING = {"mode": "overwrite", "partitionOverwriteMode": "static", _SUCCESS_MARKER: False}
-_CREATING = {"mode": "errorifexists", _SUCCESS_MARKER: True}
+REPLACING = {"mode": "overwrite", "partitionOverwriteMode": "static"}
+_CREATING = {"mode": "errorifexists"}
 
 # With many small sources the cost lies in creating files, so even a few kilobytes are worth a task of their own.
 _SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
@@ -20,12 +18,14 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t") -> None:
     """Write one line per row into a new folder, which gets a ``_SUCCESS`` file once it is complete."""
     paths.require_absent(df.sparkSession, path)
     _as_lines(df, sep).write.save(path, "text", **_CREATING)
+    paths.mark_written(df.sparkSession, path, success_marker=True)
 
 
 def write_per_source(df: DataFrame, path: str, by: str = "source", sep: str = ",") -> None:
     """Write a new folder with one output ``<by>=<value>`` per source that has rows, sorted by the other columns."""
     paths.require_absent(df.sparkSession, path)
     _save_per_source(df, path, by, sep, _CREATING)
+    paths.mark_written(df.sparkSession, path, success_marker=True)
 
 
 def replace_output(
@@ -33,11 +33,11 @@ def replace_output(
 ) -> None:
     """Write like the two above, but in place of all that an earlier run, finished or not, left at ``path``."""
     paths.require_replaceable(df.sparkSession, path)
-    options = {**REPLACING, _SUCCESS_MARKER: success_marker}
     if by:
-        _save_per_source(df, path, by, sep, options)
+        _save_per_source(df, path, by, sep, REPLACING)
     else:
-        _as_lines(df, sep).write.save(path, "text", **options)
+        _as_lines(df, sep).write.save(path, "text", **REPLACING)
+    paths.mark_written(df.sparkSession, path, success_marker)
 
 
 def _as_lines(df: DataFrame, sep: str, *keep: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Hadoop SequenceFiles of text keys and 32-bit counts, the exchange format of MapReduce jobs."""
+"""Hadoop SequenceFiles of text keys and 32-bit counts."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -23,10 +23,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files under a folder."""
-    file_system, location = resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
+def mark_written(spark: SparkSession, folder: str, success_marker: bool) -> None:
+    """Leave a folder that Spark has just written with or without its ``_SUCCESS`` file, whatever the session's default."""
+    file_system, marker = resolve(spark, join(folder, "_SUCCESS"))
+    if not success_marker:
+        file_system.delete(marker, False)
+    elif not file_system.exists(marker):
+        file_system.create(marker).close()
 
 
 def require_absent(spark: SparkSession, path: str) -> None:
