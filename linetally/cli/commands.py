@@ -75,8 +75,8 @@ COMMANDS = {
     "access-counts-per-range": Command(
         range_counts.publish_range_counts, inputs.lines, {"ranges": inputs.table("time_ranges")}
     ),
-    "access-totals-resumable": Command(resumable.count_in_groups, inputs.lines),
-    "upsert-ip-totals": Command(running_totals.upsert_ip_totals, inputs.lines, {"saved": inputs.lines}),
+    "access-totals-resumable": Command(resumable.count_in_groups, inputs.unopened_files),
+    "upsert-ip-totals": Command(running_totals.upsert_ip_totals, inputs.unopened_files, {"saved": inputs.lines}),
     "refresh-uploaded-files": Command(
         uploads.refresh_uploaded_files, inputs.table("log_uploads"), {"originals": inputs.lines}
     ),
@@ -93,7 +93,7 @@ COMMANDS = {
     "merge-saved-counts": Command(saved_counts.merge_saved_counts, inputs.located_lines),
     "top-saved-counts": Command(saved_counts.top_saved_counts, inputs.lines),
     "validate-saved-counts": Command(saved_counts.validate_saved_counts, inputs.located_lines),
-    "compact-saved-counts": Command(saved_counts.compact_saved_counts, inputs.located_lines),
+    "compact-saved-counts": Command(saved_counts.compact_saved_counts, inputs.sourced_lines),
     "counts-sequence-file": Command(saved_counts.export_sequence_files, inputs.located_lines),
     "total-sequence-files": Command(saved_counts.total_records, inputs.sequence_files),
     # Traffic

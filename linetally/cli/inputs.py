@@ -31,7 +31,7 @@ class Input:
         return reduce(DataFrame.unionByName, [read(self.spark, path, *arguments) for path in self.paths])
 
 
-Reader = Callable[[Input], DataFrame]
+Reader = Callable[[Input], DataFrame | text.TextFiles]
 
 
 def lines(given: Input) -> DataFrame:
@@ -46,6 +46,16 @@ def located_lines(given: Input) -> DataFrame:
     return text.read_located_lines(given.spark, given.paths).select("source_file", "byte_offset", "line")
 
 
+def sourced_lines(given: Input) -> DataFrame:
+    """text files or folders, also those with a folder for each source"""
+    return given.table(tables.LINES) if given.is_table else text.read_located_lines(given.spark, given.paths)
+
+
+def unopened_files(given: Input) -> DataFrame | text.TextFiles:
+    """text files or folders, of which only the files not yet counted are read"""
+    return given.table(tables.LINES) if given.is_table else text.TextFiles(given.spark, given.paths)
+
+
 def raw_files(given: Input) -> DataFrame:
     """files or folders, possibly compressed; as a table, rows of file_name and content"""
     return unpack_lines(given.table(tables.SCHEMAS["log_files"])) if given.is_table else lines(given)

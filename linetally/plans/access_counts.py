@@ -17,7 +17,7 @@ from linetally.operators.rows import OnMalformed
 from linetally.operators.skew import with_group_totals
 from linetally.sinks.tables import replace_table
 from linetally.sinks.text import replace_output
-from linetally.sources.text import read_counts
+from linetally.sources.text import read_published_counts
 from linetally.storage import paths
 from linetally.storage.scratch import checkpoint
 
@@ -70,7 +70,7 @@ def publish_counts_per_source(
 
 def publish_totals_of_sources(spark: SparkSession, output: str) -> DataFrame:
     """Add up the counts already in ``per_source`` into ``totals``, failing on a malformed one."""
-    partials = read_counts(spark, paths.join(output, PER_SOURCE)).withColumnRenamed("key", "ip")
+    partials = read_published_counts(spark, paths.join(output, PER_SOURCE)).withColumnRenamed("key", "ip")
     return _publish_totals(merge_counts(partials, "ip"), output)
 
 

@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from linetally.operators.counting import count_by_source_key
-from linetally.operators.logs import parse_hits
 from linetally.operators.ordering import number_rows, sort_by_key
-from linetally.operators.skew import lookup_join
+from linetally.plans.pending_files import Log, count_files, file_names
 from linetally.sinks.text import replace_output
 from linetally.storage import paths
 from linetally.storage.scratch import checkpoint, measure
@@ -19,7 +17,7 @@ PARTIALS = Table("partials", "step bigint, ip string, cnt bigint, files bigint",
 DONE_FILES = Table("done_files", "source_file string", key=("source_file",), append_only=True)
 
 
-def count_in_groups(log: DataFrame, output: str, groups: int = 16, stop_after: int | None = None) -> DataFrame | None:
+def count_in_groups(log: Log, output: str, groups: int = 16, stop_after: int | None = None) -> DataFrame | None:
     """Count the files not yet done, in groups that are each saved when finished, and then publish ``totals``.
 
     A run that dies, or that ``stop_after`` ends after so many groups, is continued by the next one with the same
@@ -27,13 +25,12 @@ def count_in_groups(log: DataFrame, output: str, groups: int = 16, stop_after: i
     """
     if groups < 1:
         raise ValueError(f"groups must be at least 1, not {groups}")
-    store = Store(log.sparkSession, paths.join(output, PROGRESS))
-    names = log.select("source_file").distinct()
+    names = file_names(log)
+    store = Store(names.sparkSession, paths.join(output, PROGRESS))
     pending = number_rows(names.join(store.read(DONE_FILES), "source_file", "left_anti"), "place", "source_file")
     name_ranges = _name_ranges(pending, groups)
     for first, last in name_ranges[:stop_after]:
-        in_group = F.col("source_file").between(first, last)
-        _count_group(store, log.where(in_group), pending.where(in_group))
+        _count_group(store, log, pending.where(F.col("source_file").between(first, last)))
     if stop_after is not None and stop_after < len(name_ranges):
         return None
     totals = store.read(PARTIALS).groupBy("ip").agg(F.sum("cnt").alias("cnt"), F.sum("files").alias("files"))
@@ -43,16 +40,14 @@ def count_in_groups(log: DataFrame, output: str, groups: int = 16, stop_after: i
 
 
 def _name_ranges(pending: DataFrame, groups: int) -> list[Row]:
-    """The first and last name of each group. A range of names reaches the scan, which then skips other files."""
+    """The first and last name of each group."""
     file_count = pending.agg(F.count("*")).scalar()
     grouped = pending.withColumn("group", F.floor((F.col("place") - 1) * groups / file_count)).groupBy("group")
     return sorted(grouped.agg(F.min("source_file"), F.max("source_file")).drop("group").collect())
 
 
-def _count_group(store: Store, log: DataFrame, files: DataFrame) -> None:
-    """Files that an earlier run finished may lie within the range of names, so the list of files decides."""
+def _count_group(store: Store, log: Log, files: DataFrame) -> None:
     listed = measure(files.select("source_file"))
-    per_file = lookup_join(count_by_source_key(parse_hits(log), "ip"), listed, ["source_file"], "left_semi")
-    partial = per_file.groupBy("ip").agg(F.sum("cnt").alias("cnt"), F.count("*").alias("files"))
+    partial = count_files(log, listed).groupBy("ip").agg(F.sum("cnt").alias("cnt"), F.count("*").alias("files"))
     step = F.lit(store.version + 1).cast("bigint")
     store.commit(Change(PARTIALS, partial.withColumn("step", step)), Change(DONE_FILES, listed.df))

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linetally.operators.counting import count_by_source_key, merge_counts, narrowed
-from linetally.operators.logs import parse_hits
-from linetally.operators.skew import lookup_join
+from linetally.operators.counting import merge_counts, narrowed
+from linetally.plans.pending_files import Log, count_files, file_names
 from linetally.plans.saved_counts import saved_totals
 from linetally.storage.scratch import checkpoint, measure
 from linetally.storage.store import Change, Store, Table
@@ -14,21 +13,21 @@ TOTALS = Table("totals", "ip string, cnt bigint", key=("ip",))
 APPLIED_FILES = Table("applied_files", "source_file string", key=("source_file",), append_only=True)
 
 
-def upsert_ip_totals(log: DataFrame, output: str, saved: DataFrame | None = None) -> DataFrame:
+def upsert_ip_totals(log: Log, output: str, saved: DataFrame | None = None) -> DataFrame:
     """Add the hits of log files not applied before to the stored totals, which begin as the saved counts.
 
-    Files are known by name; for files that change, see ``refresh_uploaded_files``. The names are committed together
-    with the totals, so neither a rerun nor a stop can count a file twice.
+    Text files are known by their paths, and those in a table by name; for files that change, see
+    ``refresh_uploaded_files``. The files are committed together with the totals, so neither a rerun nor a stop can
+    count one twice.
 
     Returns ``[ip, old_cnt, added_cnt, cnt, action]`` for every address.
     """
-    store = Store(log.sparkSession, output)
+    names = file_names(log)
+    store = Store(names.sparkSession, output)
     if saved is not None and not store.holds(TOTALS):
         store.commit(Change(TOTALS, saved_totals(saved).withColumnRenamed("key", "ip")))
-    names = log.select("source_file").distinct()
     new_files = measure(names.join(store.read(APPLIED_FILES), "source_file", "left_anti"))
-    per_file = lookup_join(count_by_source_key(parse_hits(log), "ip"), new_files, ["source_file"], "left_semi")
-    merged = checkpoint(_merge(store.read(TOTALS), merge_counts(per_file, "ip")))
+    merged = checkpoint(_merge(store.read(TOTALS), merge_counts(count_files(log, new_files), "ip")))
     if new_files.rows:
         store.commit(Change(TOTALS, merged.where(F.col("action") != "unchanged")), Change(APPLIED_FILES, new_files.df))
     return merged

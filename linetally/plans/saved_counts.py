@@ -60,9 +60,11 @@ def validate_saved_counts(lines: DataFrame, output: str) -> DataFrame:
 def compact_saved_counts(lines: DataFrame, output: str) -> DataFrame:
     """Fold the partial files of each source into ``per_source/source=<stem>``, with one line per key.
 
-    Nothing is published unless the grand total equals that of a separate pass over the input.
+    Files that are in such a folder already keep its source. Nothing is published unless the grand total equals that of
+    a separate pass over the input.
     """
-    partials = parse_counts(lines, on_malformed="drop").withColumn("source", file_stem(F.col("source_file")))
+    source = F.col("source") if "source" in lines.columns else file_stem(F.col("source_file"))
+    partials = parse_counts(lines, on_malformed="drop").withColumn("source", source)
     compacted = measure(merge_counts(partials, "source", "key"), grand_total=wide_sum("cnt"))
     before, after = partials.agg(wide_sum("cnt")).first()[0], compacted.totals["grand_total"]
     if before != after:
@@ -77,11 +79,13 @@ def export_sequence_files(lines: DataFrame, output: str) -> DataFrame:
 
     Returns ``[key, records, cnt]``, totalled from the written files.
     """
+    paths.require_absent(lines.sparkSession, paths.join(output, RECORDS))
     typed = classify_counts(lines)
     fits = fits_record(F.col("cnt"))
-    write_sequence_file(typed.where(fits).select("key", "cnt"), paths.join(output, RECORDS))
     status = F.when((F.col("status") == "ok") & ~fits, "beyond_32_bits").otherwise(F.col("status"))
     _quarantine(typed.withColumn("status", status), output)
+    # Last, because records are never overwritten: a run that stops before this point can simply be repeated.
+    write_sequence_file(typed.where(fits).select("key", "cnt"), paths.join(output, RECORDS))
     return total_records(read_sequence_file(lines.sparkSession, paths.join(output, RECORDS)))
 
 

@@ -8,7 +8,7 @@ from linetally.operators import counting, ordering, ranking
 from linetally.queries.inputs import HITS, SOURCE, read_hits
 from linetally.sinks import sequence_files, text
 from linetally.sources.sequence_files import read_sequence_file
-from linetally.sources.text import read_counts, read_per_source_counts
+from linetally.sources.text import read_per_source_counts, read_published_counts
 from linetally.storage.scratch import scratch_path
 
 COUNT_BY_KEY_SQL = f"SELECT ip, count(*) AS cnt FROM {HITS} GROUP BY ip"
@@ -68,7 +68,7 @@ def write_delimited(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the hits per address as sorted text, and return them as written."""
     output = scratch_path(spark, "totals")
     text.write_delimited(sort_by_key(spark, sf_dir), output, sep=",")
-    return read_counts(spark, output).withColumnRenamed("key", "ip")
+    return read_published_counts(spark, output).withColumnRenamed("key", "ip")
 
 
 WRITE_PER_SOURCE_SQL = f"SELECT {SOURCE} AS source, ip, cnt FROM ({COUNT_BY_SOURCE_KEY_SQL})"
@@ -90,7 +90,7 @@ def replace_output(spark: SparkSession, sf_dir: str) -> DataFrame:
     output = scratch_path(spark, "totals")
     text.replace_output(count_by_key(spark, sf_dir), output)
     text.replace_output(top_count_levels(spark, sf_dir).drop("count_level"), output)
-    return read_counts(spark, output).withColumnRenamed("key", "ip")
+    return read_published_counts(spark, output).withColumnRenamed("key", "ip")
 
 
 WRITE_SEQUENCE_FILE_SQL = COUNT_BY_KEY_SQL

@@ -1,10 +1,12 @@
 """Files and folders of UTF-8 text.
 
-All readers search folders recursively, skip names that start with ``_`` or ``.``, unpack compressed files, drop a
-leading byte-order mark, replace invalid bytes with U+FFFD, and end lines at LF, CR LF or CR.
+The readers of input search folders recursively, skip names that start with ``_`` or ``.``, unpack compressed files, drop a
+leading byte-order mark, replace invalid bytes with U+FFFD, and end lines at LF, CR LF or CR. The readers of
+published counts give back exactly what was written.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,14 +15,36 @@ from linetally.functions.fields import file_stem, is_hidden_file
 from linetally.operators.pairs import parse_pairs
 from linetally.operators.rows import OnMalformed
 from linetally.operators.saved_counts import parse_counts
+from linetally.operators.skew import lookup_join
 from linetally.session import set_defaults
 from linetally.storage.paths import join, last_match
+from linetally.storage.scratch import measure
 
 Paths = str | Sequence[str]
 
 # Maps bytes to characters one to one, so lengths stay byte counts even where the UTF-8 is invalid.
 _RAW_BYTES = "ISO-8859-1"
 _SPLIT = ["_path", "_split_start"]
+_MARK = "\ufeff"
+_GLOB_CHARACTER = r"[\\*?\[\]{}]"
+
+
+@dataclass(frozen=True)
+class TextFiles:
+    """The files under some paths, for jobs that choose among them before they open any."""
+
+    spark: SparkSession
+    paths: Paths
+
+    def names(self) -> DataFrame:
+        """``[source_file]``: the whole path of each file that is not empty."""
+        listing = self.spark.read.format("binaryFile").load(_as_list(self.paths), recursiveFileLookup=True)
+        return listing.select(F.col("path").alias("source_file")).distinct()
+
+    def lines_of(self, names: DataFrame) -> DataFrame:
+        """``[source_file, line]`` for one or more of the ``names``. Spark plans every scan from such a list of paths."""
+        chosen = names.select(F.regexp_replace("source_file", _GLOB_CHARACTER, r"\\$0")).collect()
+        return _scan(self.spark, [path for (path,) in chosen]).select(F.col("_path").alias("source_file"), "line")
 
 
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -37,7 +61,8 @@ def read_located_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """``[source_file, source, line_no, byte_offset, line]``: each line with its place in its file.
 
     Offsets count the bytes of the unpacked text after any byte-order mark. Finding the places takes a second scan
-    and a shuffle, so jobs that do not report them use ``read_lines_with_source``.
+    and a shuffle, so jobs that do not report them use ``read_lines_with_source``. The ``source`` of a part file in a
+    ``source=<name>`` folder is that name.
     """
     # Spark's reader does not say which ending it removed, so it splits at LF alone and CR is handled here.
     record = F.col("record")
@@ -61,7 +86,7 @@ def read_located_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     located = _sum_earlier(lines, ["line_no", "byte_offset"], within=["_path"], order=["_record_id", "_position"])
     return located.select(
         "source_file",
-        file_stem(F.col("source_file")).alias("source"),
+        F.coalesce(_published_source(F.col("_path")), file_stem(F.col("source_file"))).alias("source"),
         (F.col("line_no") + 1).alias("line_no"),
         "byte_offset",
         "line",
@@ -87,11 +112,16 @@ def read_counts(spark: SparkSession, paths: Paths, sep: str = ",", on_malformed:
     return parse_counts(read_lines(spark, paths), sep, on_malformed)
 
 
+def read_published_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """``[key, cnt]`` from all files under a folder made by the text sinks. A malformed line is an error."""
+    return parse_counts(_as_written(spark.read.schema("line string").text(folder, recursiveFileLookup=True)))
+
+
 def read_per_source_counts(spark: SparkSession, folder: str, by: str = "source") -> DataFrame:
     """``[by, key, cnt]`` from a folder made by ``write_per_source``. A source named ``007`` stays ``007``."""
     schema = f"line string, {by} string"
     has_sources = last_match(spark, join(folder, f"{by}=*")) is not None
-    lines = spark.read.schema(schema).text(folder) if has_sources else spark.createDataFrame([], schema)
+    lines = _as_written(spark.read.schema(schema).text(folder)) if has_sources else spark.createDataFrame([], schema)
     return parse_counts(lines).select(by, "key", "cnt")
 
 
@@ -101,15 +131,50 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000)
     return _describe(raw).select("source_file", "line")
 
 
+def _as_list(paths: Paths) -> list[str]:
+    return [paths] if isinstance(paths, str) else list(paths)
+
+
 def _scan(spark: SparkSession, paths: Paths, **options: str) -> DataFrame:
-    locations = [paths] if isinstance(paths, str) else list(paths)
-    return _describe(spark.read.text(locations, recursiveFileLookup=True, **options))
+    return _describe(spark.read.text(_as_list(paths), recursiveFileLookup=True, **options))
+
+
+def _as_written(raw: DataFrame) -> DataFrame:
+    """Give the first line of a part file back the U+FEFF that Spark's reader took for a byte-order mark.
+
+    The sinks end every line with LF, so such a file is longer than its lines by just that character.
+    """
+    _pin_splits(raw.sparkSession)
+    lines = raw.select("*", "_metadata.file_path", "_metadata.file_block_start", "_metadata.file_size")
+    lines = lines.withColumn("_record_id", F.monotonically_increasing_id())
+    first_lines = lines.groupBy("file_path").agg(
+        F.min_by("_record_id", F.struct("file_block_start", "_record_id")).alias("_record_id"),
+        (F.max("file_size") - F.sum(F.octet_length("line") + 1)).alias("_lost"),
+    )
+    is_plain_part = F.col("file_path").rlike(r"/part-[^/]*\.txt\z")
+    shortened = first_lines.where(is_plain_part & (F.col("_lost") == len(_MARK.encode()))).drop("file_path")
+    line = F.when(F.col("_lost").isNull(), F.col("line")).otherwise(F.concat(F.lit(_MARK), "line"))
+    return lookup_join(lines, measure(shortened), ["_record_id"], "left").withColumn("line", line).select(*raw.columns)
+
+
+def _unescaped(text: Column) -> Column:
+    """Spark reports paths in URI form, where a plus sign stands for itself."""
+    return F.when(text.contains("%"), F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
+
+
+def _published_source(path: Column) -> Column:
+    """The name is escaped twice: into the name of a folder, and that into a URI."""
+    return _unescaped(_unescaped(F.nullif(F.regexp_extract(path, r"/source=([^/]*)/part-[^/]*\z", 1), F.lit(""))))
+
+
+def _pin_splits(spark: SparkSession) -> None:
+    """Make two scans cut the files alike. Left unset, this follows the number of executors, which can change between."""
+    set_defaults(spark, {"spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism})
 
 
 def _describe(raw: DataFrame) -> DataFrame:
-    # Spark reports the name in URI form, where a plus sign stands for itself.
     escaped = F.col("_metadata.file_name")
-    name = F.when(escaped.contains("%"), F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))).otherwise(escaped)
+    name = _unescaped(escaped)
     return raw.where(~is_hidden_file(escaped)).select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_split_start"),
@@ -129,9 +194,7 @@ def _sum_earlier(lines: DataFrame, sizes: list[str], within: list[str], order: l
 
     The running sum covers one input split, however large the file; the earlier splits contribute their totals.
     """
-    # Both scans must cut the files alike. Left unset, this follows the number of executors, which can change between.
-    spark = lines.sparkSession
-    set_defaults(spark, {"spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism})
+    _pin_splits(lines.sparkSession)
     # By length first, so that part 100000 comes after part 99999.
     earlier_splits = Window.partitionBy(*within).orderBy(F.length("_path"), *_SPLIT)
     in_split = Window.partitionBy(*_SPLIT).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

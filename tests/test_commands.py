@@ -8,8 +8,11 @@ import pytest
 
 from linetally.cli.commands import COMMANDS
 from linetally.cli.main import main
+from linetally.plans import access_counts, running_totals
 from linetally.plans.word_index import look_up
 from linetally.sources.tables import SCHEMAS
+from linetally.sources.text import read_per_source_counts
+from linetally.storage.store import Store
 from tests.helpers import arrow_table, sorted_rows, write_files, written_lines, written_per_source
 
 TEXT = {"a.txt": ["red blue red", " red  blue ", "", "   "], "b.txt": ["Red\tblue,", "café it's x_1"], ".swap": ["red"]}
@@ -228,3 +231,34 @@ def test_every_command_explains_itself_and_demands_its_paths(command, capsys):
     assert "OUTPUT" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="2"):
         main([command])
+
+
+@pytest.mark.parametrize("command", ["upsert-ip-totals", "access-totals-resumable"])
+def test_counted_files_are_known_by_path_and_never_opened_again(spark, run, out, tmp_path, command):
+    log, monday, tuesday = gzip.compress(b"a,u,2016-09-27 13:00:00\n"), tmp_path / "in/d1", tmp_path / "in/d[2] {%20}+é"
+    write_files(monday, {"access.gz": log})
+    assert run(command, {}) == 0
+    # Cut short on purpose, so that reading it again would fail.
+    write_files(monday, {"access.gz": log[:15]})
+    write_files(tuesday, {"access.gz": log})
+    assert run(command, {}) == run(command, {}) == 0
+    if command == "upsert-ip-totals":
+        assert sorted_rows(Store(spark, str(out)).read(running_totals.TOTALS)) == [("a", 2)]
+    else:
+        assert written_lines(out / "totals") == ["a,2,2"]
+
+
+def test_published_counts_keep_an_address_that_starts_like_a_byte_order_mark(spark, run, out):
+    hit = "1.1.1.1,u,2016-09-27 13:00:00"
+    logs = {"a.log": ["header", f"\ufeff{hit}", f"\ufeff\ufeff{hit}"], "b.log": [hit]}
+    assert run("access-counts-per-source", logs, *RANGE) == 0
+    expected = [("b", "1.1.1.1", 1), ("a", "\ufeff1.1.1.1", 1), ("a", "\ufeff\ufeff1.1.1.1", 1)]
+    assert sorted_rows(read_per_source_counts(spark, str(out / "per_source"))) == sorted(expected)
+    assert sorted_rows(access_counts.publish_totals_of_sources(spark, str(out))) == [row[1:] for row in expected]
+
+
+def test_published_sources_stay_apart_when_compacted(run, out, tmp_path):
+    hits = ["1.1.1.1,u,2016-09-27 13:00:00"]
+    assert run("access-counts-per-source", {"a.log": hits, "b +%41=é.log": hits * 2}, *RANGE) == 0
+    assert main(["compact-saved-counts", str(out / "per_source"), str(tmp_path / "compact")]) == 0
+    assert written_per_source(tmp_path / "compact" / "per_source") == written_per_source(out / "per_source")
