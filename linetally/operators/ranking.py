@@ -25,11 +25,6 @@ def count_histogram(counts: DataFrame, by: Sequence[str] = (), count: str = "cnt
     return histogram.withColumn("count_level", F.row_number().over(highest_first))
 
 
-def with_count_level(counts: DataFrame, by: Sequence[str] = (), count: str = "cnt") -> DataFrame:
-    """Add every row's ``count_level`` within its group."""
-    return spread_join(counts, count_histogram(counts, by, count).drop("keys"), [*by, count])
-
-
 def top_count_levels(counts: DataFrame, levels: int = 10, by: Sequence[str] = ()) -> DataFrame:
     """The rows on the highest ``levels`` count levels of their group, ties included, with ``count_level``."""
     if levels < 1:

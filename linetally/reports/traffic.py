@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from linetally.functions.clock import HOUR, slot_number, slot_start
 from linetally.functions.networks import networks_of
 from linetally.operators.counting import count_by_key, count_by_source_key
-from linetally.operators.ranking import count_histogram, with_count_level
-from linetally.operators.skew import spread_join
+from linetally.operators.ranking import count_histogram
+from linetally.operators.skew import lookup_join, spread_join
+from linetally.storage.scratch import checkpoint, measure
 
 _TRAILING_HOURS = 24
 
@@ -34,16 +35,12 @@ def top_ips_per_source(hits: DataFrame, levels: int = 10) -> DataFrame:
 
 def top_ips_daily_movement(hits: DataFrame, levels: int = 10) -> DataFrame:
     """List each day's busiest addresses with their count and level on the day before."""
-    by_day = Window.partitionBy("ip").orderBy("day")
-
-    def yesterday(column: str) -> Column:
-        return F.when(F.datediff("day", F.lag("day").over(by_day)) == 1, F.lag(column).over(by_day))
-
-    return (
-        with_count_level(daily_counts(hits), ["day"])
-        .withColumns({"prev_cnt": F.coalesce(yesterday("cnt"), F.lit(0)), "prev_level": yesterday("count_level")})
-        .where(F.col("count_level") <= levels)
-    )
+    counts = checkpoint(daily_counts(hits))
+    ranked = lookup_join(counts, measure(count_histogram(counts, ["day"]).drop("keys")), ["day", "cnt"])
+    top = measure(ranked.where(F.col("count_level") <= levels))
+    day_before = ranked.withColumn("day", F.date_add("day", 1)).toDF("day", "ip", "prev_cnt", "prev_level")
+    wanted = lookup_join(day_before, top.select("day", "ip"), ["day", "ip"], "left_semi")
+    return top.df.join(wanted, ["day", "ip"], "left").fillna({"prev_cnt": 0})
 
 
 def hourly_traffic(hits: DataFrame, start: datetime, hours: int) -> DataFrame:

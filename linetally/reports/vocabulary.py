@@ -1,25 +1,25 @@
 """What a corpus's words say about it. Every function takes lines; words are normalized unless stated otherwise."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linetally.functions.hashing import fingerprint
+from linetally.functions.tokens import normalized_words, space_tokens, whitespace_tokens
 from linetally.operators.counting import count_by_key, count_by_source_key
 from linetally.operators.ranking import count_histogram
 from linetally.operators.skew import lookup_join, with_group_totals
-from linetally.operators.words import nearby_words, tokenize_normalized, tokenize_space, tokenize_whitespace
+from linetally.operators.words import nearby_words, tokenize_normalized
 from linetally.storage.scratch import checkpoint, measure
 
-_RULES = {"space_cnt": tokenize_space, "whitespace_cnt": tokenize_whitespace, "normalized_cnt": tokenize_normalized}
+_RULES = {"space_cnt": space_tokens, "whitespace_cnt": whitespace_tokens, "normalized_cnt": normalized_words}
 
 
 def tokenizer_comparison(lines: DataFrame) -> DataFrame:
     """Put each word's counts under the three word rules side by side."""
-    tokens = [tokenize(lines).select("word", F.lit(rule).alias("rule")) for rule, tokenize in _RULES.items()]
-    counts = [F.count_if(F.col("rule") == rule).alias(rule) for rule in _RULES]
-    return reduce(DataFrame.unionByName, tokens).groupBy("word").agg(*counts)
+    by_rule = F.array(*[split(F.col("line")) for split in _RULES.values()])
+    tokens = lines.select(F.posexplode(by_rule).alias("rule", "words")).select("rule", F.explode("words").alias("word"))
+    counts = [F.count_if(F.col("rule") == number).alias(rule) for number, rule in enumerate(_RULES)]
+    return tokens.groupBy("word").agg(*counts)
 
 
 def word_frequency_spectrum(lines: DataFrame) -> DataFrame:
