@@ -57,13 +57,11 @@ def live_top_ips(feed: DataFrame, output: str, levels: int = 10, interval: str |
     store = Store(feed.sparkSession, output)
 
     def changes(changed: Measured) -> list[Change]:
-        # The calendar bounds this list, and as a plain filter it lets the scans skip all other days.
-        days = changed.df.select(F.unix_date("day")).distinct().collect()
-        touched = F.col("day").isin([F.date_from_unix_date(F.lit(day)) for (day,) in days])
-        counts = store.read(DAILY_COUNTS).where(touched).unionByName(changed.df)
-        current = counts.groupBy("day", "ip").agg(F.max("cnt").alias("cnt"))
+        days = measure(changed.df.select("day").distinct())
+        earlier = lookup_join(store.read(DAILY_COUNTS), days, ["day"], "left_semi")
+        outdated = lookup_join(store.read(DAILY_TOP), days, ["day"], "left_semi")
+        current = earlier.unionByName(changed.df).groupBy("day", "ip").agg(F.max("cnt").alias("cnt"))
         top = top_count_levels(current, levels, by=["day"])
-        outdated = store.read(DAILY_TOP).where(touched)
         return [Change(DAILY_COUNTS, changed.df), Change(DAILY_TOP, top, removals=outdated)]
 
     run(into_store(daily_counts(feed_hits(feed)), store, changes), store.spark, interval)

@@ -13,6 +13,8 @@ from linetally.streaming.runner import into_files, run
 
 INGESTED = "ingested"
 
+_PLACE = ["source_file", "byte_offset"]
+
 
 def first_seen(rows: DataFrame, identity: list[str]) -> DataFrame:
     """The first row of a stream for each ``identity``, however long ago that came."""
@@ -28,12 +30,12 @@ def first_seen(rows: DataFrame, identity: list[str]) -> DataFrame:
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """Each line of the feed once. Equal text at another place in a file is another line."""
-    return first_seen(feed, ["source_file", "byte_offset"])
+    return first_seen(feed, _PLACE)
 
 
 def feed_hits(feed: DataFrame) -> DataFrame:
-    """The hits of the feed, each once."""
-    return parse_hits(first_deliveries(feed))
+    """The hits of the feed, each once. They are parsed first, so that no raw line is shuffled."""
+    return first_seen(parse_hits(feed).select(*_PLACE, "ip", "ts"), _PLACE)
 
 
 def ingest_feed(feed: DataFrame, output: str, interval: str | None = None) -> DataFrame:

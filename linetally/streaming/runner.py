@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from linetally.session import overridden, unless_set
+from linetally.session import is_local, overridden, unless_set
 from linetally.storage import paths
 from linetally.storage.scratch import Measured, measure
 from linetally.storage.store import Change, Store
@@ -45,8 +45,9 @@ def into_files(rows: DataFrame, path: str, *partition_by: str) -> DataStreamWrit
 def run(writer: DataStreamWriter, spark: SparkSession, interval: str | None) -> None:
     """Run a stream until it has caught up or, with an ``interval``, until it is stopped."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-    with overridden(spark, unless_set(spark, defaults)):
+    # The checkpoint keeps this number for good, so on a cluster it must not follow the executors of the moment.
+    partitions = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism} if is_local(spark) else {}
+    with overridden(spark, unless_set(spark, _STATE_DEFAULTS | partitions)):
         query = writer.trigger(**trigger).start()
     try:
         query.awaitTermination()
