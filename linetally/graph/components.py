@@ -22,12 +22,18 @@ def numbered_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     while not merges or not edges.isEmpty():
-        merges.append(_pick_leaders(edges, draw=len(merges)))
-        edges = stage(undirected(relabel(edges, merges[-1], "src", "dst").where(F.col("src") != F.col("dst"))))
-    groups = with_group_totals(_final_leaders(merges), ["leader"], component=F.min("node"), component_size=F.count("*"))
+        leaders, edges = contract(edges, draw=len(merges))
+        merges.append(leaders)
+    groups = with_group_totals(final_leaders(merges), ["leader"], component=F.min("node"), component_size=F.count("*"))
     return groups.drop("leader")
 
 
+def contract(edges: DataFrame, draw: int) -> tuple[Measured, DataFrame]:
+    """One pass: each node's ``[node, leader]``, and the stored edges that remain between the leaders."""
+    leaders = _pick_leaders(edges, draw)
+    return leaders, stage(undirected(relabel(edges, leaders, "src", "dst").where(F.col("src") != F.col("dst"))))
+
+
 def _pick_leaders(edges: DataFrame, draw: int) -> Measured:
     """``[node, leader]``. Each node picks its luckiest neighbour, and follows that one or its pick, the luckier."""
 
@@ -40,7 +46,7 @@ def _pick_leaders(edges: DataFrame, draw: int) -> Measured:
     return measure(two_steps.select(F.col("src").alias("node"), leader.alias("leader")))
 
 
-def _final_leaders(merges: list[Measured]) -> DataFrame:
+def final_leaders(merges: list[Measured]) -> DataFrame:
     """``[node, leader]``: where each node's chain of leaders ends, resolved from the smallest table up."""
     resolved = merges[-1]
     for leaders in reversed(merges[:-1]):
