@@ -1,10 +1,9 @@
 """Groups of strings become sorted, delimited lists. Repeated items stay and empty ones are left out."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linetally.operators.ordering import number_rows
-from linetally.operators.skew import join_on, split_hot
+from linetally.operators.skew import PIECE, in_sorted_pieces, join_on, whole_and_pieces
 
 
 def group_concat(df: DataFrame, key: str, value: str, sep: str = ",") -> DataFrame:
@@ -13,24 +12,19 @@ def group_concat(df: DataFrame, key: str, value: str, sep: str = ",") -> DataFra
     A hot key's values are sorted and joined by many tasks, one range each, and only the finished pieces of text
     meet. The list must still fit one row (2 GB); ``group_pages`` has no such limit.
     """
-    ordinary, hot = split_hot(df.select(key, _as_item(value)), [key])
-    joined = F.array_join(_sorted_items(), sep).alias("items")
-    pieces = (
-        _with_origin(hot)
-        .repartitionByRange(key, "_item", "_origin")
-        .groupBy(key, F.spark_partition_id().alias("_piece"))
-        .agg(joined)
-    )
-    assembled = pieces.groupBy(key).agg(F.array_join(collect_in_order("_piece", _as_item("items")), sep).alias("items"))
-    return ordinary.groupBy(key).agg(joined).unionByName(assembled)
+    items = in_sorted_pieces(df.select(key, _as_item(value)), key, "_item")
+    whole, pieces = whole_and_pieces(items, [key], F.array_join(_sorted_items(), sep).alias("items"))
+    assembled = pieces.groupBy(key).agg(F.array_join(collect_in_order(PIECE, _as_item("items")), sep).alias("items"))
+    return whole.unionByName(assembled)
 
 
 def group_pages(df: DataFrame, key: str, value: str, page_size: int, sep: str = ",") -> DataFrame:
     """``[key, page_no, item_cnt, items]``: each key's list cut into pages. No task ever holds a hot key's list."""
     if page_size < 1:
         raise ValueError(f"page_size must be at least 1, not {page_size}")
-    ordinary, hot = split_hot(df.select(key, _as_item(value)).where(F.col("_item").isNotNull()), [key])
-    pages = _sliced_pages(ordinary, key, page_size).unionByName(_numbered_pages(hot, key, page_size))
+    items = in_sorted_pieces(df.select(key, _as_item(value)).where(F.col("_item").isNotNull()), key, "_item")
+    whole, pieces = whole_and_pieces(items, [key], _sorted_items().alias("_all"))
+    pages = _sliced_pages(whole, key, page_size).unionByName(_numbered_pages(pieces, key, page_size))
     return pages.select(
         key,
         (F.col("_index") + 1).cast("int").alias("page_no"),
@@ -44,21 +38,19 @@ def collect_in_order(position: str, piece: Column) -> Column:
     return F.sort_array(F.collect_list(F.struct(position, piece.alias("piece"))))["piece"]
 
 
-def _sliced_pages(items: DataFrame, key: str, size: int) -> DataFrame:
-    return (
-        items.groupBy(key)
-        .agg(_sorted_items().alias("_all"))
-        .select("*", F.posexplode(F.sequence(F.lit(1), F.size("_all"), F.lit(size))).alias("_index", "_start"))
-        .select(key, "_index", F.slice("_all", "_start", size).alias("_page"))
-    )
+def _sliced_pages(lists: DataFrame, key: str, size: int) -> DataFrame:
+    starts = F.posexplode(F.sequence(F.lit(1), F.size("_all"), F.lit(size))).alias("_index", "_start")
+    return lists.select("*", starts).select(key, "_index", F.slice("_all", "_start", size).alias("_page"))
 
 
-def _numbered_pages(hot_items: DataFrame, key: str, size: int) -> DataFrame:
-    numbered = number_rows(_with_origin(hot_items), "_place", key, "_item", "_origin")
-    # One row per hot key, and those are bounded in number.
-    starts = F.broadcast(numbered.groupBy(key).agg(F.min("_place").alias("_start")))
-    index = F.floor((F.col("_place") - F.col("_start")) / size).alias("_index")
-    return join_on(numbered, starts, [key]).groupBy(key, index).agg(_sorted_items().alias("_page"))
+def _numbered_pages(pieces: DataFrame, key: str, size: int) -> DataFrame:
+    # One row per piece, and those are bounded in number.
+    sizes = pieces.select(key, PIECE, F.size("_all").alias("_size"))
+    before = F.sum("_size").over(Window.partitionBy(key).orderBy(PIECE)) - F.col("_size")
+    placed = join_on(pieces, F.broadcast(sizes.select(key, PIECE, before.alias("_before"))), [key, PIECE])
+    numbered = placed.select(key, "_before", F.posexplode("_all").alias("_place", "_item"))
+    index = F.floor((F.col("_before") + F.col("_place")) / size).alias("_index")
+    return numbered.groupBy(key, index).agg(_sorted_items().alias("_page"))
 
 
 def _as_item(column: str) -> Column:
@@ -67,8 +59,3 @@ def _as_item(column: str) -> Column:
 
 def _sorted_items() -> Column:
     return F.sort_array(F.collect_list("_item"))
-
-
-def _with_origin(items: DataFrame) -> DataFrame:
-    """Tag rows with their input partition, which lets a range sort divide even a flood of identical rows."""
-    return items.withColumn("_origin", F.spark_partition_id())

@@ -19,9 +19,12 @@ MAX_HOT_KEYS = 100_000
 MAX_SPLITS = 10_000
 
 SALT = "_salt"
+PIECE = "_piece"
 
 # How many of its rows must be seen to know the size of a barely hot key within a few percent.
 _ROWS_TO_SEE = 1000
+# And how many to know it within a half.
+_ROWS_TO_GLIMPSE = 20
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], copies: bool = False, limit: int | None = None) -> DataFrame:
@@ -43,10 +46,34 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], copies: bool = False, limit:
     )
 
 
-def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows of ordinary keys, and the rows of the hot ones."""
-    hot = F.broadcast(hot_keys(rows, keys, copies=True).select(*keys))
-    return join_on(rows, hot, keys, "left_anti"), join_on(rows, hot, keys, "left_semi")
+def in_sorted_pieces(rows: DataFrame, key: str, item: str) -> DataFrame:
+    """Add ``PIECE``, which numbers ascending ranges of a hot key's items and is null for the other keys.
+
+    Equal items are told apart by their input partition, so even a flood of one row is divided. The ranges are drawn
+    in a light pass of their own and saved, so a retried task puts each row in the same one.
+    """
+    limit, placed = hot_key_rows(rows.sparkSession), rows.withColumn("_origin", F.spark_partition_id())
+    drawn = measure(placed.withColumn("_lot", F.rand(0) * limit).where(F.col("_lot") < _ROWS_TO_GLIMPSE)).df
+    hot = F.broadcast(hot_keys(drawn, [key], copies=True, limit=min(limit, _ROWS_TO_GLIMPSE)))
+    bounds = measure(join_on(drawn.where("_lot < 1"), hot, [key], "left_semi").orderBy("_lot").limit(MAX_HOT_KEYS))
+    if not bounds.rows:
+        return rows.withColumn(PIECE, F.lit(None).cast("int"))
+
+    place = F.struct(item, "_origin")
+    ranges = F.broadcast(bounds.df.groupBy(key).agg(F.sort_array(F.collect_set(place)).alias("_bounds")))
+    tagged = join_on(placed, ranges, [key], "left").withColumn(PIECE, F.when(F.isnotnull("_bounds"), 0))
+    # A binary search among the bounds, unrolled so that it runs in generated code.
+    for power in reversed(range(bounds.rows.bit_length())):
+        further = F.col(PIECE) + 2**power
+        tagged = tagged.withColumn(PIECE, F.when(F.get("_bounds", further - 1) <= place, further).otherwise(F.col(PIECE)))
+    return tagged.drop("_bounds", "_origin")
+
+
+def whole_and_pieces(rows: DataFrame, keys: Sequence[str | Column], *aggregates: Column) -> tuple[DataFrame, DataFrame]:
+    """Aggregate by ``keys`` and ``PIECE`` in one shuffle. Gives the finished groups, and the pieces of the others."""
+    # Spark would push a filter on the piece itself below the shuffle, and then scan and shuffle once for each side.
+    groups = rows.groupBy(*keys, PIECE).agg(*aggregates, (F.count(PIECE) == 0).alias("_whole"))
+    return groups.where("_whole").drop("_whole", PIECE), groups.where(~F.col("_whole")).drop("_whole")
 
 
 def salted(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linetally.functions.hashing import fingerprint
 from linetally.operators.lists import collect_in_order
-from linetally.operators.skew import split_hot, with_group_totals
+from linetally.operators.skew import PIECE, hot_keys, join_on, whole_and_pieces, with_group_totals
 from linetally.operators.words import tokenize_normalized
 from linetally.sinks.tables import replace_table
 from linetally.storage import paths
@@ -21,13 +21,22 @@ def inverted_word_index(lines: DataFrame) -> DataFrame:
 
     A very long file is indexed in slices, which many tasks share, and only their finished lists are put together.
     """
-    ordinary, long = split_hot(lines.select("source_file", "byte_offset", "line"), ["source_file"])
-    slices = _postings(long.withColumn("slice", F.floor(F.col("byte_offset") / _SLICE_BYTES)), "slice")
-    assembled = slices.groupBy("word", "source_file").agg(
-        F.sum("cnt").alias("cnt"), F.flatten(collect_in_order("slice", F.col("byte_offsets"))).alias("byte_offsets")
+    return with_group_totals(stage(postings(lines)), ["word"], files=F.count("*"))
+
+
+def postings(lines: DataFrame) -> DataFrame:
+    """``[word, source_file, cnt, byte_offsets]``. The text is read once, after a count of each file's lines."""
+    long_files = F.broadcast(hot_keys(lines, ["source_file"], copies=True))
+    piece = F.when(F.isnotnull("_splits"), F.floor(F.col("byte_offset") / _SLICE_BYTES)).alias(PIECE)
+    sliced = join_on(lines, long_files, ["source_file"], "left").select("source_file", "byte_offset", "line", piece)
+    keys, offsets = ["word", "source_file"], F.array_distinct(F.sort_array(F.collect_list("byte_offset")))
+    whole, slices = whole_and_pieces(
+        tokenize_normalized(sliced), [fingerprint(*keys), *keys], F.count("*").alias("cnt"), offsets.alias("byte_offsets")
+    )
+    assembled = slices.groupBy(*keys).agg(
+        F.sum("cnt").alias("cnt"), F.flatten(collect_in_order(PIECE, F.col("byte_offsets"))).alias("byte_offsets")
     )
-    postings = stage(_postings(ordinary).unionByName(assembled))
-    return with_group_totals(postings, ["word"], files=F.count("*"))
+    return whole.select(*assembled.columns).unionByName(assembled)
 
 
 def publish_word_index(lines: DataFrame, output: str) -> DataFrame:
@@ -39,13 +48,3 @@ def publish_word_index(lines: DataFrame, output: str) -> DataFrame:
 def look_up(spark: SparkSession, output: str, word: str) -> DataFrame:
     """The rows of one normalized word in a published index."""
     return spark.read.parquet(paths.join(output, INDEX)).where(F.col("word") == word)
-
-
-def _postings(lines: DataFrame, *within: str) -> DataFrame:
-    keys, offsets = ["word", "source_file", *within], F.collect_list("byte_offset")
-    return (
-        tokenize_normalized(lines)
-        .groupBy(fingerprint(*keys), *keys)
-        .agg(F.count("*").alias("cnt"), F.array_distinct(F.sort_array(offsets)).alias("byte_offsets"))
-        .select(*keys, "cnt", "byte_offsets")
-    )

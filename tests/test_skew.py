@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from linetally.graph.routes import routes_along
 from linetally.operators import lists, ordering, ranking, skew
-from linetally.plans import access_counts, word_counts
+from linetally.plans import access_counts, word_counts, word_index
 from linetally.queries import log_lines, traffic, words
+from linetally.queries.inputs import read_pairs
 from linetally.session import BROADCAST_BYTES, overridden
 from linetally.sources.tables import read_table
 from linetally.storage.scratch import measure
@@ -68,6 +69,21 @@ class TestHotKeys:
         expected = [("hot", number, len(page), ",".join(page)) for number, page in enumerate(pages, 1)]
         assert sorted_rows(lists.group_pages(data, "key", "item", 70)) == [("cold", 1, 1, "x"), *expected]
 
+    def test_pieces_divide_a_hot_key_into_ascending_ranges(self, spark):
+        tagged = rows(skew.in_sorted_pieces(frame(spark, SKEWED, KEYED), "key", "item"))
+        pieces = [piece for _, piece in sorted((item, piece) for key, item, piece in tagged if key == "hot")]
+        assert pieces == sorted(pieces)
+        assert max(Counter(pieces).values()) < len(pieces) / 10
+        assert {piece for key, _, piece in tagged if key not in ("hot", None)} == {None}
+
+    def test_lists_are_built_from_one_scan_once_their_pieces_are_known(self, spark, data_dir):
+        pairs = read_pairs(spark, f"{data_dir}/sf0.001")
+        postings = word_index.postings(read_table(spark, f"{data_dir}/sf0.001", "text_lines"))
+        for built in (lists.group_concat(pairs, "value", "key"), lists.group_pages(pairs, "value", "key", 7), postings):
+            plan = final_plan(built)
+            assert len(re.findall(r"ReadSchema: struct<.*line:", plan)) == 1, plan
+            assert "ReusedExchange" in plan
+
     def test_a_hub_sends_along_all_its_edges_from_several_tasks(self, spark):
         links = [(src, dst) for src, dst in SKEWED if src]
         edges = frame(spark, links, "src string, dst string")
