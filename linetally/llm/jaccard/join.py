@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linetally.graph.components import numbered_components
 from linetally.graph.links import undirected
-from linetally.llm.jaccard.sets import indexed_sets, with_set_sizes
+from linetally.llm.jaccard.components import components_of
+from linetally.llm.jaccard.sets import indexed_sets
 from linetally.llm.jaccard.signatures import PrefixScheme
 from linetally.llm.support.columns import text_of, unused_name
 from linetally.llm.support.tasks import settle
-from linetally.operators.skew import SALT, hot_keys, replicated, salted, spread_join, with_group_totals
+from linetally.operators.skew import SALT, hot_keys, replicated, salted, spread_join
 from linetally.session import hot_key_rows
 
 # A pair that is being verified carries whole sets, and weighs as much as this many ordinary rows.
@@ -30,12 +30,13 @@ def similarity_classes(docs: DataFrame, words: int = 5, scheme: PrefixScheme = P
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), _digest().alias("digest"), text_of("text").alias("text"))
     distinct = rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.any_value("text").alias("text"))
-    texts = settle(with_set_sizes(distinct, words).withColumn("node", F.monotonically_increasing_id()))
+    sets = indexed_sets(distinct, words, scheme)
+    texts = sets.select("node", "digest", "first_id", "size")
 
-    linked = settle(_components(indexed_sets(texts, words, scheme), scheme.percent).join(texts.drop("text"), "node"))
+    linked = settle(_components(sets.where(F.isnotnull("largest_partner")), scheme.percent).join(texts, "node"))
     leader = F.min_by("node", F.struct(F.isnull("first_id"), "first_id", "digest"))
-    classes = with_group_totals(linked, ["component"], class_id=F.min("first_id"), leader=leader)
-    labels = texts.drop("text").join(classes.select("node", "class_id", "leader"), "node", "left")
+    classes = linked.groupBy("component").agg(F.min("first_id").alias("class_id"), leader.alias("leader"))
+    labels = texts.join(spread_join(linked.select("node", "component"), classes, ["component"]), "node", "left")
 
     alone = F.col("size") == 0
     leads = (F.coalesce("leader", "node") == F.col("node")) & F.col("doc_id").eqNullSafe(F.col("first_id"))
@@ -70,41 +71,59 @@ def _components(sets: DataFrame, percent: int) -> DataFrame:
     compared with one central set per signature, which connects most of such a group. After that, every remaining
     candidate pair is verified unless its two sets are connected already, so no link that changes a class is lost.
     """
-    entries = sets.select("node", "size", F.inline(F.arrays_zip("signature", "largest_partner")))
-    links = _verified(_pairs_with_centres(entries), sets, percent)
-    components = settle(numbered_components(links).select("node", "component"))
-    bridges = _verified(_pairs_across(entries, components), sets, percent)
-    return components if bridges.isEmpty() else numbered_components(links.union(bridges)).select("node", "component")
+    prefixes = sets.drop("tokens")
+    links = _verified(_pairs_with_centres(prefixes), sets, percent)
+    components = components_of(links)
+    bridges = _verified(_pairs_across(prefixes, components), sets, percent)
+    return components_of(links.union(bridges)) if bridges.count() else components
 
 
-def _pairs_with_centres(entries: DataFrame) -> DataFrame:
+def _entries(prefixes: DataFrame, *carried: str | Column) -> DataFrame:
+    """One row for each signature of each set."""
+    return prefixes.select("node", "size", *carried, F.inline(F.arrays_zip("signature", "largest_partner")))
+
+
+def _pairs_with_centres(prefixes: DataFrame) -> DataFrame:
     """A signature's centre is the set that has missed the least share of its tokens when its prefix gets there."""
+    entries = _entries(prefixes)
     centre = F.max_by(F.struct(*_as_other("node", "size", "largest_partner")), F.struct(_slack(), "node"))
     buckets = entries.groupBy("signature").agg(centre.alias("centre"), F.count("*").alias("sets"))
     centres = buckets.where(F.col("sets") > 1).select("signature", "centre.*")
-    return _candidates(spread_join(entries, centres, ["signature"]), "node")
+    return settle(_candidates(spread_join(entries, centres, ["signature"]), "node").distinct())
+
 
+def _pairs_across(prefixes: DataFrame, components: DataFrame) -> DataFrame:
+    """Of two sets in different components, at least one lies outside the largest component of their signature.
 
-def _pairs_across(entries: DataFrame, components: DataFrame) -> DataFrame:
-    """Of two sets in different components, at least one lies outside the largest component of their signature."""
-    labelled = entries.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    shares = labelled.groupBy("signature", "component").agg(F.count("*").alias("sets"))
-    largest = F.max_by("component", F.struct("sets", "component")).alias("largest")
-    mixed = shares.groupBy("signature").agg(largest, F.count("*").alias("components")).where(F.col("components") > 1)
-    undecided = settle(spread_join(labelled, mixed.drop("components"), ["signature"]))
+    A set is left out of a signature if no size found there could suit it. That is what keeps texts which have only a
+    common passage in common from being held against each other.
+    """
+    labelled = _entries(prefixes.join(components, "node", "left"), F.coalesce("component", "node").alias("component"))
+    shares = labelled.groupBy("signature", "component").agg(
+        F.count("*").alias("sets"), F.min("size").alias("least_size"), F.max("largest_partner").alias("most_size")
+    )
+    buckets = shares.groupBy("signature").agg(
+        F.max_by("component", F.struct("sets", "component")).alias("largest"),
+        F.min("least_size").alias("least_size"),
+        F.max("most_size").alias("most_size"),
+        F.count("*").alias("components"),
+    )
+    mixed = spread_join(labelled, buckets.where(F.col("components") > 1), ["signature"])
+    suited = (F.col("least_size") <= F.col("largest_partner")) & (F.col("size") <= F.col("most_size"))
+    undecided = settle(mixed.where(suited).select(*labelled.columns, "largest"))
     outsiders = undecided.where(F.col("component") != F.col("largest"))
     others = outsiders.select("signature", *_as_other("node", "size", "largest_partner", "component"))
-    return _candidates(spread_join(undecided, others, ["signature"]), "component")
+    return settle(undirected(_candidates(spread_join(undecided, others, ["signature"]), "component")))
 
 
 def _candidates(joined: DataFrame, differing: str) -> DataFrame:
-    """The distinct ``[src, dst]`` whose sizes and places in their prefixes still allow a link."""
+    """The ``[src, dst]`` whose sizes and places in their prefixes still allow a link."""
     possible = joined.where(
         (F.col(differing) != F.col(f"other_{differing}"))
         & (F.col("other_size") <= F.col("largest_partner"))
         & (F.col("size") <= F.col("other_largest_partner"))
     )
-    return settle(undirected(possible.select(F.col("node").alias("src"), F.col("other_node").alias("dst"))))
+    return possible.select(F.col("other_node").alias("src"), F.col("node").alias("dst"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

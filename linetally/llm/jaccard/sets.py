@@ -1,4 +1,8 @@
-"""Texts as sets of shingles, reduced to what a similarity join needs. A shingle's 64-bit hash is its *token*."""
+"""Texts as sets of shingles, reduced to what a similarity join needs. A shingle's 64-bit hash is its *token*.
+
+Texts that are stored together form a *block* of about one batch. A block reports each of its tokens once, however many
+of its texts hold it, and is told in return how often the whole corpus has those that occur more than once.
+"""
 
 from itertools import pairwise
 
@@ -9,72 +13,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linetally.llm.jaccard.signatures import PrefixScheme
-from linetally.llm.support.arrays import records, run_starts
-from linetally.llm.support.parcels import PARCELS, against_shards, per_shard, shard_of, unwrap, wrap
-from linetally.llm.support.tasks import Columns, add_columns, batch_bytes, map_batches, settle, total
+from linetally.llm.support.arrays import grouped, records, run_starts
+from linetally.llm.support.parcels import PARCELS, per_shard, shard_of, unwrap, wrap
+from linetally.llm.support.tasks import Columns, as_batch, batch_bytes, map_batches, settle, task_schema
 from linetally.llm.support.words import LOWERED, gram_hashes, split_words
 
-_COUNT = np.dtype([("token", np.uint64), ("frequency", np.int64)])
-_POSTING = np.dtype([("token", np.uint64), ("node", np.int64), ("size", np.int32)])
-_SHARED = np.dtype([*_POSTING.descr, ("frequency", np.int64)])
+_COUNT = np.dtype([("token", np.uint64), ("frequency", np.int64), ("block", np.int32)])
 
-_SETS = "node bigint, size bigint, tokens array<bigint>, signature array<bigint>, largest_partner array<bigint>"
-_BYTES_PER_SHINGLE = 4
-_SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
+_IDENTITY = "node bigint, digest binary, first_id bigint"
+_INDEX = "size bigint, tokens array<bigint>, signature array<bigint>, largest_partner array<bigint>"
 
 
-def with_set_sizes(texts: DataFrame, words: int) -> DataFrame:
-    """Add ``size``, the number of distinct shingles."""
+def indexed_sets(texts: DataFrame, words: int, scheme: PrefixScheme) -> DataFrame:
+    """Number the ``[digest, first_id, text]`` as ``node``, and put each one's set in the place of its text.
 
-    def sizes(batch: pa.RecordBatch) -> Columns:
-        return {"size": [len(tokens) for tokens in _token_sets(batch, words)]}
+    That is ``[size, tokens, signature, largest_partner]``. ``tokens`` leaves out those that no other text has, which
+    cannot add to an intersection. The last two are arrays of equal length, from ``PrefixScheme.signatures``. All three
+    are null for a set that shares too few tokens with others to have a partner.
+    """
+    stored = settle(texts.withColumns({"node": F.monotonically_increasing_id(), "bytes": F.octet_length("text")}))
+    count, size = stored.agg(F.count("*"), F.zeroifnull(F.sum("bytes"))).first()
+    shards = size // batch_bytes(texts.sparkSession) + 1
+    block = F.shiftrightunsigned(F.hash(F.floor(F.col("node") / (count // shards + 1))), 1)
+    blocks, schema = stored.withColumn("shard", block), task_schema(texts.sparkSession, f"{_IDENTITY}, {_INDEX}")
 
-    return add_columns(texts, sizes, "size bigint", text=F.col("text"))
+    def index_block(rows: pa.Table, parcels: pa.Table) -> pa.Table:
+        (batch,) = rows.combine_chunks().to_batches()
+        index = _index(_token_sets(batch, words), unwrap(parcels, _COUNT), scheme)
+        return pa.table(as_batch({**dict(zip(batch.column_names, batch.columns)), **index}, schema))
 
+    told = _shared_tokens(blocks.select("shard", "text"), words, shards).groupBy("shard")
+    return settle(blocks.groupBy("shard").cogroup(told).applyInArrow(index_block, f"{_IDENTITY}, {_INDEX}"))
 
-def indexed_sets(texts: DataFrame, words: int, scheme: PrefixScheme) -> DataFrame:
-    """The stored ``[node, size, text]`` that share enough shingles with others to have a partner.
 
-    Gives ``[node, size, tokens, signature, largest_partner]``. ``tokens`` leaves out those that no other text has,
-    which cannot add to an intersection. The last two are arrays of equal length, from ``PrefixScheme.signatures``.
-    """
-    shard_size = max(batch_bytes(texts.sparkSession) // _BYTES_PER_SHINGLE, 1)
-    shards = total(texts, F.col("size")) // shard_size + 1
+def _shared_tokens(blocks: DataFrame, words: int, shards: int) -> DataFrame:
+    """Parcels that tell each block the number of texts with each of its tokens, where that is more than one."""
 
     def count_batch(batch: pa.RecordBatch) -> Columns:
-        tokens, counts = np.unique(np.concatenate(_token_sets(batch, words)), return_counts=True)
-        return wrap(records(_COUNT, token=tokens, frequency=counts), shard_of(tokens, shards))
-
-    def count_shard(parcels: pa.Table) -> Columns:
-        counts = unwrap(parcels, _COUNT)
-        counts = counts.take(np.argsort(counts["token"]))
+        sets, parts = _token_sets(batch, words), []
+        for block, rows in grouped(batch["shard"].to_numpy()):
+            tokens, frequencies = np.unique(np.concatenate([sets[row] for row in rows]), return_counts=True)
+            parts.append(records(_COUNT, token=tokens, frequency=frequencies, block=block))
+        counts = np.concatenate(parts)
+        return wrap(counts, shard_of(counts["token"], shards))
+
+    def answer_shard(parcels: pa.Table) -> Columns:
+        counts = _by_token(unwrap(parcels, _COUNT))
         firsts = run_starts(counts["token"])
-        totals = records(_COUNT, token=counts["token"][firsts], frequency=np.add.reduceat(counts["frequency"], firsts))
-        shared = totals[totals["frequency"] > 1]
-        row = wrap(shared, shard_of(shared["token"], shards))
-        return {**row, "load": [totals["frequency"].sum() / shard_size] * len(row["shard"])}
-
-    def post_batch(batch: pa.RecordBatch) -> Columns:
-        tokens, sizes = np.concatenate(_token_sets(batch, words)), batch["size"].to_numpy()
-        postings = records(_POSTING, token=tokens, node=np.repeat(batch["node"], sizes), size=np.repeat(sizes, sizes))
-        return wrap(postings, shard_of(tokens, shards))
-
-    def keep_shared(parcels: pa.Table, counted: pa.Table) -> Columns:
-        postings, shared = unwrap(parcels, _POSTING), unwrap(counted, _COUNT)
-        found = shared.take(np.searchsorted(shared["token"].copy(), postings["token"]), mode="clip")
-        kept = np.flatnonzero(found["token"] == postings["token"])
-        fields = {name: postings[name][kept] for name in _POSTING.names}
-        by_node = shard_of(fields["node"].view(np.uint64) * _SCRAMBLE, shards)
-        return wrap(records(_SHARED, **fields, frequency=found["frequency"][kept]), by_node)
-
-    rows = texts.select("node", "size", "text")
-    frequencies = settle(per_shard(map_batches(rows, count_batch, PARCELS), count_shard, f"{PARCELS}, load double"))
-    shared = against_shards(map_batches(rows, post_batch, PARCELS), frequencies, frequencies, keep_shared, PARCELS)
-    return settle(per_shard(shared, lambda parcels: _index_nodes(unwrap(parcels, _SHARED), scheme), _SETS))
+        totals = np.add.reduceat(counts["frequency"], firsts)
+        counts["frequency"] = np.repeat(totals, np.diff(firsts, append=len(counts)))
+        shared = counts[counts["frequency"] > 1]
+        return wrap(shared, shared["block"])
+
+    return settle(per_shard(map_batches(blocks, count_batch, PARCELS), answer_shard, PARCELS))
 
 
 def _token_sets(batch: pa.RecordBatch, size: int) -> list[np.ndarray]:
-    """Each text's distinct tokens. A text with fewer than ``size`` words, but not none, is one shingle."""
+    """Each text's distinct tokens, ascending. A text with fewer than ``size`` words, but not none, is one shingle."""
     words = split_words(batch["text"], LOWERED)
     shingles, sets = gram_hashes(words.hashes, size), []
     for start, end in pairwise(words.bounds.tolist()):
@@ -86,15 +81,22 @@ def _token_sets(batch: pa.RecordBatch, size: int) -> list[np.ndarray]:
     return sets
 
 
-def _index_nodes(shared: np.ndarray, scheme: PrefixScheme) -> Columns:
-    shared = shared.take(np.argsort(shared["node"], kind="stable"))
-    rows = {name: [] for name in ("node", "size", "tokens", "signature", "largest_partner")}
-    for own in np.split(shared, run_starts(shared["node"])[1:]):
-        node, size = int(own["node"][0]), int(own["size"][0])
-        if len(own) >= scheme.least_overlap(size):
-            own = own.take(np.lexsort((own["token"], own["frequency"])))
-            found = scheme.signatures(size, own["token"], own["frequency"])
-            signatures, partners = np.fromiter(found, np.int64), np.fromiter(found.values(), np.int64)
-            for column, value in zip(rows.values(), (node, size, own["token"].astype(np.int64), signatures, partners)):
-                column.append(value)
-    return rows
+def _by_token(counts: np.ndarray) -> np.ndarray:
+    return counts.take(np.argsort(counts["token"].copy()))
+
+
+def _index(sets: list[np.ndarray], shared: np.ndarray, scheme: PrefixScheme) -> Columns:
+    shared = _by_token(shared)
+    known, frequencies = shared["token"].copy(), shared["frequency"].copy()
+
+    def entry(tokens: np.ndarray) -> tuple:
+        places = np.searchsorted(known, tokens)
+        places = places[places < len(known)]
+        places = places[known[places] == tokens[: len(places)]]
+        if len(places) < max(scheme.least_overlap(len(tokens)), 1):
+            return len(tokens), None, None, None
+        places = places[np.argsort(frequencies[places], kind="stable")]
+        found = scheme.signatures(len(tokens), known[places], frequencies[places])
+        return len(tokens), known[places].view(np.int64), list(found), list(found.values())
+
+    return dict(zip(("size", "tokens", "signature", "largest_partner"), map(list, zip(*map(entry, sets)))))

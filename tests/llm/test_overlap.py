@@ -1,9 +1,10 @@
 """Near duplicates, repeated passages and benchmark passages, against comparing everything with everything."""
 
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
 from linetally.llm import queries
+from linetally.llm.jaccard.components import components_of
 from linetally.llm.jaccard.join import similarity_classes
 from tests.helpers import assert_same_rows, frame, rows
 from tests.llm.corpus import BENCHMARK, DOCUMENTS, edited, lowered, plain_words, prose, sha256, spaced_words, windows
@@ -36,6 +37,14 @@ def test_no_link_is_lost_near_the_threshold_under_a_shared_passage(spark, as_if_
     assert_same_rows(rows(found.select("doc_id", "n_shingles", "component_id")), classes_by_brute_force(documents))
 
 
+def test_long_chains_of_links_in_any_order_become_one_component_each(spark):
+    nodes = random.Random(0).sample(range(10_000), 3000)
+    chains = [nodes[:2000], nodes[2000:]]
+    links = frame(spark, [link for chain in chains for link in pairwise(chain)], "src bigint, dst bigint")
+    component = dict(rows(components_of(links)))
+    assert all(len({component[node] for node in chain}) == 1 and component[chain[0]] in chain for chain in chains)
+
+
 def test_only_the_first_occurrence_of_a_passage_stays(spark, corpus_dir, either_route):
     seen, results = set(), {}
     for doc_id, text in dict(DOCUMENTS).items():
