@@ -125,13 +125,11 @@ def _without_repeats(lines: Column, limits: Thresholds) -> Column:
 
 def _repeat_words(steps: Steps, words: Column) -> Column:
     """How many words lie in a repeated window. Sorting brings equal windows together, at any length of text."""
-    count = F.greatest(F.size(words) - _WINDOW_WORDS + 1, F.lit(0))
 
-    def window(first: Column, start: Column) -> Column:
-        following = [words[start + step] for step in range(1, _WINDOW_WORDS)]
-        return F.struct(F.concat_ws(" ", first, *following).alias("words"), start.alias("start"))
+    def window(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *_window(words, start)).alias("words"), start.alias("start"))
 
-    windows = steps.let(F.transform(F.slice(words, 1, count), window))
+    windows = F.transform(_suspect_starts(steps, words), window)
     ordered = steps.let(F.sort_array(windows))
     texts = steps.let(ordered["words"])
 
@@ -143,6 +141,21 @@ def _repeat_words(steps: Steps, words: Column) -> Column:
     return steps.let(F.aggregate(added, F.lit(0).cast("bigint"), lambda total, more: total + more))
 
 
+def _suspect_starts(steps: Steps, words: Column) -> Column:
+    """Where the windows start that share a hash with another. Numbers sort far faster than words, and few remain."""
+    count = F.size(words) - _WINDOW_WORDS + 1
+    places = steps.let(F.slice(F.sequence(F.lit(0), F.size(words)), 1, F.greatest(count, F.lit(0))))
+    # A key holds a window's hash in its high half and its start in the low.
+    keys = steps.let(F.sort_array(F.transform(places, lambda at: F.shiftleft(F.xxhash64(*_window(words, at)), 32) + at)))
+    later = steps.let(F.filter(places, lambda at: F.shiftright(keys[at].bitwiseXOR(F.get(keys, at - 1)), 32) == 0))
+    suspects = F.array_union(later, F.transform(later, lambda at: at - 1))
+    return F.transform(suspects, lambda at: keys[at].bitwiseAND(2**32 - 1).cast("int"))
+
+
+def _window(words: Column, start: Column) -> list[Column]:
+    return [words[start], *[words[start + step] for step in range(1, _WINDOW_WORDS)]]
+
+
 def _has_word(line: Column) -> Column:
     return line.rlike(r"[^\x20\x09-\x0D]")
 
