@@ -5,13 +5,14 @@ import subprocess
 import sys
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
 import linetally
 from linetally.queries import graph, log_lines, pairs
 from linetally.queries.inputs import LINKS
-from linetally.storage.scratch import shared_folder
+from linetally.storage.scratch import checkpoint, cleaned_up, shared_folder, stage
 from tests.helpers import assert_matches_sql, assert_same_rows, rows, run_sql, tuples, write_files, written_lines
 from tests.test_graph import plain_core
 
@@ -20,10 +21,10 @@ from tests.test_graph import plain_core
 def losing_executors(spark, monkeypatch, as_if_huge, many_partitions):
     """After every checkpoint, all cached blocks and shuffle outputs vanish, as if every executor had been replaced."""
     frame_type, environment = type(spark.range(0)), spark._jsc.sc().env()
-    checkpoint = frame_type.checkpoint
+    save = frame_type.checkpoint
 
     def checkpoint_and_lose_the_rest(df):
-        saved = checkpoint(df)
+        saved = save(df)
         environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
         for rdd_id in list(spark._jsc.getPersistentRDDs()):
             environment.blockManager().master().removeRdd(rdd_id, True)
@@ -60,3 +61,14 @@ def test_finished_application_leaves_no_file_of_its_own_in_the_shared_folder(tmp
     assert written_lines(tmp_path / "out" / "top") == ["10.0.0.1,1"]
     assert len(list(Path(shared).iterdir())) == 2
     assert [path.name for path in Path(shared).rglob("*") if path.is_file()] == ["from-another-job"]
+
+
+def test_failed_job_leaves_no_file_of_its_own_in_the_shared_folder(spark):
+    earlier = stage(spark.range(3))
+    with pytest.raises(InterruptedError), cleaned_up(spark):
+        staged = stage(spark.range(5))
+        made = [*staged.inputFiles(), checkpoint(staged)._jdf.logicalPlan().rdd().getCheckpointFile().get()]
+        assert all(Path(urlparse(name).path).exists() for name in made)
+        raise InterruptedError("stopped by the test")
+    assert not any(Path(urlparse(name).path).exists() for name in made)
+    assert earlier.count() == 3
