@@ -18,6 +18,8 @@ from linetally.operators.skew import MAX_HOT_KEYS, SALT, replicated, salted
 
 PARCELS = "shard int, parcel binary"
 
+_KEY_BYTES = 8
+
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     """Divide the range of unsigned 64-bit hashes evenly."""
@@ -29,13 +31,14 @@ def wrap(records: np.ndarray, shard: np.ndarray) -> Columns:
     compressor, groups = zstandard.ZstdCompressor(level=1), grouped(shard)
     return {
         "shard": [number for number, _ in groups],
-        "parcel": [compressor.compress(records.take(rows).tobytes()) for _, rows in groups],
+        "parcel": [compressor.compress(_laid_out(records.take(rows))) for _, rows in groups],
     }
 
 
 def unwrap(parcels: pa.Table, layout: np.dtype) -> np.ndarray:
     decompress = zstandard.ZstdDecompressor().decompress
-    return np.frombuffer(b"".join(decompress(parcel.as_buffer()) for parcel in parcels["parcel"]), layout)
+    parts = (_restored(decompress(parcel.as_buffer()), layout) for parcel in parcels["parcel"])
+    return np.frombuffer(b"".join(parts), layout)
 
 
 def per_shard(rows: DataFrame, compute: Callable[[pa.Table], Columns], ddl: str) -> DataFrame:
@@ -65,3 +68,16 @@ def against_shards(
 
     left, right = salted(rows, hot, ["shard"]), replicated(lookup, hot, ["shard"])
     return left.groupBy("shard", SALT).cogroup(right.groupBy("shard", SALT)).applyInArrow(run, ddl)
+
+
+def _laid_out(records: np.ndarray) -> bytes:
+    """Records begin with a key, mostly a hash. Set apart byte by byte, it no longer breaks up the runs in the rest."""
+    data = records.view(np.uint8).reshape(len(records), -1)
+    return data[:, :_KEY_BYTES].T.tobytes() + data[:, _KEY_BYTES:].tobytes()
+
+
+def _restored(parcel: bytes, layout: np.dtype) -> bytes:
+    data = np.empty((len(parcel) // layout.itemsize, layout.itemsize), np.uint8)
+    keys, rest = np.split(np.frombuffer(parcel, np.uint8), [_KEY_BYTES * len(data)])
+    data[:, :_KEY_BYTES], data[:, _KEY_BYTES:] = keys.reshape(_KEY_BYTES, -1).T, rest.reshape(len(data), -1)
+    return data.tobytes()
