@@ -26,6 +26,8 @@ class Block(NamedTuple):
     tag: str
     # Blocks with the same number are siblings.
     parent: int
+    # The number of the element at which the block's zone begins.
+    region: int
 
 
 def _names(listed: str) -> frozenset[str]:
@@ -80,13 +82,14 @@ class _Element(NamedTuple):
     zone: Zone
     # Of the innermost element that makes a block: its tag, its number and its parent's number.
     block: tuple[str, int, int]
+    region: int
 
 
 class _Splitter(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
-        self._open = [_Element("", Zone.PLAIN, ("", 0, 0))]
+        self._open = [_Element("", Zone.PLAIN, ("", 0, 0), 0)]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_chars = self._elements = 0
@@ -107,7 +110,8 @@ class _Splitter(HTMLParser):
             outer = self._open[-1]
             self._elements += 1
             block = outer.block if tag in _INLINE else (tag, self._elements, outer.block[1])
-            self._open.append(_Element(tag, self._zone(outer.zone, tag, dict(attrs)), block))
+            zone = self._zone(outer.zone, tag, dict(attrs))
+            self._open.append(_Element(tag, zone, block, outer.region if zone == outer.zone else self._elements))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -131,7 +135,7 @@ class _Splitter(HTMLParser):
         if text := " ".join("".join(self._parts).split()):
             element = next(element for element in reversed(self._open) if element.zone != Zone.HIDDEN)
             tag, _, parent = element.block
-            self.blocks.append(Block(text, self._link_chars / len(text), element.zone, tag, parent))
+            self.blocks.append(Block(text, self._link_chars / len(text), element.zone, tag, parent, element.region))
         self._parts, self._link_chars, self._after_break = [], 0, False
 
     def _zone(self, outer: Zone, tag: str, attributes: dict[str, str | None]) -> Zone:

@@ -4,6 +4,8 @@ The first pass labels each block by its length, stop-word density and link densi
 were too short to tell take the label of their nearest decided neighbours.
 """
 
+import re
+from collections import Counter
 from collections.abc import Container
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -25,12 +27,16 @@ STOP_WORDS = frozenset(
     """.split()
 )
 _HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
+# Headings, listings, lists and tables need not be written in sentences.
+_TERSE = _HEADINGS | {"pre", "li", "dt", "dd", "td", "th", "caption", "figcaption"}
+_SENTENCE_END = re.compile(r"[.!?…](?!\w)|[。！？؟۔।]")
 
 
 class Label(Enum):
     GOOD = auto()
     NEAR_GOOD = auto()
     SHORT = auto()
+    DOUBTFUL = auto()
     BAD = auto()
 
 
@@ -60,58 +66,60 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The article of one page.
 
-    Where the markup says which part is the article, only that part is judged, and with the benefit of the doubt: its
-    edges count as good neighbours, and a lack of stop words does not condemn a block.
+    Both passes judge every block. Article markup is only a hint in favour of blocks that the first left undecided: a
+    good block stays wherever it stands, and a bad one goes.
     """
     blocks = split_blocks(html)
-    article = _declared_article(blocks)
-    labels = [label_alone(block, rules, doubt=Label.SHORT if article else Label.BAD) for block in article or blocks]
-    settled = _inherit_in_article(labels) if article else _inherit(blocks, labels)
-    return "\n".join(block.text for block, good in zip(article or blocks, settled) if good)
+    labels = [label_alone(block, rules) for block in blocks]
+    settled = _inherit(blocks, labels, _article_regions(blocks, labels, rules))
+    return "\n".join(block.text for block, good in zip(blocks, settled) if good)
 
 
-def label_alone(block: Block, rules: BlockRules, doubt: Label = Label.BAD) -> Label:
-    """The first pass. A block that does not read like prose, and has no other fault, gets the label ``doubt``."""
+def label_alone(block: Block, rules: BlockRules) -> Label:
+    """The first pass.
+
+    Too few stop words make a block bad. It is only doubtful if it holds a sentence, which may be in another language,
+    or is of a kind that needs none.
+    """
     if block.zone >= Zone.FRAME or block.link_density > rules.max_link_density:
         return Label.BAD
     if len(block.text) < rules.long_chars and "©" in block.text:
-        return doubt
+        return Label.DOUBTFUL
     if len(block.text) < rules.short_chars:
         return Label.SHORT
     words = block.text.lower().replace(",", "").replace(".", "").split(" ")
     density = sum(map(rules.stop_words.__contains__, words)) / len(words)
     if density >= rules.high_stop_density and len(block.text) >= rules.long_chars:
         return Label.GOOD
-    return Label.NEAR_GOOD if density >= rules.low_stop_density else doubt
-
-
-def _declared_article(blocks: list[Block]) -> list[Block]:
-    """The blocks marked as article, or else as main content, if they hold the title or a good part of the text."""
-    content = [block for block in blocks if block.zone < Zone.FRAME]
-    for zone in (Zone.ARTICLE, Zone.MAIN):
-        marked = [block for block in content if block.zone >= zone]
-        share = sum(len(block.text) for block in marked) / max(sum(len(block.text) for block in content), 1)
-        if share >= 0.25 or any(block.tag == "h1" for block in marked):
-            return [block for block in content if block.zone >= zone or block.tag == "h1" and block.zone == Zone.MAIN]
-    return []
-
-
-def _inherit_in_article(labels: list[Label]) -> list[bool]:
-    """An undecided block goes only if it stands between two bad ones."""
-    decided = [label != Label.BAD for label in labels] + [True]
-    neighbours = _neighbours(labels, {Label.GOOD, Label.BAD})
-    return [
-        label == Label.GOOD or label != Label.BAD and any(decided[other] for other in others)
-        for label, others in zip(labels, neighbours)
-    ]
+    if density >= rules.low_stop_density:
+        return Label.NEAR_GOOD
+    return Label.DOUBTFUL if block.tag in _TERSE or _SENTENCE_END.search(block.text) else Label.BAD
+
 
+def _article_regions(blocks: list[Block], labels: list[Label], rules: BlockRules) -> set[int]:
+    """The regions marked as article or main content.
 
-def _inherit(blocks: list[Block], labels: list[Label]) -> list[bool]:
+    Teaser cards bear the same markup, so on a page with good blocks a region must hold the title or a long text.
+    """
+    marked = [block for block, label in zip(blocks, labels) if label != Label.BAD and block.zone != Zone.PLAIN]
+    sizes: Counter[int] = Counter()
+    for block in marked:
+        sizes[block.region] += len(block.text)
+    least = rules.long_chars if Label.GOOD in labels else 0
+    return {block.region for block in marked if block.tag == "h1" or sizes[block.region] >= least}
+
+
+def _inherit(blocks: list[Block], labels: list[Label], articles: Container[int]) -> list[bool]:
     """An undecided block stays between two good ones. The page's edges count as bad.
 
     One good neighbour is enough for a near-good block, for that neighbour's sibling, and for a heading before it.
-    A page without a good block takes its longest near-good one as such.
+    A page without a good block takes its longest near-good one as such. In a region among ``articles``, an undecided
+    block goes only between two bad ones of that region. Elsewhere a doubtful block counts as bad.
     """
+    labels = [
+        Label.BAD if label == Label.DOUBTFUL and block.region not in articles else label
+        for block, label in zip(blocks, labels)
+    ]
     near_good = [number for number, label in enumerate(labels) if label == Label.NEAR_GOOD]
     if near_good and Label.GOOD not in labels:
         longest = max(near_good, key=lambda number: len(blocks[number].text))
@@ -121,6 +129,8 @@ def _inherit(blocks: list[Block], labels: list[Label]) -> list[bool]:
         if label in (Label.GOOD, Label.BAD):
             return label == Label.GOOD
         good = [other for other in others if other >= 0 and labels[other] == Label.GOOD]
+        if block.region in articles:
+            return bool(good) or any(other < 0 or blocks[other].region != block.region for other in others)
         enough = 1 if label == Label.NEAR_GOOD else 2
         announces = block.tag in _HEADINGS and others[1] in good
         return len(good) >= enough or announces or any(blocks[other].parent == block.parent for other in good)
