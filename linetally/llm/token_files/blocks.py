@@ -21,7 +21,7 @@ from linetally.llm.token_files.range_coder import WORD
 
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("no_id", "?"), ("length", "<u4")])
 
-_MAGIC, _VERSION = b"LTID", 1
+_MAGIC, _VERSION = b"LTID", 2
 _HEADER = struct.Struct("<4sIIIQI")
 _CHECKSUM = struct.Struct("<I")
 

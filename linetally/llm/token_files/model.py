@@ -1,8 +1,13 @@
 """Compresses a block of ids with an adaptive mix of order-0, order-1 and order-2 predictions.
 
 The block is cut into stretches that are coded side by side, as the lanes of a range coder. The model starts out
-knowing nothing and is refitted, at growing intervals, to the ids coded so far in all lanes. The decoder has seen the
-same ids and does the same, so no table is stored. All arithmetic is on integers, and so the same on every machine.
+knowing nothing and learns, at even intervals after a quicker start, the ids coded meanwhile in all lanes. The decoder
+has seen the same ids and does the same, so no table is stored. All arithmetic is on integers, and so the same on every
+machine.
+
+A *gram* is an id with the ids before it, its *context*, packed into one integer. Each order counts every gram that
+occurs, at its *place* in a sorted table, where those of one context form a *row*. In a row, an id's interval is
+``unit`` parts for each time it followed the context, plus ``weight`` times its interval in the order below.
 """
 
 from collections.abc import Iterator
@@ -13,89 +18,194 @@ from linetally.llm.support.arrays import bounds_of, run_starts
 from linetally.llm.support.tokens import ID
 from linetally.llm.token_files.range_coder import RangeDecoder, RangeEncoder
 
-_CLASS_PARTS = 1 << 12
-_MEMBER_PARTS = 1 << 16
-MAX_VOCABULARY = (1 << 32) // _CLASS_PARTS - _MEMBER_PARTS
+_ID_BITS = 20
+# Order 0 gives one part to every id, and needs some more to deal out by frequency.
+MAX_VOCABULARY = (1 << _ID_BITS) - (1 << 16)
 
-_CLASSES = 256
-_PAIR_CONTEXTS = 768
-_LEAST_PAIR_COUNT = 32
-# A context is trusted half once it has been seen this often for each different class that followed it.
+# A context divides this many shares between its own counts and the order below.
+_SHARES = 64
+# A context is trusted half once it has been seen this often for each different id that followed it.
 _CAUTION = 3
-_ONE = 1 << 24
+# Sorts after every gram, and stands for all those not seen yet.
+_END = 1 << 62
 
 _LANE_IDS = 1000
 _MAX_LANES = 4096
-_REFIT_GROWTH = 4
+_REFIT_STEPS = 64
 
+# The places of the same grams in each order, from order 0 up. In order 0, an id is its own place.
+_Places = list[np.ndarray]
 
-class _Model:
-    """The odds of the next id, learned from ``history``: one row for each step so far, one column for each lane.
 
-    Ids are ranked by frequency and cut into classes of about equal weight, so a frequent id is a class of its own.
-    The class is predicted from the two classes before it, and the id within its class from its frequency.
-    """
+class _Frequencies:
+    """Order 0: an interval for each id, by how often it occurred."""
+
+    order, parts = 0, 1 << _ID_BITS
+
+    def __init__(self, vocabulary: int):
+        self.grams = np.arange(vocabulary)
+        self._counts = np.zeros(vocabulary, np.int64)
+        self.count(self.grams, 0)
+
+    def count(self, ids: np.ndarray, counts: np.ndarray | int) -> None:
+        np.add.at(self._counts, ids, counts)
+        spare, doubt = self.parts - len(self.grams), 1 + np.count_nonzero(self._counts)
+        self.sizes = 1 + (self._counts * spare + doubt * spare // len(self.grams)) // (self._counts.sum() + doubt)
+        self.edges = bounds_of(self.sizes)[:-1]
+
+    def code(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        intervals = self.edges[ids], self.sizes[ids]
+        self.count(ids, counts)
+        return intervals
+
+
+class _EncodingMix:
+    """Order 1 or 2 for the encoder, which gives all distinct ``grams`` of the block their place beforehand."""
+
+    def __init__(self, order: int, grams: np.ndarray, vocabulary: int):
+        self._shorter = _shortened(grams, order)
+        if order == 1:
+            self._lower = _Frequencies(vocabulary)
+        else:
+            lower_grams, self._shorter = np.unique(self._shorter, return_inverse=True)
+            self._lower = _EncodingMix(order - 1, lower_grams, vocabulary)
+        self.parts = self._lower.parts * _SHARES
+        self._bounds = np.append(run_starts(grams >> _ID_BITS), len(grams))
+        self._row_of = np.repeat(np.arange(len(self._bounds) - 1), np.diff(self._bounds))
+        self._counts, self._before = np.zeros(len(grams), np.int64), np.zeros(len(grams) + 1, np.int64)
+        self._variety = np.zeros(len(self._bounds) - 1, np.int64)
+
+    def code(self, places: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Give the start and size of each gram's interval, and then count it ``counts`` times."""
+        # Sorted together with their positions, so that each gram is looked up once and the tables are read in order.
+        packed = np.sort(places << 32 | np.arange(len(places)))
+        places, positions = packed >> 32, packed & (1 << 32) - 1
+        firsts = run_starts(places)
+        bounds = np.append(firsts, len(places))
+        places, counts = places[firsts], np.diff(bounds_of(counts[positions])[bounds])
+
+        lower_start, lower_size = self._lower.code(self._shorter[places], counts)
+        rows, known = self._row_of[places], self._counts[places]
+        before_row = self._before[self._bounds[rows]]
+        unit, weight = _blend(self._before[self._bounds[1:][rows]] - before_row, self._variety[rows], self._lower.parts)
+        start = unit * (self._before[places] - before_row) + weight * lower_start
+        size = unit * known + weight * lower_size
+
+        np.add.at(self._variety, rows, (known == 0).astype(np.int64))
+        self._counts[places] = known + counts
+        self._counts.cumsum(out=self._before[1:])
+        back = np.zeros_like(positions)
+        back[firsts[1:]] = 1
+        back[positions] = back.cumsum()
+        return start[back], size[back]
+
+
+class _DecodingFrequencies(_Frequencies):
+    def learn(self, grams: np.ndarray, places: _Places) -> np.ndarray:
+        self.count(grams, 1)
+        self._id_at = np.repeat(self.grams.astype(ID), self.sizes)
+        return self.grams
+
+    def endings(self, ids: np.ndarray) -> _Places:
+        return [ids]
+
+    def find(self, contexts: _Places, parts: np.ndarray) -> tuple[_Places, np.ndarray, np.ndarray]:
+        ids = self._id_at[parts].astype(np.intp)
+        return [ids], self.edges[ids], self.sizes[ids]
+
+
+class _DecodingMix:
+    """Order 1 or 2 for the decoder, whose table grows. A row's number is its context's place in the order below."""
+
+    def __init__(self, lower: "_DecodingFrequencies | _DecodingMix"):
+        self._lower, self.order, self.parts = lower, lower.order + 1, lower.parts * _SHARES
+        self.grams = np.array([_END])
+        self._counts, self._row_of, self._shorter = np.zeros((3, 1), np.int64)
 
-    def __init__(self, history: np.ndarray, vocabulary: int):
-        self._fit_classes(np.bincount(history.ravel(), minlength=vocabulary))
-        classes = self.class_of.astype(np.uint16).take(history)
-        self._fit_contexts(classes)
-        self.context = np.zeros(history.shape[1], np.intp)
-        for step in classes[-2:]:
-            self.follow(step)
-
-    def follow(self, classes: np.ndarray) -> None:
-        """Move each lane's context on by one class."""
-        self.context = (self.context & _CLASSES - 1) << 8 | classes
-
-    def _fit_classes(self, counts: np.ndarray) -> None:
-        seen = max(counts.sum(), 1)
-        ranked = np.argsort(-counts, kind="stable")
-        firsts = run_starts(bounds_of(counts[ranked])[:-1] * (_CLASSES - 1) // seen)
-        self.classes = len(firsts)
-        self.class_of = np.empty(len(counts), np.intp)
-        self.class_of[ranked] = np.repeat(np.arange(self.classes), np.diff(firsts, append=len(counts)))
-
-        sizes = 1 + counts * _MEMBER_PARTS // seen
-        edges = bounds_of(sizes[ranked])
-        self.class_base = edges[firsts]
-        self.class_total = np.diff(self.class_base, append=edges[-1]).astype(np.uint64)
-        self.member_size = sizes.astype(np.uint64)
-        self.member_start = np.empty(len(counts), np.uint64)
-        self.member_start[ranked] = edges[:-1] - self.class_base[self.class_of[ranked]]
-        self.member_at = np.repeat(ranked, sizes[ranked])
-
-    def _fit_contexts(self, classes: np.ndarray) -> None:
-        """Make one row of intervals for each class as a context, and one for each of the most frequent pairs."""
-        pairs = classes[:-1] << 8 | classes[1:]
-        pair_counts = np.bincount(pairs.ravel(), minlength=_CLASSES**2)
-        frequent = np.flatnonzero(pair_counts >= _LEAST_PAIR_COUNT)
-        frequent = frequent[np.argsort(-pair_counts[frequent], kind="stable")[:_PAIR_CONTEXTS]]
-        self.row_of = np.arange(_CLASSES**2) & _CLASSES - 1
-        self.row_of[frequent] = self.classes + np.arange(len(frequent))
-
-        cells = (self.row_of * self.classes).take(pairs[:-1]) + classes[2:]
-        triple_counts = np.bincount(cells.ravel(), minlength=(self.classes + len(frequent)) * self.classes)
-        after_class = pair_counts.reshape(_CLASSES, _CLASSES)[: self.classes, : self.classes]
-        order_0 = _mix(after_class.sum(axis=0, keepdims=True), np.full(self.classes, _ONE // self.classes))
-        order_1 = _mix(after_class, order_0)
-        order_2 = _mix(triple_counts.reshape(-1, self.classes)[self.classes :], order_1[frequent & _CLASSES - 1])
-
-        # Every class gets one part, and the others go by its odds.
-        reached = np.cumsum(np.concatenate([order_1, order_2]), axis=1)
-        ends = reached * (_CLASS_PARTS - self.classes) // reached[:, -1:] + np.arange(1, self.classes + 1)
-        sizes = np.diff(ends, axis=1, prepend=0)
-        self.size, self.start = sizes.astype(np.uint16).ravel(), (ends - sizes).astype(np.uint16).ravel()
-
-    def class_at_part(self) -> np.ndarray:
-        """For each row and each of its parts, the class whose interval holds it."""
-        return np.repeat(np.resize(np.arange(self.classes, dtype=np.uint8), len(self.size)), self.size)
-
-
-def _mix(counts: np.ndarray, lower_order: np.ndarray) -> np.ndarray:
-    """Blend what followed each context with a lower order's odds. The more varied the context, the less it weighs."""
-    doubt = 1 + _CAUTION * np.count_nonzero(counts, axis=1, keepdims=True)
-    return (counts * _ONE + doubt * lower_order) // (counts.sum(axis=1, keepdims=True) + doubt)
+    def learn(self, grams: np.ndarray, places: _Places) -> np.ndarray:
+        """Count the grams that ``find`` gave these places. Gives the new places of the grams known before."""
+        lower_moved = self._lower.learn(_shortened(grams, self.order), places[:-1])
+        np.add.at(self._counts, places[-1], 1)
+        new, counts = np.unique(grams[places[-1] == len(self.grams) - 1], return_counts=True)
+        added = self.grams.searchsorted(new) + np.arange(len(new))
+        known = np.ones(len(self.grams) + len(new), bool)
+        known[added] = False
+        moved = np.flatnonzero(known)
+
+        def merged(old_values: np.ndarray, new_values: np.ndarray) -> np.ndarray:
+            values = np.empty(len(known), np.int64)
+            values[moved], values[added] = old_values, new_values
+            return values
+
+        self.grams, self._counts = merged(self.grams, new), merged(self._counts, counts)
+        self._row_of = merged(lower_moved[self._row_of], self._lower.grams.searchsorted(new >> _ID_BITS))
+        shorter = _bisect(self._lower.grams, _shortened(new, self.order), np.zeros_like(new), len(self._lower.grams))
+        self._shorter = merged(lower_moved[self._shorter], shorter)
+        self._fit()
+        return moved
+
+    def endings(self, places: np.ndarray) -> _Places:
+        return [*self._lower.endings(self._shorter[places]), places]
+
+    def find(self, contexts: _Places, parts: np.ndarray) -> tuple[_Places, np.ndarray, np.ndarray]:
+        """The gram whose interval holds each part in its context, with the start and size of that interval."""
+        rows = contexts[-1]
+        base = rows * self.parts
+        after = _bisect(self.edges, base + parts + 1, self._bounds[rows], self._longest_row)
+        places = self.endings(after - 1)
+        start, size = self.edges[places[-1]] - base, self.sizes[places[-1]]
+
+        # Between the ids that have followed a context lie the others, as the order below spaces them.
+        unseen = np.flatnonzero(parts >= start + size)
+        *shorter, rows = (context[unseen] for context in contexts)
+        skipped, weight = self._unit[rows] * (self._before[after[unseen]] - self._before_row[rows]), self._weight[rows]
+        lower_places, lower_start, lower_size = self._lower.find(shorter, (parts[unseen] - skipped) // weight)
+        start[unseen], size[unseen] = skipped + weight * lower_start, weight * lower_size
+        for place, found in zip(places, [*lower_places, len(self.grams) - 1]):
+            place[unseen] = found
+        return places, start, size
+
+    def _fit(self) -> None:
+        """Lay the rows end to end, and work out where each gram's interval starts and how large it is."""
+        lower, rows = self._lower, self._row_of
+        variety = np.bincount(rows[:-1], minlength=len(lower.grams))
+        self._bounds, self._before, self._longest_row = bounds_of(variety), bounds_of(self._counts), int(variety.max())
+        self._before_row = self._before[self._bounds]
+        self._unit, self._weight = _blend(np.diff(self._before_row), variety, lower.parts)
+
+        origin = np.arange(len(variety)) * self.parts - self._unit * self._before_row[:-1]
+        unit, weight = self._unit[rows], self._weight[rows]
+        self.edges = origin[rows] + unit * self._before[:-1] + (lower.edges & lower.parts - 1)[self._shorter] * weight
+        self.edges[-1] = _END
+        self.sizes = unit * self._counts + lower.sizes[self._shorter] * weight
+
+
+def _blend(seen: np.ndarray, variety: np.ndarray, lower_parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The unit and weight of each context. The more varied it is, the more it leaves to the order below."""
+    doubt = _CAUTION * variety + 1
+    weight = np.minimum(_SHARES * doubt // (seen + doubt) + 1, _SHARES)
+    return (_SHARES - weight) * lower_parts // np.maximum(seen, 1), weight
+
+
+def _shortened(grams: np.ndarray, order: int) -> np.ndarray:
+    """Grams without their oldest id."""
+    return grams & (1 << order * _ID_BITS) - 1
+
+
+def _bisect(ordered: np.ndarray, values: np.ndarray, places: np.ndarray, reach: int) -> np.ndarray:
+    """Move ``places`` on, by up to ``reach``, past all of ``ordered`` that lie below their values.
+
+    No value may exceed the last of ``ordered``. Halving for all values at once lets their reads from memory overlap,
+    which ``searchsorted`` does not.
+    """
+    for bit in reversed(range(reach.bit_length())):
+        ahead = ordered[(1 << bit) - 1 :].take(places, mode="clip")
+        # A negative difference becomes all ones, and any other zero.
+        ahead -= values
+        ahead >>= 63
+        ahead &= 1 << bit
+        places += ahead
+    return places
 
 
 def compress(ids: np.ndarray, vocabulary: int) -> np.ndarray:
@@ -103,40 +213,39 @@ def compress(ids: np.ndarray, vocabulary: int) -> np.ndarray:
     if not 0 < vocabulary <= MAX_VOCABULARY or ids.max(initial=0) >= vocabulary:
         raise ValueError(f"ids must lie below a vocabulary size of at most {MAX_VOCABULARY}")
     steps, lanes = _shape(len(ids))
-    grid = np.ascontiguousarray(np.pad(ids, (0, steps * lanes - len(ids))).reshape(lanes, steps).T)
-    coder = RangeEncoder(lanes, steps)
+    grid = np.zeros((steps + 2, lanes), ID)
+    grid[2:] = np.pad(ids, (0, steps * lanes - len(ids))).reshape(lanes, steps).T
+    # Both sides first count one gram of zeros, so that the context in which the lanes start has a row.
+    grams, places = np.unique(np.append(0, _grams(grid, range(steps))), return_inverse=True)
+    coder, model = RangeEncoder(lanes, steps), _EncodingMix(2, grams, vocabulary)
+    model.code(places[:1], np.ones(1, np.int64))
     for phase in _phases(steps):
-        model = _Model(grid[: phase.start], vocabulary)
-        for step in phase:
-            members = grid[step].astype(np.intp)
-            classes = model.class_of[members]
-            cells = model.row_of[model.context] * model.classes + classes
-            coder.put(model.start[cells], model.size[cells], _CLASS_PARTS)
-            coder.put(model.member_start[members], model.member_size[members], model.class_total[classes])
+        coded = places[1 + phase.start * lanes : 1 + phase.stop * lanes]
+        intervals = model.code(coded, np.ones_like(coded))
+        for start, size in zip(*(column.view(np.uint64).reshape(-1, lanes) for column in intervals)):
+            coder.put(start, size, model.parts)
             coder.refill()
-            model.follow(classes)
     return coder.finish()
 
 
 def expand(words: np.ndarray, count: int, vocabulary: int) -> np.ndarray:
     """The ``count`` ids that ``compress`` turned into ``words``."""
     steps, lanes = _shape(count)
-    grid = np.empty((steps, lanes), ID)
-    coder = RangeDecoder(lanes, words)
+    grid = np.zeros((steps + 2, lanes), ID)
+    coder, model = RangeDecoder(lanes, words), _DecodingMix(_DecodingMix(_DecodingFrequencies(vocabulary)))
+    grams = np.zeros(1, np.int64)
+    found = [[grams] * 3]
     for phase in _phases(steps):
-        model = _Model(grid[: phase.start], vocabulary)
-        class_at_part = model.class_at_part()
+        model.learn(grams, [np.concatenate(places) for places in zip(*found)])
+        places, found = model.endings(model.grams.searchsorted(np.resize(grams[-lanes:], lanes))), []
         for step in phase:
-            rows = model.row_of[model.context]
-            classes = class_at_part[rows * _CLASS_PARTS + coder.peek(_CLASS_PARTS)].astype(np.intp)
-            cells = rows * model.classes + classes
-            coder.take(model.start[cells], model.size[cells])
-            members = model.member_at[model.class_base[classes] + coder.peek(model.class_total[classes])]
-            coder.take(model.member_start[members], model.member_size[members])
+            places, start, size = model.find(places[:-1], coder.peek(model.parts))
+            coder.take(start.view(np.uint64), size.view(np.uint64))
             coder.refill()
-            model.follow(classes)
-            grid[step] = members
-    return grid.T.ravel()[:count]
+            grid[step + 2] = places[0]
+            found.append(places)
+        grams = _grams(grid, phase)
+    return grid[2:].T.ravel()[:count]
 
 
 def _shape(count: int) -> tuple[int, int]:
@@ -145,10 +254,16 @@ def _shape(count: int) -> tuple[int, int]:
     return -(-count // lanes), lanes
 
 
+def _grams(grid: np.ndarray, steps: range) -> np.ndarray:
+    """The order-2 grams of some steps. The grid has a column for each lane, and two rows of zeros before step 0."""
+    ids = grid[steps.start : steps.stop + 2].astype(np.int64)
+    return (ids[:-2] << 2 * _ID_BITS | ids[1:-1] << _ID_BITS | ids[2:]).ravel()
+
+
 def _phases(steps: int) -> Iterator[range]:
     """The runs of steps that share one fit of the model."""
     start = 0
     while start < steps:
-        end = min(max(start, 1) * _REFIT_GROWTH, steps)
+        end = min(max(2 * start, 1), start + _REFIT_STEPS, steps)
         yield range(start, end)
         start = end
