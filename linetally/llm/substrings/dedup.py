@@ -1,19 +1,21 @@
 """Exact substring deduplication: of a passage that repeats, only the first occurrence stays."""
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linetally.llm.substrings.automaton import Passage, SuffixAutomaton
 from linetally.llm.substrings.routing import DOCUMENT, routed_passages
 from linetally.llm.support.arrays import grouped, merge_spans
 from linetally.llm.support.columns import text_of, unused_name
+from linetally.llm.support.membership import KeyFilter
 from linetally.llm.support.parcels import against_shards, per_shard
 from linetally.llm.support.tasks import Columns, add_columns, batch_bytes, map_batches, settle, total
+from linetally.operators.counting import count_by_key
 from linetally.session import broadcast_bytes
 
 _SPANS = "rank bigint, tie int, start int, end int"
@@ -38,48 +40,60 @@ def remove_repeats(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """
     if min_words < 1:
         raise ValueError(f"min_words must be at least 1, not {min_words}")
-    place = _place_in_corpus()
-    ordered = docs.select(*[value.alias(name) for name, value in place.items()], text_of("text").alias("text"))
+    names = {name: unused_name(docs, name) for name in (*DOCUMENT, "spans")}
+    placed = _with_places(docs, names)
+    ordered = placed.select(*[F.col(names[name]).alias(name) for name in DOCUMENT], text_of("text").alias("text"))
     repeats = _repeated_spans(routed_passages(ordered, min_words), min_words)
 
-    names = {name: unused_name(docs, name) for name in (*DOCUMENT, "spans")}
-    spans = repeats.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans"))
-    same_document = [place[name] == F.col(names[name]) for name in DOCUMENT]
-    marked = docs.join(settle(spans).withColumnsRenamed(names), same_document, "left")
+    spans = settle(repeats.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans")))
+    touched, untouched = KeyFilter.of(spans, "rank").split(placed, names["rank"])
+    joined = touched.join(spans.withColumnsRenamed(names), [names[name] for name in DOCUMENT], "left")
+    marked = joined.unionByName(untouched, allowMissingColumns=True)
     return add_columns(marked, _cut_out, _RESULT, text=text_of("text"), spans=F.col(names["spans"])).drop(*names.values())
 
 
-def _place_in_corpus() -> dict[str, Column]:
-    return {"rank": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1)), "tie": F.hash(text_of("text"))}
+def _with_places(docs: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """Add each document's rank and tie under the given ``names``.
+
+    Both travel with every window, and a hash does not compress. So the tie is 0 unless the rank may be shared.
+    """
+    rank, tie = names["rank"], names["tie"]
+    ranked = docs.withColumn(rank, F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1)))
+    shared = KeyFilter.of(count_by_key(ranked, rank).where(F.col("cnt") > 1), rank)
+    return shared.mark(ranked, rank, tie).withColumn(tie, F.when(F.col(tie), F.hash(text_of("text"))).otherwise(0))
 
 
 def _repeated_spans(passages: DataFrame, min_words: int) -> DataFrame:
     """Build an automaton for each shard of the reference, and stream its probes through it.
 
-    The automata most asked for are broadcast, as many as fit the bound by their measured size. Probes of the others
-    travel to them.
+    The automata most asked for are broadcast, if they fit the bound by their measured size. An automaton is several
+    times the size of its text, so each of the others is built in the task where its references meet its probes.
     """
     spark = passages.sparkSession
     references, probes = passages.where(~F.col("is_probe")), passages.where(F.col("is_probe"))
     shards = total(references, F.octet_length("text")) * _AUTOMATON_GROWTH // batch_bytes(spark) + 1
     references, probes = (part.withColumn("shard", F.col("home") % shards) for part in (references, probes))
 
-    automata = settle(per_shard(references, _build_automaton, "shard int, size bigint, automaton binary"))
     loads = settle(probes.groupBy("shard").agg((F.sum(F.octet_length("text")) / batch_bytes(spark)).alias("load")))
+    room = broadcast_bytes(spark) // _WORKERS_PER_EXECUTOR
+    wanted = loads.orderBy(F.desc("load"), "shard").limit(room // batch_bytes(spark))
+    popular = references.join(F.broadcast(wanted), "shard", "left_semi")
+    automata = settle(per_shard(popular, _build_automaton, "shard int, size bigint, automaton binary"))
     largest = automata.agg(F.max("size")).first()[0] or 1
-    wanted = loads.orderBy(F.desc("load"), "shard").limit(broadcast_bytes(spark) // _WORKERS_PER_EXECUTOR // largest)
-    chosen = automata.join(F.broadcast(wanted), "shard", "left_semi").collect()
+    fitting = wanted.orderBy(F.desc("load"), "shard").limit(room // largest)
+    chosen = automata.join(F.broadcast(fitting), "shard", "left_semi").collect()
     everywhere = spark.sparkContext.broadcast({row.shard: bytes(row.automaton) for row in chosen})
     is_broadcast = F.col("shard").isin([row.shard for row in chosen])
 
     def stream_here(batch: pa.RecordBatch) -> Columns:
-        return _stream(batch, everywhere.value, min_words)
+        return _stream(batch, lambda shard: SuffixAutomaton.from_bytes(everywhere.value[shard]), min_words)
 
     def stream_there(batch: pa.Table, found: pa.Table) -> Columns:
-        return _stream(batch, {row["shard"]: row["automaton"] for row in found.to_pylist()}, min_words)
+        return _stream(batch, lambda _: SuffixAutomaton.of(_passages(found)), min_words)
 
     here = map_batches(probes.where(is_broadcast).sortWithinPartitions("shard"), stream_here, _SPANS)
-    return here.union(against_shards(probes.where(~is_broadcast), automata.where(~is_broadcast), loads, stream_there, _SPANS))
+    there = against_shards(probes.where(~is_broadcast), references.where(~is_broadcast), loads, stream_there, _SPANS)
+    return here.union(there)
 
 
 def _passages(rows: pa.Table | pa.RecordBatch) -> Iterable[Passage]:
@@ -92,11 +106,13 @@ def _build_automaton(references: pa.Table) -> Columns:
     return {"shard": [references["shard"][0].as_py()], "size": [len(data)], "automaton": [data]}
 
 
-def _stream(probes: pa.Table | pa.RecordBatch, automata: Mapping[int, bytes], min_words: int) -> Columns:
+def _stream(
+    probes: pa.Table | pa.RecordBatch, automaton_of: Callable[[int], SuffixAutomaton], min_words: int
+) -> Columns:
     """The maximal spans of the probes that matches of ``min_words`` or more cover."""
     found = []
     for shard, rows in grouped(probes["shard"].to_numpy()):
-        automaton = SuffixAutomaton.from_bytes(automata[shard])
+        automaton = automaton_of(shard)
         for probe in _passages(probes.take(rows)):
             matched = np.array(automaton.matching_statistics(probe))
             ends = np.flatnonzero(matched >= min_words) + 1

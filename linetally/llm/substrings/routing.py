@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from linetally.llm.support.arrays import binary_values, merge_spans, ranges, records, run_starts
+from linetally.llm.support.membership import KeyFilter
 from linetally.llm.support.parcels import PARCELS, per_shard, shard_of, unwrap, wrap
 from linetally.llm.support.tasks import Columns, map_batches, map_partitions, settle, shard_count
 from linetally.llm.support.words import gram_hashes, split_words
@@ -50,8 +51,10 @@ def routed_passages(docs: DataFrame, window: int) -> DataFrame:
 
     # Sorted, so that a task that runs again sees the same batches.
     windows = map_partitions(docs.sortWithinPartitions(*DOCUMENT), scan, f"{PARCELS}, settled boolean")
-    spans = per_shard(per_shard(windows, match_shard, PARCELS), _spans_by_document, "rank bigint, tie int, spans binary")
-    return settle(map_batches(docs.join(settle(spans), DOCUMENT), _cut_passages, _PASSAGES))
+    matched = per_shard(windows, match_shard, PARCELS)
+    spans = settle(per_shard(matched, _spans_by_document, "rank bigint, tie int, spans binary"))
+    touched, _ = KeyFilter.of(spans, "rank").split(docs, "rank")
+    return settle(map_batches(touched.join(spans, DOCUMENT), _cut_passages, _PASSAGES))
 
 
 def _windows(batch: pa.RecordBatch, size: int) -> np.ndarray:

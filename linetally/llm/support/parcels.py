@@ -66,7 +66,8 @@ def against_shards(
     def run(asking: pa.Table, found: pa.Table) -> pa.Table:
         return pa.table(as_batch(compute(asking, found), schema)) if asking and found else schema.empty_table()
 
-    left, right = salted(rows, hot, ["shard"]), replicated(lookup, hot, ["shard"])
+    # Named anew, since Spark could not tell the columns apart if both sides come from one table.
+    left, right = salted(rows, hot, ["shard"]), replicated(lookup.toDF(*lookup.columns), hot, ["shard"])
     return left.groupBy("shard", SALT).cogroup(right.groupBy("shard", SALT)).applyInArrow(run, ddl)
 
 

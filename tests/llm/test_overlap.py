@@ -1,11 +1,15 @@
 """Near duplicates, repeated passages and benchmark passages, against comparing everything with everything."""
 
 import random
+import re
 from itertools import combinations, pairwise
 
 from linetally.llm import queries
 from linetally.llm.jaccard.components import components_of
 from linetally.llm.jaccard.join import similarity_classes
+from linetally.llm.substrings import dedup
+from linetally.llm.support.tasks import settle
+from linetally.session import overridden
 from tests.helpers import assert_same_rows, frame, rows
 from tests.llm.corpus import BENCHMARK, DOCUMENTS, edited, lowered, plain_words, prose, sha256, spaced_words, windows
 
@@ -58,6 +62,36 @@ def test_only_the_first_occurrence_of_a_passage_stays(spark, corpus_dir, either_
     assert_same_rows(rows(queries.repeat_removal(spark, corpus_dir)), [results[doc_id] for doc_id, _ in DOCUMENTS])
 
 
+def test_texts_without_repeats_are_not_shuffled(spark, capsys):
+    docs = frame(spark, [(n, prose(n % 195, 30)) for n in range(200)], "doc_id bigint, text string")
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = dedup.remove_repeats(docs)
+        assert sorted((row.doc_id, row.n_removed) for row in found.collect()) == [(n, n // 195 * 30) for n in range(200)]
+        found.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=(\d+)", capsys.readouterr().out)
+    assert max(map(int, shuffled)) < 40
+    assert found.columns == ["doc_id", "text", "n_words", "n_removed", "removed_spans", "kept_text"]
+
+
+def test_automata_that_are_not_broadcast_are_not_stored(spark, as_if_huge, monkeypatch):
+    stored = []
+
+    def noted(df):
+        stored.append(settle(df))
+        return stored[-1]
+
+    monkeypatch.setattr(dedup, "settle", noted)
+    found = dedup.remove_repeats(frame(spark, [(1, prose(1, 30)), (2, prose(1, 30))], "doc_id bigint, text string"))
+    assert_same_rows(rows(found.select("doc_id", "n_removed")), [(1, 0), (2, 30)])
+    assert sum(table.count() for table in stored if "automaton" in table.columns) == 0
+
+
+def test_different_texts_under_one_id_keep_their_passage_once(spark):
+    data = [(key, f"{prose(seed, 30)} {end}") for seed, key in enumerate([7, None]) for end in ("left", "right")]
+    found = dedup.remove_repeats(frame(spark, data, "doc_id bigint, text string"))
+    assert_same_rows(rows(found.select("doc_id", "n_removed")), [(7, 0), (7, 30), (None, 0), (None, 30)])
+
+
 def test_every_benchmark_window_is_found(spark, corpus_dir, either_route):
     items = {str(item_id): plain_words(text) for item_id, text in BENCHMARK if plain_words(text)}
 
