@@ -2,7 +2,8 @@
 
 Files ~ mixes x themes is fitted by alternating least squares (Berry et al., 2007). Both factors are tables, with a
 row for every file or every word and a column for each theme. Each is solved from the other by a join with the matrix
-and a partial aggregate. Only the themes x themes products of a factor leave the executors.
+and a partial aggregate. The matrix is shuffled once, into blocks of files; after that only the factors move. Only the
+themes x themes products of a factor leave the executors.
 """
 
 from dataclasses import dataclass
@@ -12,8 +13,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linetally.operators.skew import lookup_join, with_group_totals
+from linetally.operators.skew import SALT, hot_keys, join_on, salted, with_group_totals
 from linetally.operators.words import count_words_per_file
+from linetally.session import overridden
 from linetally.sinks.tables import replace_table
 from linetally.storage import paths
 from linetally.storage.scratch import Measured, checkpoint, measure
@@ -23,6 +25,8 @@ MIXES = "mixes"
 
 # The fit has settled once an iteration changes what it explains by less than this share.
 _SETTLED = 5e-4
+# The larger a block, the more of its cells share a word. A task holds a factor row for each word or file of its block.
+_BLOCK_CELLS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -49,6 +53,36 @@ class _Factor:
         return np.array([[self.total(f"{a}_{b}") for b in self.themes] for a in self.themes])
 
 
+@dataclass(frozen=True)
+class _Matrix:
+    """``cells`` with one partition for each ``block``, and the distinct ``keys`` of each block, by their column."""
+
+    cells: DataFrame
+    keys: dict[str, DataFrame]
+    blocks: int
+
+    @classmethod
+    def of(cls, cells: DataFrame, size: int, long_files: DataFrame) -> "_Matrix":
+        """Lay out about ``size`` cells. Those of a file stay together, unless it is one of the ``long_files``."""
+        spark = cells.sparkSession
+        blocks = max(spark.sparkContext.defaultParallelism, size // _BLOCK_CELLS + 1)
+        # Spark only sees that a join follows the partitions if it knows that the block is never null.
+        block = F.coalesce(F.pmod(F.hash("source_file", SALT), F.lit(blocks)), F.lit(0))
+        placed = salted(cells, long_files, ["source_file"]).withColumn("block", block).drop(SALT)
+        # With adaptive execution, a checkpoint would forget how it is partitioned.
+        with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+            placed = checkpoint(placed.repartitionById(blocks, "block"))
+        keys = {key: checkpoint(placed.select("block", key).distinct()) for key in ("source_file", "word")}
+        return cls(placed, keys, blocks)
+
+    def joined_with(self, factor: _Factor) -> DataFrame:
+        """Each cell with its row of the factor. Of one too large to broadcast, each block gets the rows it needs."""
+        if factor.table.fits_broadcast:
+            return join_on(self.cells, F.broadcast(factor.table.df), [factor.key])
+        needed = join_on(self.keys[factor.key], factor.table.df, [factor.key]).repartitionById(self.blocks, "block")
+        return join_on(self.cells, needed.hint("shuffle_hash"), ["block", factor.key])
+
+
 def discover_themes(
     lines: DataFrame, output: str, themes: int = 6, top_words: int = 10, iterations: int = 30, seed: int = 0
 ) -> DataFrame:
@@ -59,9 +93,10 @@ def discover_themes(
     """
     if min(themes, iterations) < 1:
         raise ValueError(f"themes and iterations must be at least 1, not {themes} and {iterations}")
-    counts = checkpoint(count_words_per_file(lines))
-    names = counts.select("source_file").distinct()
-    files, words = _fit(_unit_rows(counts, names.count()), themes, iterations, seed)
+    counts = measure(count_words_per_file(lines))
+    names = counts.df.select("source_file").distinct()
+    matrix = _Matrix.of(_unit_rows(counts.df, names.count()), counts.rows, hot_keys(counts.df, ["source_file"]))
+    files, words = _fit(matrix, themes, iterations, seed)
 
     weights = replace_table(_word_weights(words), paths.join(output, THEME_WORDS))
     mixes = replace_table(_mixes(names, files, words), paths.join(output, MIXES))
@@ -82,25 +117,25 @@ def _unit_rows(counts: DataFrame, file_count: int) -> DataFrame:
     weight = F.log1p("cnt") * F.log((file_count + 1) / F.col("files")) * F.log1p("files")
     cells = spread.select("source_file", "word", weight.alias("weight"))
     normed = with_group_totals(cells, ["source_file"], norm=F.sqrt(F.sum(F.col("weight") ** 2)))
-    return checkpoint(normed.select("source_file", "word", (F.col("weight") / F.col("norm")).alias("weight")))
+    return normed.select("source_file", "word", (F.col("weight") / F.col("norm")).alias("weight"))
 
 
-def _fit(cells: DataFrame, themes: int, iterations: int, seed: int) -> tuple[_Factor, _Factor]:
+def _fit(matrix: _Matrix, themes: int, iterations: int, seed: int) -> tuple[_Factor, _Factor]:
     """The factors of the files and of the words. The start is a hash, so a retried task draws the same values."""
     start = {f"theme{theme}": F.xxhash64("word", F.lit(theme), F.lit(seed)) / 2.0**64 + 0.5 for theme in range(themes)}
-    words, explained = _Factor.of(cells.select("word").distinct(), "word", start, F.lit(0.0)), 0.0
+    words, explained = _Factor.of(matrix.keys["word"].select("word").distinct(), "word", start, F.lit(0.0)), 0.0
     for _ in range(iterations):
-        files = _solve(cells, words, "source_file")
-        words = _solve(cells, files, "word")
+        files = _solve(matrix, words, "source_file")
+        words = _solve(matrix, files, "word")
         before, explained = explained, 2 * words.total("fit") - (files.gram * words.gram).sum()
         if abs(explained - before) <= _SETTLED * abs(explained):
             break
     return files, words
 
 
-def _solve(cells: DataFrame, given: _Factor, key: str) -> _Factor:
+def _solve(matrix: _Matrix, given: _Factor, key: str) -> _Factor:
     """The least-squares factor for ``key``, with negative values raised to zero."""
-    joined = lookup_join(cells, given.table, [given.key])
+    joined = matrix.joined_with(given)
     sums = joined.groupBy(key).agg(*[F.sum(F.col("weight") * F.col(theme)).alias(theme) for theme in given.themes])
     values = {
         theme: F.greatest(sum(F.col(other) * factor for other, factor in zip(given.themes, row)), F.lit(0.0))

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
@@ -12,7 +13,10 @@ from pyspark.sql import functions as F
 from linetally.learning import activity_clusters, forecast, link_suggestions, robots, themes, topic_classifier
 from linetally.queries import models
 from linetally.queries.inputs import HITS, LINKS, WORDS, read_hits
+from linetally.session import overridden
 from linetally.sources.tables import SCHEMAS, read_table
+from linetally.storage.scratch import measure
+from tests.conftest import AS_IF_HUGE
 from tests.helpers import assert_same_rows, frame, lines_frame, rows, run_sql, sorted_rows, tuples
 
 START = datetime(2016, 9, 24)
@@ -158,6 +162,26 @@ def test_every_word_enters_the_themes(spark, tmp_path):
     assert {word for (word,) in rows(weighed)} == {"the", "sail", "boat", "mast", "hay", "barn", "cart"}
 
 
+def test_factors_too_large_to_broadcast_come_to_the_matrix(spark, tmp_path, monkeypatch, capsys):
+    texts = {"1": ["the sail boat mast keel rope wind"], "2": ["the sail mast"], "3": ["the hay barn"], None: ["hay"]}
+
+    def shares(name):
+        found = themes.discover_themes(lines_frame(spark, texts), str(tmp_path / name), themes=2, iterations=2)
+        return rows(found.drop("theme_words"))
+
+    def explained(table, **totals):
+        table.explain("formatted")
+        return measure(table, **totals)
+
+    expected = shares("broadcast")
+    monkeypatch.setattr(themes, "measure", explained)
+    with overridden(spark, AS_IF_HUGE):
+        assert_same_rows(shares("shuffled"), expected)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert any("theme0#" in columns for columns in shuffled)
+    assert not any("weight#" in columns for columns in shuffled)
+
+
 def test_files_without_telling_words_get_an_even_mix(spark, odd_dir):
     shares = models.text_topic_model(spark, odd_dir).where("source_file = 'wordless'").select("share")
     assert rows(shares) == [(pytest.approx(1 / 6),)] * 6
