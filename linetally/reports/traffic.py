@@ -9,8 +9,7 @@ from linetally.functions.clock import HOUR, slot_number, slot_start
 from linetally.functions.networks import networks_of
 from linetally.operators.counting import count_by_key, count_by_source_key
 from linetally.operators.ranking import count_histogram
-from linetally.operators.skew import lookup_join, spread_join
-from linetally.storage.scratch import checkpoint, measure
+from linetally.operators.skew import join_on, spread_join
 
 _TRAILING_HOURS = 24
 
@@ -35,12 +34,22 @@ def top_ips_per_source(hits: DataFrame, levels: int = 10) -> DataFrame:
 
 def top_ips_daily_movement(hits: DataFrame, levels: int = 10) -> DataFrame:
     """List each day's busiest addresses with their count and level on the day before."""
-    counts = checkpoint(daily_counts(hits))
-    ranked = lookup_join(counts, measure(count_histogram(counts, ["day"]).drop("keys")), ["day", "cnt"])
-    top = measure(ranked.where(F.col("count_level") <= levels))
-    day_before = ranked.withColumn("day", F.date_add("day", 1)).toDF("day", "ip", "prev_cnt", "prev_level")
-    wanted = lookup_join(day_before, top.select("day", "ip"), ["day", "ip"], "left_semi")
-    return top.df.join(wanted, ["day", "ip"], "left").fillna({"prev_cnt": 0})
+
+    def a_day_later(rows: DataFrame) -> DataFrame:
+        earlier = rows.withColumnsRenamed({"cnt": "prev_cnt", "count_level": "prev_level"})
+        return earlier.withColumn("day", F.date_add("day", 1))
+
+    counts = daily_counts(hits)
+    # A day of n hits has at most about the root of 2n distinct counts, so they fit in one row.
+    count_levels = (
+        counts.groupBy("day")
+        .agg(F.sort_array(F.collect_set("cnt"), asc=False).alias("highest_first"))
+        .select("day", F.posexplode("highest_first").alias("above", "cnt"))
+        .select("day", "cnt", (F.col("above") + 1).alias("count_level"))
+    )
+    top = spread_join(counts, count_levels.where(F.col("count_level") <= levels), ["day", "cnt"])
+    compared = join_on(top, a_day_later(counts), ["day", "ip"], "left")
+    return spread_join(compared, a_day_later(count_levels), ["day", "prev_cnt"], "left").fillna({"prev_cnt": 0})
 
 
 def hourly_traffic(hits: DataFrame, start: datetime, hours: int) -> DataFrame:
