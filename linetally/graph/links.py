@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linetally.operators.ordering import number_rows
 from linetally.operators.skew import lookup_join
+from linetally.session import shuffles_sized_for
 from linetally.storage.scratch import Measured, checkpoint, measure
 
 
@@ -50,12 +51,15 @@ class NumberedGraph:
 
     names: Measured
     links: DataFrame
+    link_count: int
 
     @classmethod
     def of(cls, links: DataFrame) -> "NumberedGraph":
-        named_links = checkpoint(links)
-        numbers = measure(number_rows(ends_of(named_links).toDF("name").distinct(), "node", "name"))
-        return cls(numbers.select("node", "name"), checkpoint(relabel(named_links, numbers, "src", "dst")))
+        named_links = measure(links)
+        with shuffles_sized_for(links.sparkSession, named_links.rows):
+            numbers = measure(number_rows(ends_of(named_links.df).toDF("name").distinct(), "node", "name"))
+            numbered = checkpoint(relabel(named_links.df, numbers, "src", "dst"))
+        return cls(numbers.select("node", "name"), numbered, named_links.rows)
 
     @property
     def nodes(self) -> DataFrame:

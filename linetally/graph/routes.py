@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from linetally.operators.skew import SALT, hot_keys, replicated, salted
-from linetally.session import hot_key_rows, overridden
+from linetally.session import hot_key_rows, overridden, tasks_for
 from linetally.storage.scratch import Measured, measure
 
 _PARTITION_BYTES = 2**27
@@ -48,7 +48,7 @@ def routes_along(edges: DataFrame) -> Iterator[Routes]:
     """
     spark, saved = edges.sparkSession, measure(edges)
     worth_having = min(spark.sparkContext.defaultParallelism, 4 * saved.rows // hot_key_rows(spark) + 1)
-    partitions = max(worth_having, math.ceil(saved.bytes / _PARTITION_BYTES))
+    partitions = max(worth_having, tasks_for(spark, saved.rows), math.ceil(saved.bytes / _PARTITION_BYTES))
     # Salting costs a shuffle per iteration, so it is kept for nodes that would fill half a partition by themselves.
     hubs = measure(hot_keys(saved.df, ["src"], limit=max(hot_key_rows(spark), saved.rows // partitions // 2)))
     placed, keys = (salted(saved.df, hubs.df, ["src"]), ["src", SALT]) if hubs.rows else (saved.df, ["src"])

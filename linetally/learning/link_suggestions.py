@@ -18,6 +18,7 @@ from linetally.graph.links import NumberedGraph, reversed_links
 from linetally.operators.counting import count_by_key
 from linetally.operators.ordering import number_rows
 from linetally.operators.skew import lookup_join
+from linetally.session import shuffles_sized_for
 from linetally.storage.scratch import Measured, checkpoint, measure
 
 _REASONS = ["community", "mutual", "popular"]
@@ -34,19 +35,22 @@ def suggest_links(links: DataFrame, per_key: int = 10, iterations: int = 5) -> D
     """Suggest for each key the likeliest values it does not point at yet, as ``[key, place, value, score, reason]``."""
     graph = NumberedGraph.of(links)
     keys = count_by_key(graph.links, "src").withColumnRenamed("cnt", "out_degree")
-    members = measure(
-        keys.join(propagate_labels(graph, iterations).withColumnRenamed("node", "src"), "src").select(
-            "src", "out_degree", F.explode(F.array("community", F.lit(_EVERYONE))).alias("group")
+    with shuffles_sized_for(links.sparkSession, 2 * graph.link_count):
+        members = measure(
+            keys.join(propagate_labels(graph, iterations).withColumnRenamed("node", "src"), "src").select(
+                "src", "out_degree", F.explode(F.array("community", F.lit(_EVERYONE))).alias("group")
+            )
         )
-    )
-    candidates = _group_favourites(graph.links, members, per_key).unionByName(_returns(graph.links, members))
-    best_first = Window.partitionBy("key").orderBy(F.desc("score"), "value")
-    suggestions = (
-        _new_links(candidates, graph.links)
-        .select("key", F.row_number().over(best_first).alias("place"), "value", "score", "reason")
-        .where(F.col("place") <= per_key)
-    )
-    return graph.named(checkpoint(suggestions), "value", "key").withColumn("reason", F.lit(_REASONS)[F.col("reason")])
+        candidates = _group_favourites(graph.links, members, per_key).unionByName(_returns(graph.links, members))
+    # A link adds a candidate from each of its key's two groups, one for its return, and a row that rules itself out.
+    with shuffles_sized_for(links.sparkSession, members.rows * (per_key + 1) + 4 * graph.link_count):
+        suggestions = checkpoint(_best(_new_links(candidates, graph.links), per_key))
+    return graph.named(suggestions, "value", "key").withColumn("reason", F.lit(_REASONS)[F.col("reason")])
+
+
+def _best(new_links: DataFrame, per_key: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("score"), "value"))
+    return new_links.select("key", place.alias("place"), "value", "score", "reason").where(F.col("place") <= per_key)
 
 
 def _new_links(candidates: DataFrame, links: DataFrame) -> DataFrame:

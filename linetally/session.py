@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.linetally.hotKeyRows"
 BROADCAST_BYTES = "spark.linetally.broadcastBytes"
+TASK_ROWS = "spark.linetally.taskRows"
 
 _DEFAULTS = {
     "spark.app.name": "linetally",
@@ -49,6 +50,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Among how many tasks to divide ``rows``, so that each can group or sort its part in memory."""
+    return rows // int(spark.conf.get(TASK_ROWS, "1000000")) + 1
+
+
 def unless_set(spark: SparkSession, defaults: Mapping[str, object]) -> dict[str, object]:
     """Those of the ``defaults`` for which the session has no setting of its own."""
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
@@ -73,3 +79,18 @@ def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def shuffles_sized_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Give the shuffles that run in a block enough partitions for up to ``rows`` rows.
+
+    Spark is kept from merging them, since it goes by the compressed bytes that a task reads, not by the rows it makes.
+    """
+    tasks = tasks_for(spark, rows)
+    settings = {
+        "spark.sql.shuffle.partitions": max(tasks, spark.sparkContext.defaultParallelism),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with overridden(spark, settings if tasks > 1 else {}):
+        yield

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from linetally.learning import activity_clusters, forecast, link_suggestions, robots, themes, topic_classifier
 from linetally.queries import models
 from linetally.queries.inputs import HITS, LINKS, WORDS, read_hits
-from linetally.session import overridden
+from linetally.session import TASK_ROWS, overridden
 from linetally.sources.tables import SCHEMAS, read_table
 from linetally.storage.scratch import measure
 from tests.conftest import AS_IF_HUGE
@@ -208,3 +208,19 @@ def test_suggestions_are_new_and_ranked(spark, odd_dir, as_if_huge):
         assert places == tuple(range(1, 11))
         assert len(set(values)) == 10
         assert list(scores) == sorted(scores, reverse=True)
+
+
+def test_more_candidates_make_more_tasks_and_the_same_suggestions(spark, monkeypatch):
+    pairs = {(f"n{n}", f"n{(n + step) % 600}") for n in range(600) for step in (1, 2, 1 + n % 37)}
+    links, new_links, sizes = frame(spark, sorted(pairs), "src string, dst string"), link_suggestions._new_links, []
+
+    def counted(candidates, known):
+        sizes.extend(count for _, count in rows(candidates.groupBy(F.spark_partition_id()).count()))
+        return new_links(candidates, known)
+
+    expected = sorted_rows(link_suggestions.suggest_links(links))
+    monkeypatch.setattr(link_suggestions, "_new_links", counted)
+    with overridden(spark, {TASK_ROWS: 1200}):
+        assert sorted_rows(link_suggestions.suggest_links(links)) == expected
+    assert sum(sizes) > 10_000
+    assert max(sizes) <= 1200

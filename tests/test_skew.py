@@ -12,7 +12,7 @@ from linetally.operators import lists, ordering, ranking, skew
 from linetally.plans import access_counts, word_counts, word_index
 from linetally.queries import log_lines, traffic, words
 from linetally.queries.inputs import read_pairs
-from linetally.session import BROADCAST_BYTES, overridden
+from linetally.session import BROADCAST_BYTES, TASK_ROWS, overridden
 from linetally.sources.tables import read_table
 from linetally.storage.scratch import measure
 from tests.helpers import assert_same_rows, final_plan, frame, rows, sorted_rows
@@ -116,6 +116,12 @@ def test_an_iteration_without_hubs_shuffles_only_its_messages(spark, as_if_huge)
     assert plan.count("ENSURE_REQUIREMENTS") == 1
 
 
+def test_more_edges_make_more_tasks_rather_than_larger_ones(spark):
+    ring = frame(spark, [(n, (n + 1) % 5000) for n in range(5000)], "src bigint, dst bigint")
+    with overridden(spark, {TASK_ROWS: 250}), routes_along(ring) as routes:
+        assert largest_partition_share(routes.edges) < 0.07
+
+
 def top_ips_plan(spark, folder):
     return access_counts.top_ips(read_table(spark, folder, "access_log"), *access_counts.STANDARD_RANGE)
 
