@@ -16,6 +16,8 @@ ID = np.dtype("<u4")
 
 _CACHE_BYTES = 64 * 2**20
 _WORDS_PER_CALL = 100
+_SLOT_BITS = 21
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # What a byte tells about its character. No white space begins with one of the bytes of ``_VISIBLE``.
 _BLANK, _VISIBLE, _LETTER, _STOP = 1, 2, 4, 8
@@ -67,22 +69,28 @@ class TextEncoder:
 
     def _forget(self) -> None:
         self._pieces, self._piece_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._slots = np.empty(0, np.uint32)
 
     def _look_up(self, pieces: pa.Array) -> pa.Array:
         """The ids of distinct pieces, as bytes."""
         if self._pieces.nbytes + self._piece_ids.nbytes > _CACHE_BYTES:
             self._forget()
-        asked = pc.index_in(self._pieces, value_set=pieces).fill_null(-1).to_numpy()
+        # Only cached pieces that share a slot with one asked for are compared, since most of the cache does not.
+        slots, wanted = _slots(pieces), np.zeros(1 << _SLOT_BITS, bool)
+        wanted[slots] = True
+        candidates = np.flatnonzero(wanted[self._slots])
+        asked = pc.index_in(self._pieces.take(candidates), value_set=pieces).fill_null(-1).to_numpy()
         cached = np.flatnonzero(asked >= 0)
         places = np.full(len(pieces), -1)
-        places[asked[cached]] = cached
+        places[asked[cached]] = candidates[cached]
 
         new = np.flatnonzero(places < 0)
         is_word = pc.match_substring_regex(pieces.take(new), r"^ \pL+$").to_numpy(zero_copy_only=False)
         words, others = pieces.take(new[is_word]), pieces.take(new[~is_word])
-        places[np.concatenate([new[is_word], new[~is_word]])] = len(self._pieces) + np.arange(len(new))
+        new = np.concatenate([new[is_word], new[~is_word]])
+        places[new] = len(self._pieces) + np.arange(len(new))
         found = [self._encode_words(words), self._encode_each(others)]
-        self._pieces = pa.concat_arrays([self._pieces, words, others])
+        self._pieces, self._slots = pa.concat_arrays([self._pieces, words, others]), np.append(self._slots, slots[new])
         self._piece_ids = pa.concat_arrays([self._piece_ids, *[ids.cast(pa.binary()) for ids in found]])
         return self._piece_ids.take(places).cast(pa.large_binary())
 
@@ -108,6 +116,17 @@ def text_encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
+def _slots(pieces: pa.Array) -> np.ndarray:
+    """A short hash of the first and the last eight bytes of each piece."""
+    data, bounds = flat_bytes(pieces)
+    eight_from = np.ndarray(len(data) + 1, "<u8", data.to_pybytes() + bytes(8), strides=1)
+    read = np.minimum(np.diff(bounds), 8)
+    # Shifts out the bytes that belong to the next piece.
+    excess = (64 - 8 * read).astype(np.uint64)
+    first, last = eight_from[bounds[:-1]] << excess, eight_from[bounds[1:] - read] << excess
+    return ((first * _MULTIPLIER + last) * _MULTIPLIER >> 64 - _SLOT_BITS).astype(np.uint32)
+
+
 def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts, and the bounds of the texts among them."""
     data, bounds = flat_bytes(texts)

@@ -5,12 +5,17 @@ knowing nothing and learns, at even intervals after a quicker start, the ids cod
 has seen the same ids and does the same, so no table is stored. All arithmetic is on integers, and so the same on every
 machine.
 
-A *gram* is an id with the ids before it, its *context*, packed into one integer. Each order counts every gram that
-occurs, at its *place* in a sorted table, where those of one context form a *row*. In a row, an id's interval is
-``unit`` parts for each time it followed the context, plus ``weight`` times its interval in the order below.
+A *gram* is an id with the ids before it, its *context*. Each order counts every gram that occurs, at its *place* in a
+sorted table, where those of one context form a *row*. In order 0, an id is its own place. Above that, two places in the
+order below name a gram: that of its context, which is the number of its row, and that of its *ending*, the gram without
+its oldest id. In a row, an id's interval is ``unit`` parts for each time it followed the context, plus ``weight`` times
+its interval in the order below.
+
+Both sides first count one gram of zeros, so that the context in which the lanes start has place 0.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 
@@ -26,158 +31,239 @@ MAX_VOCABULARY = (1 << _ID_BITS) - (1 << 16)
 _SHARES = 64
 # A context is trusted half once it has been seen this often for each different id that followed it.
 _CAUTION = 3
-# Sorts after every gram, and stands for all those not seen yet.
-_END = 1 << 62
 
 _LANE_IDS = 1000
 _MAX_LANES = 4096
 _REFIT_STEPS = 64
 
-# The places of the same grams in each order, from order 0 up. In order 0, an id is its own place.
+# Counts, places and the starts of intervals all fit. Narrow tables stay in the cache, and divide much faster.
+_ENTRY = np.dtype("<u4")
+_ONE = _ENTRY.type(1)
+# A span is an interval in one integer, ``end << 32 | start``, so that both bounds are scaled and added at once.
+_SPAN = np.dtype("<u8")
+_LOW_HALF, _BOTH_HALVES = (1 << 32) - 1, 1 << 32 | 1
+# All that the decoder needs of a place, side by side to share one read from memory.
+_GRAM = np.dtype(
+    {"span": (_SPAN, 0), "start": (_ENTRY, 0), "end": (_ENTRY, 4), "ending": (_ENTRY, 8), "guide": (_ENTRY, 12)}
+)
+# About so many grams are laid out at once, which keeps the intermediate arrays in the cache.
+_CACHED_GRAMS = 1 << 14
+# A search that is still not done after so many further steps back from a guide halves the whole table instead.
+_STEPS_BACK = 4
+
+# The places of the same grams in each order, from order 0 up.
 _Places = list[np.ndarray]
 
 
 class _Frequencies:
     """Order 0: an interval for each id, by how often it occurred."""
 
-    order, parts = 0, 1 << _ID_BITS
+    parts = 1 << _ID_BITS
 
     def __init__(self, vocabulary: int):
-        self.grams = np.arange(vocabulary)
-        self._counts = np.zeros(vocabulary, np.int64)
-        self.count(self.grams, 0)
+        self.counts = np.zeros(vocabulary, np.int64)
+        self.counts[0] = 1
+
+    def fit(self) -> None:
+        counts = self.counts
+        spare, doubt = self.parts - len(counts), 1 + np.count_nonzero(counts)
+        self._sizes = 1 + (counts * spare + doubt * spare // len(counts)) // (counts.sum() + doubt)
+        edges = bounds_of(self._sizes)
+        self.spans = (edges[1:] << 32 | edges[:-1]).astype(_SPAN)
+
 
-    def count(self, ids: np.ndarray, counts: np.ndarray | int) -> None:
-        np.add.at(self._counts, ids, counts)
-        spare, doubt = self.parts - len(self.grams), 1 + np.count_nonzero(self._counts)
-        self.sizes = 1 + (self._counts * spare + doubt * spare // len(self.grams)) // (self._counts.sum() + doubt)
-        self.edges = bounds_of(self.sizes)[:-1]
+class _EncodingFrequencies(_Frequencies):
+    def __init__(self, ids: np.ndarray, vocabulary: int):
+        super().__init__(vocabulary)
+        self.places = ids
 
-    def code(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        intervals = self.edges[ids], self.sizes[ids]
-        self.count(ids, counts)
-        return intervals
+    def code(self, run: slice) -> np.ndarray:
+        self.fit()
+        ids = self.places[run].astype(np.intp)
+        np.add.at(self.counts, ids, 1)
+        return self.spans[ids]
 
 
 class _EncodingMix:
-    """Order 1 or 2 for the encoder, which gives all distinct ``grams`` of the block their place beforehand."""
-
-    def __init__(self, order: int, grams: np.ndarray, vocabulary: int):
-        self._shorter = _shortened(grams, order)
-        if order == 1:
-            self._lower = _Frequencies(vocabulary)
-        else:
-            lower_grams, self._shorter = np.unique(self._shorter, return_inverse=True)
-            self._lower = _EncodingMix(order - 1, lower_grams, vocabulary)
-        self.parts = self._lower.parts * _SHARES
-        self._bounds = np.append(run_starts(grams >> _ID_BITS), len(grams))
-        self._row_of = np.repeat(np.arange(len(self._bounds) - 1), np.diff(self._bounds))
-        self._counts, self._before = np.zeros(len(grams), np.int64), np.zeros(len(grams) + 1, np.int64)
-        self._variety = np.zeros(len(self._bounds) - 1, np.int64)
-
-    def code(self, places: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Give the start and size of each gram's interval, and then count it ``counts`` times."""
-        # Sorted together with their positions, so that each gram is looked up once and the tables are read in order.
-        packed = np.sort(places << 32 | np.arange(len(places)))
-        places, positions = packed >> 32, packed & (1 << 32) - 1
-        firsts = run_starts(places)
-        bounds = np.append(firsts, len(places))
-        places, counts = places[firsts], np.diff(bounds_of(counts[positions])[bounds])
-
-        lower_start, lower_size = self._lower.code(self._shorter[places], counts)
-        rows, known = self._row_of[places], self._counts[places]
-        before_row = self._before[self._bounds[rows]]
-        unit, weight = _blend(self._before[self._bounds[1:][rows]] - before_row, self._variety[rows], self._lower.parts)
-        start = unit * (self._before[places] - before_row) + weight * lower_start
-        size = unit * known + weight * lower_size
-
-        np.add.at(self._variety, rows, (known == 0).astype(np.int64))
-        self._counts[places] = known + counts
-        self._counts.cumsum(out=self._before[1:])
-        back = np.zeros_like(positions)
-        back[firsts[1:]] = 1
-        back[positions] = back.cumsum()
-        return start[back], size[back]
+    """Order 1 or 2 for the encoder, which gives the gram at each of the block's ``ids`` its place beforehand."""
+
+    def __init__(self, lower: "_EncodingFrequencies | _EncodingMix", ids: np.ndarray, lanes: int):
+        self._lower, self.parts = lower, lower.parts * _SHARES
+        self._contexts = np.pad(lower.places[:-lanes], (lanes, 0))
+        grams = np.multiply(self._contexts, ids.max() + 1, dtype=np.uint64)
+        grams += ids
+        self.places, firsts = _ranks(grams)
+        self._is_new = np.zeros(len(ids), bool)
+        self._is_new[firsts] = True
+        self._bounds = bounds_of(np.bincount(self._contexts.compress(self._is_new)))
+        self._counts, self._variety = np.zeros(len(firsts), _ENTRY), np.zeros(len(self._bounds) - 1, _ENTRY)
+        self._counts[0] = self._variety[0] = 1
+
+    def code(self, run: slice) -> np.ndarray:
+        """Give the span of each id in a run, and then count their grams."""
+        before = _running_totals(self._counts)
+        before_row = before[self._bounds]
+        unit, weight = _blend(np.diff(before_row), self._variety, self._lower.parts)
+
+        places, rows = self.places[run].astype(np.intp), self._contexts[run].astype(np.intp)
+        # The totals before and after a gram are fetched together, and read as the two halves of a span.
+        around = np.empty((len(places), 2), np.intp)
+        around[:, 0], around[:, 1] = places, places + 1
+        own = before[around.ravel()].view(_SPAN)
+        skipped, unit = np.stack([before_row[:-1], unit], axis=1).take(rows, axis=0, mode="clip").T
+        own -= skipped.astype(_SPAN) * _BOTH_HALVES
+        own *= unit
+        spans = self._lower.code(run)
+        spans *= weight.astype(np.uint8)[rows]
+        spans += own
+
+        np.add.at(self._counts, places, _ONE)
+        np.add.at(self._variety, rows.compress(self._is_new[run]), _ONE)
+        return spans
 
 
 class _DecodingFrequencies(_Frequencies):
-    def learn(self, grams: np.ndarray, places: _Places) -> np.ndarray:
-        self.count(grams, 1)
-        self._id_at = np.repeat(self.grams.astype(ID), self.sizes)
-        return self.grams
+    def fit(self) -> None:
+        super().fit()
+        self._id_at = np.repeat(np.arange(len(self.counts), dtype=np.min_scalar_type(len(self.counts))), self._sizes)
 
-    def endings(self, ids: np.ndarray) -> _Places:
+    def with_endings(self, ids: np.ndarray) -> _Places:
         return [ids]
 
-    def find(self, contexts: _Places, parts: np.ndarray) -> tuple[_Places, np.ndarray, np.ndarray]:
-        ids = self._id_at[parts].astype(np.intp)
-        return [ids], self.edges[ids], self.sizes[ids]
+    def find(self, contexts: _Places, parts: np.ndarray) -> tuple[_Places, np.ndarray]:
+        ids = self._id_at.take(parts).astype(np.intp)
+        return [ids], self.spans[ids]
 
 
 class _DecodingMix:
-    """Order 1 or 2 for the decoder, whose table grows. A row's number is its context's place in the order below."""
+    """Order 1 or 2 for the decoder, whose table grows.
+
+    A gram that is not in the table yet has the negative place ``~n``, where ``n`` grams of its row come before it.
+
+    To find a part without halving its row, the row's parts are cut into as many equal *cells* as it has grams. Each
+    cell has a *guide*, the last gram that starts in it or before. The one sought is seldom more than two places back.
+    """
 
     def __init__(self, lower: "_DecodingFrequencies | _DecodingMix"):
-        self._lower, self.order, self.parts = lower, lower.order + 1, lower.parts * _SHARES
-        self.grams = np.array([_END])
-        self._counts, self._row_of, self._shorter = np.zeros((3, 1), np.int64)
-
-    def learn(self, grams: np.ndarray, places: _Places) -> np.ndarray:
-        """Count the grams that ``find`` gave these places. Gives the new places of the grams known before."""
-        lower_moved = self._lower.learn(_shortened(grams, self.order), places[:-1])
-        np.add.at(self._counts, places[-1], 1)
-        new, counts = np.unique(grams[places[-1] == len(self.grams) - 1], return_counts=True)
-        added = self.grams.searchsorted(new) + np.arange(len(new))
-        known = np.ones(len(self.grams) + len(new), bool)
+        self._lower, self.parts = lower, lower.parts * _SHARES
+        self.counts, self._endings = np.ones(1, _ENTRY), np.zeros(1, _ENTRY)
+        # One more row stays empty, and serves all contexts that are not in the order below yet.
+        self._variety = np.pad(self.counts, (0, len(lower.counts)))
+
+    def renumber(self, moved: np.ndarray) -> None:
+        """Follow the grams of the order below to the places that they have ``moved`` to."""
+        variety = np.zeros(len(self._lower.counts) + 1, _ENTRY)
+        variety[moved] = self._variety[:-1]
+        self._variety, self._endings = variety, moved.astype(_ENTRY)[self._endings]
+
+    def learn(self, places: np.ndarray, rows: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        """Count the grams that ``find`` gave these places. Tells which grams of the new table were known before."""
+        np.add.at(self.counts, places.compress(places >= 0), _ONE)
+        unseen = np.flatnonzero(places < 0)
+        places, rows, endings = places[unseen], rows[unseen], endings[unseen]
+        # A later gram never falls into an earlier gap of the table, so the two still match when sorted apart.
+        grams, gaps = np.sort(rows << 32 | endings), np.sort(_running_totals(self._variety)[rows] + ~places)
+        firsts = run_starts(grams)
+        new, added = grams[firsts], gaps[firsts] + np.arange(len(firsts))
+        known = np.ones(len(self.counts) + len(new), bool)
         known[added] = False
-        moved = np.flatnonzero(known)
 
         def merged(old_values: np.ndarray, new_values: np.ndarray) -> np.ndarray:
-            values = np.empty(len(known), np.int64)
-            values[moved], values[added] = old_values, new_values
+            values = np.empty(len(known), _ENTRY)
+            values[known], values[added] = old_values, new_values.astype(_ENTRY)
             return values
 
-        self.grams, self._counts = merged(self.grams, new), merged(self._counts, counts)
-        self._row_of = merged(lower_moved[self._row_of], self._lower.grams.searchsorted(new >> _ID_BITS))
-        shorter = _bisect(self._lower.grams, _shortened(new, self.order), np.zeros_like(new), len(self._lower.grams))
-        self._shorter = merged(lower_moved[self._shorter], shorter)
-        self._fit()
-        return moved
-
-    def endings(self, places: np.ndarray) -> _Places:
-        return [*self._lower.endings(self._shorter[places]), places]
-
-    def find(self, contexts: _Places, parts: np.ndarray) -> tuple[_Places, np.ndarray, np.ndarray]:
-        """The gram whose interval holds each part in its context, with the start and size of that interval."""
-        rows = contexts[-1]
-        base = rows * self.parts
-        after = _bisect(self.edges, base + parts + 1, self._bounds[rows], self._longest_row)
-        places = self.endings(after - 1)
-        start, size = self.edges[places[-1]] - base, self.sizes[places[-1]]
+        self.counts = merged(self.counts, np.diff(firsts, append=len(grams)))
+        self._endings = merged(self._endings, new & _LOW_HALF)
+        np.add.at(self._variety, new >> 32, _ONE)
+        return known
+
+    def places_of(self, rows: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        """Where grams that have been learned stand now."""
+        grams = np.repeat(np.arange(len(self._variety)) << 32, self._variety) | self._endings
+        return grams.searchsorted(rows << 32 | endings)
+
+    def with_endings(self, places: np.ndarray) -> _Places:
+        return [*self._lower.with_endings(self._endings[places].astype(np.intp)), places]
+
+    @property
+    def spans(self) -> np.ndarray:
+        return self._table["span"].copy()
+
+    def fit(self) -> None:
+        """Work out the interval of each gram and the guide of each cell."""
+        self._lower.fit()
+        count, bounds, before = len(self.counts), bounds_of(self._variety), _running_totals(self.counts)
+        before_row, self._lower_spans = before[bounds], self._lower.spans
+        unit, weight = _blend(np.diff(before_row), self._variety, self._lower.parts)
+        # Empty rows share one more cell, after the last.
+        first, stretch = np.where(self._variety, bounds[:-1], count), self._variety * ((1 << 32) // self.parts)
+        self._rows, self._weight = first << 32 | stretch, weight.astype(np.uint8)
+        self._table, self._marks = np.empty(count + 1, _GRAM), np.empty(count, np.int64)
+        self._table[count] = 0, 0, 0, 0, count - 1
+
+        weight = weight.astype(_SPAN)
+        for row, next_row in pairwise(sorted(set(bounds.searchsorted([*range(0, count, _CACHED_GRAMS), count])))):
+            run = slice(bounds[row], bounds[next_row])
+            rows = np.repeat(np.arange(row, next_row), self._variety[row:next_row])
+            table, endings, units = self._table[run], self._endings[run], unit[rows]
+            spans = self._lower_spans[endings.astype(np.intp)]
+            spans *= weight[rows]
+            starts, ends = spans.view(_ENTRY).reshape(-1, 2).T
+            earlier = (before[run] - before_row[rows]) * units
+            starts += earlier
+            ends += earlier + self.counts[run] * units
+            self._marks[run] = marks = _marks(self._rows[rows], starts)
+            in_cell = np.bincount((marks >> 32) - run.start, minlength=len(rows))
+            in_cell[0] += run.start - 1
+            table["span"], table["ending"], table["guide"] = spans, endings, in_cell.cumsum()
+
+    def find(self, contexts: _Places, parts: np.ndarray) -> tuple[_Places, np.ndarray]:
+        """The gram whose interval holds each part in its context, and the span of that interval."""
+        numbers = np.maximum(contexts[-1], -1)
+        table, rows = self._table, self._rows[numbers]
+        first = rows >> 32
+        nearest = self._last_started(_marks(rows, parts), parts, first)
+        spans, endings, passed = table["span"][nearest], table["ending"][nearest].astype(np.intp), nearest - first
 
         # Between the ids that have followed a context lie the others, as the order below spaces them.
-        unseen = np.flatnonzero(parts >= start + size)
-        *shorter, rows = (context[unseen] for context in contexts)
-        skipped, weight = self._unit[rows] * (self._before[after[unseen]] - self._before_row[rows]), self._weight[rows]
-        lower_places, lower_start, lower_size = self._lower.find(shorter, (parts[unseen] - skipped) // weight)
-        start[unseen], size[unseen] = skipped + weight * lower_start, weight * lower_size
-        for place, found in zip(places, [*lower_places, len(self.grams) - 1]):
+        unseen = ((passed < 0) | (parts > table["end"][nearest] - _ONE)).nonzero()[0]
+        weight, passed = self._weight[numbers[unseen]], np.maximum(passed[unseen] + 1, 0)
+        skipped = (spans[unseen] - weight * self._lower_spans[endings[unseen]] >> 32) * (passed > 0)
+        shorter = [context[unseen] for context in contexts[:-1]]
+        lower_places, lower_spans = self._lower.find(shorter, (parts[unseen] - skipped.astype(_ENTRY)) // weight)
+        spans[unseen] = skipped * _BOTH_HALVES + weight * lower_spans
+        places = [*self._lower.with_endings(endings), nearest]
+        for place, found in zip(places, [*lower_places, ~passed]):
             place[unseen] = found
-        return places, start, size
+        return places, spans
+
+    def _last_started(self, marks: np.ndarray, parts: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """The last gram of each row that does not start after the part, or else a place before the row's ``first``."""
+        starts, places = self._table["start"], self._table["guide"][marks >> 32].astype(np.intp)
+        places -= starts[places] > parts
+        pending = ((starts[places] > parts) & (places >= first)).nonzero()[0]
+        back, parts = places[pending] - 1, parts[pending]
+        for _ in range(_STEPS_BACK):
+            back -= starts[back] > parts
+        places[pending] = back
+        crowded = pending[starts[back] > parts]
+        places[crowded] = self._marks.searchsorted(marks[crowded], "right") - 1
+        return places
 
-    def _fit(self) -> None:
-        """Lay the rows end to end, and work out where each gram's interval starts and how large it is."""
-        lower, rows = self._lower, self._row_of
-        variety = np.bincount(rows[:-1], minlength=len(lower.grams))
-        self._bounds, self._before, self._longest_row = bounds_of(variety), bounds_of(self._counts), int(variety.max())
-        self._before_row = self._before[self._bounds]
-        self._unit, self._weight = _blend(np.diff(self._before_row), variety, lower.parts)
 
-        origin = np.arange(len(variety)) * self.parts - self._unit * self._before_row[:-1]
-        unit, weight = self._unit[rows], self._weight[rows]
-        self.edges = origin[rows] + unit * self._before[:-1] + (lower.edges & lower.parts - 1)[self._shorter] * weight
-        self.edges[-1] = _END
-        self.sizes = unit * self._counts + lower.sizes[self._shorter] * weight
+def _marks(rows: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """Where parts lie on a line of all rows, given as ``first place << 32 | stretch``. The high half is their cell."""
+    marks = rows & _LOW_HALF
+    marks *= parts
+    marks += rows & ~_LOW_HALF
+    return marks
+
+
+def _intervals(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and sizes of spans. An end of 2**32, which order 2 may reach, has wrapped around to 0."""
+    starts = spans & _LOW_HALF
+    return starts, (spans - (1 << 32) >> 32) + 1 - starts
 
 
 def _blend(seen: np.ndarray, variety: np.ndarray, lower_parts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -187,25 +273,30 @@ def _blend(seen: np.ndarray, variety: np.ndarray, lower_parts: int) -> tuple[np.
     return (_SHARES - weight) * lower_parts // np.maximum(seen, 1), weight
 
 
-def _shortened(grams: np.ndarray, order: int) -> np.ndarray:
-    """Grams without their oldest id."""
-    return grams & (1 << order * _ID_BITS) - 1
-
-
-def _bisect(ordered: np.ndarray, values: np.ndarray, places: np.ndarray, reach: int) -> np.ndarray:
-    """Move ``places`` on, by up to ``reach``, past all of ``ordered`` that lie below their values.
-
-    No value may exceed the last of ``ordered``. Halving for all values at once lets their reads from memory overlap,
-    which ``searchsorted`` does not.
-    """
-    for bit in reversed(range(reach.bit_length())):
-        ahead = ordered[(1 << bit) - 1 :].take(places, mode="clip")
-        # A negative difference becomes all ones, and any other zero.
-        ahead -= values
-        ahead >>= 63
-        ahead &= 1 << bit
-        places += ahead
-    return places
+def _running_totals(counts: np.ndarray) -> np.ndarray:
+    """The sum of the counts before each one, and then of all."""
+    totals = np.empty(len(counts) + 1, _ENTRY)
+    totals[0] = 0
+    counts.cumsum(dtype=_ENTRY, out=totals[1:])
+    return totals
+
+
+def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rank of each key among the distinct ones, and where each of those first occurs. Overwrites ``keys``."""
+    bits = len(keys).bit_length()
+    if int(keys.max()).bit_length() + bits <= 64:
+        # Sorting keys with their position in the low bits is several times faster than ``argsort``.
+        keys <<= bits
+        keys |= np.arange(len(keys), dtype=_ENTRY)
+        keys.sort()
+        positions = (keys & (1 << bits) - 1).view(np.int64)
+        keys >>= bits
+    else:
+        positions = keys.argsort(kind="stable")
+        keys = keys.take(positions)
+    rises, ranks = keys[1:] != keys[:-1], np.empty(len(keys), _ENTRY)
+    ranks[positions] = _running_totals(rises)
+    return ranks, positions.compress(np.append(True, rises))
 
 
 def compress(ids: np.ndarray, vocabulary: int) -> np.ndarray:
@@ -213,17 +304,13 @@ def compress(ids: np.ndarray, vocabulary: int) -> np.ndarray:
     if not 0 < vocabulary <= MAX_VOCABULARY or ids.max(initial=0) >= vocabulary:
         raise ValueError(f"ids must lie below a vocabulary size of at most {MAX_VOCABULARY}")
     steps, lanes = _shape(len(ids))
-    grid = np.zeros((steps + 2, lanes), ID)
-    grid[2:] = np.pad(ids, (0, steps * lanes - len(ids))).reshape(lanes, steps).T
-    # Both sides first count one gram of zeros, so that the context in which the lanes start has a row.
-    grams, places = np.unique(np.append(0, _grams(grid, range(steps))), return_inverse=True)
-    coder, model = RangeEncoder(lanes, steps), _EncodingMix(2, grams, vocabulary)
-    model.code(places[:1], np.ones(1, np.int64))
+    by_step = np.zeros(1 + steps * lanes, ID)
+    by_step[1:].reshape(steps, lanes)[:] = np.pad(ids, (0, steps * lanes - len(ids))).reshape(lanes, steps).T
+    model = _EncodingMix(_EncodingMix(_EncodingFrequencies(by_step, vocabulary), by_step, lanes), by_step, lanes)
+    coder = RangeEncoder(lanes, steps)
     for phase in _phases(steps):
-        coded = places[1 + phase.start * lanes : 1 + phase.stop * lanes]
-        intervals = model.code(coded, np.ones_like(coded))
-        for start, size in zip(*(column.view(np.uint64).reshape(-1, lanes) for column in intervals)):
-            coder.put(start, size, model.parts)
+        for spans in model.code(slice(1 + phase.start * lanes, 1 + phase.stop * lanes)).reshape(-1, lanes):
+            coder.put(*_intervals(spans), model.parts)
             coder.refill()
     return coder.finish()
 
@@ -231,21 +318,33 @@ def compress(ids: np.ndarray, vocabulary: int) -> np.ndarray:
 def expand(words: np.ndarray, count: int, vocabulary: int) -> np.ndarray:
     """The ``count`` ids that ``compress`` turned into ``words``."""
     steps, lanes = _shape(count)
-    grid = np.zeros((steps + 2, lanes), ID)
-    coder, model = RangeDecoder(lanes, words), _DecodingMix(_DecodingMix(_DecodingFrequencies(vocabulary)))
-    grams = np.zeros(1, np.int64)
-    found = [[grams] * 3]
+    grid = np.empty((steps, lanes), ID)
+    coder, singles = RangeDecoder(lanes, words), _DecodingFrequencies(vocabulary)
+    pairs = _DecodingMix(singles)
+    triples = _DecodingMix(pairs)
+    # The places in each order, for the last step before a phase and then for those in it.
+    found = np.zeros((3, _REFIT_STEPS + 1, lanes), np.intp)
     for phase in _phases(steps):
-        model.learn(grams, [np.concatenate(places) for places in zip(*found)])
-        places, found = model.endings(model.grams.searchsorted(np.resize(grams[-lanes:], lanes))), []
-        for step in phase:
-            places, start, size = model.find(places[:-1], coder.peek(model.parts))
-            coder.take(start.view(np.uint64), size.view(np.uint64))
+        triples.fit()
+        for step in range(len(phase)):
+            places, spans = triples.find(found[:-1, step], coder.peek(triples.parts).astype(_ENTRY))
+            coder.take(*_intervals(spans))
             coder.refill()
-            grid[step + 2] = places[0]
-            found.append(places)
-        grams = _grams(grid, phase)
-    return grid[2:].T.ravel()[:count]
+            found[0, step + 1], found[1, step + 1], found[2, step + 1] = places
+        ids, pair_places, triple_places = (places[: len(phase) + 1].ravel() for places in found)
+        grid[phase.start : phase.stop] = ids[lanes:].reshape(-1, lanes)
+        if phase.stop == steps:
+            break
+
+        np.add.at(singles.counts, ids[lanes:], 1)
+        moved = np.flatnonzero(pairs.learn(pair_places[lanes:], ids[:-lanes], ids[lanes:]))
+        unseen = np.flatnonzero(pair_places < 0)
+        pair_places = moved.take(pair_places, mode="clip")
+        pair_places[unseen] = pairs.places_of(ids[unseen - lanes], ids[unseen])
+        triples.renumber(moved)
+        triples.learn(triple_places[lanes:], pair_places[:-lanes], pair_places[lanes:])
+        found[:-1, 0] = ids[-lanes:], pair_places[-lanes:]
+    return grid.T.ravel()[:count]
 
 
 def _shape(count: int) -> tuple[int, int]:
@@ -254,12 +353,6 @@ def _shape(count: int) -> tuple[int, int]:
     return -(-count // lanes), lanes
 
 
-def _grams(grid: np.ndarray, steps: range) -> np.ndarray:
-    """The order-2 grams of some steps. The grid has a column for each lane, and two rows of zeros before step 0."""
-    ids = grid[steps.start : steps.stop + 2].astype(np.int64)
-    return (ids[:-2] << 2 * _ID_BITS | ids[1:-1] << _ID_BITS | ids[2:]).ravel()
-
-
 def _phases(steps: int) -> Iterator[range]:
     """The runs of steps that share one fit of the model."""
     start = 0

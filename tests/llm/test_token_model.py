@@ -1,9 +1,14 @@
 """What the model of token ids must be able to learn, on sequences made up for the tests."""
 
+import sys
+import tracemalloc
+import zlib
+
 import numpy as np
 import pytest
 
 from linetally.llm.support.tokens import ID
+from linetally.llm.token_files import model
 from linetally.llm.token_files.model import MAX_VOCABULARY, compress, expand
 
 
@@ -35,3 +40,48 @@ def test_pattern_that_begins_late_is_learned():
 def test_ids_at_both_ends_of_the_vocabulary_come_back(vocabulary, count):
     ids = np.random.default_rng(0).integers(-vocabulary, 2 * vocabulary, count).clip(0, vocabulary - 1).astype(ID)
     assert np.array_equal(expand(compress(ids, vocabulary), count, vocabulary), ids)
+
+
+@pytest.mark.parametrize(
+    ("vocabulary", "checksum"), [(1, 3128675780), (300, 3828657729), (50257, 2703143026), (MAX_VOCABULARY, 2295076595)]
+)
+def test_words_stay_those_of_files_already_written(vocabulary, checksum):
+    at = np.arange(30_001)
+    ids = (at**3 % 1_000_003 % vocabulary >> at % 7 * 3).astype(ID)
+    words = compress(ids, vocabulary)
+    assert zlib.crc32(words) == checksum
+    assert np.array_equal(expand(words, len(ids), vocabulary), ids)
+
+
+def test_context_with_many_successors_takes_no_more_passes_to_decode():
+    def passes(successors):
+        ids = np.zeros(40_000, ID)
+        ids[::2] = np.random.default_rng(0).integers(0, successors, len(ids) // 2)
+        words, events, profiler = compress(ids, 50_000), [], sys.getprofile()
+        sys.setprofile(lambda frame, event, function: events.append(event))
+        try:
+            decoded = expand(words, len(ids), 50_000)
+        finally:
+            sys.setprofile(profiler)
+        assert np.array_equal(decoded, ids)
+        return events.count("c_call")
+
+    assert passes(50_000) < 1.1 * passes(2)
+
+
+def test_coding_takes_little_memory_for_each_id():
+    ids = np.random.default_rng(0).integers(0, 30, 500_000).astype(ID)
+    tracemalloc.start()
+    try:
+        compress(ids, 30)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 48 * len(ids)
+
+
+@pytest.mark.parametrize("bits", [20, 61, 62, 64])
+def test_grams_are_ranked_whether_or_not_their_positions_fit_beside_them(bits):
+    largest = 2**bits - 1
+    ranks, firsts = model._ranks(np.array([largest, 5, largest, 0, 5], np.uint64))
+    assert (ranks.tolist(), firsts.tolist()) == ([2, 1, 2, 0, 1], [3, 1, 0])

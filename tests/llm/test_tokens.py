@@ -5,13 +5,15 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from linetally.llm import queries
 from linetally.llm.packing import Limits, assemble_sequences, place
-from linetally.llm.support.tokens import tokenizer_file
+from linetally.llm.support.tokens import TextEncoder, tokenizer_file
 from linetally.llm.tables import read_documents
 from linetally.llm.token_files.dataset import read_token_files, write_token_files
 from tests.helpers import assert_same_rows, frame, rows
@@ -48,6 +50,24 @@ def test_damaged_token_file_is_refused(spark, tmp_path):
         read_token_files(spark, str(folder)).collect()
 
 
+def test_short_text_is_not_compared_with_every_word_met_before(monkeypatch):
+    path = tokenizer_file("byte_bpe_50k.json")
+    encoder, index_in, compared = TextEncoder(path), pc.index_in, []
+    # Made up for the test: many different words, and some that differ only in the middle.
+    alike = [f"beginning{middle}andtheending" for middle in ("one", "two", "six")]
+    encoder.encode(pa.array([" ".join([*(f"w{number}" for number in range(5000)), *alike[:2]])]))
+
+    def counting_index_in(values, value_set):
+        compared.append(len(values))
+        return index_in(values, value_set=value_set)
+
+    monkeypatch.setattr(pc, "index_in", counting_index_in)
+    text = " ".join(["w7", "w4999", *reversed(alike)])
+    expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert encoder.encode(pa.array([text]))[0].tolist() == expected
+    assert sum(compared) < 10
+
+
 def test_every_id_is_packed_once_into_gapless_sequences(spark, corpus_dir, either_route):
     documents = encoded("word_bpe_49k.json", 1)
     ids_of, covered, filled = dict(documents), Counter(), defaultdict(int)
